@@ -1,0 +1,186 @@
+"""Jobs over many folders of raw files, each of which is a data set of its own.
+
+All folders go through the same few Spark stages, grouped by ``folder_id``; there is no loop.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabscore.cluster import checkpoint, together
+from tabscore.functions.labels import decode_label
+from tabscore.functions.scores import MODELS, decide, is_probability, weight_column
+from tabscore.models.logistic import score_linear
+from tabscore.operators.blending import holdout_measures, own_blend, split_halves, tune_blends
+from tabscore.operators.decisions import DEFAULT_THRESHOLD
+from tabscore.operators.deliveries import blendable, side_by_side
+from tabscore.operators.features import Features
+from tabscore.operators.importance import blend_importances, roll_up
+from tabscore.operators.skew import salted_join
+from tabscore.sources import raw_results
+from tabscore.sources.csv_io import write_csv
+from tabscore.sources.encodings import UTF_8
+from tabscore.sources.raw_census import (
+    filled_fields,
+    typed_features,
+    with_features,
+    with_placeholders,
+)
+from tabscore.sources.raw_files import TEMPLATE_FILE, RawFiles, write_per_folder
+from tabscore.sources.results import write_importances
+from tabscore.sources.versions import VersionedFolder
+
+FOLDER = ["folder_id"]
+
+
+def _write_templates(templates: RawFiles, filled: DataFrame, folder: str) -> None:
+    """Write records that have ``prediction`` and ``score``, and list those without a score."""
+    records = filled.withColumn("fields", filled_fields(F.col("prediction"), F.col("score")))
+    write_per_folder(templates.accepted_files(), records, f"{folder}/filled_templates")
+    unscored = filled.where(F.col("score").isNull()).select("folder_id", "row_no")
+    write_csv(unscored, f"{folder}/report/unscored_records")
+
+
+def _with_decisions(templates: RawFiles, decisions: DataFrame) -> DataFrame:
+    """Give each template record the ``prediction`` and ``score`` whose ``id`` is its position."""
+    by_position = decisions.select("folder_id", F.col("id").alias("row_no"), "prediction", "score")
+    return checkpoint(templates.records().join(by_position, ["folder_id", "row_no"], "left"))
+
+
+def fill_templates(files: DataFrame, output: VersionedFolder, model: str = "gbm") -> DataFrame:
+    """Copy one model's scores, and its decisions at 0.5, into every folder's template."""
+    raw = RawFiles.parse(files, [TEMPLATE_FILE, f"test_prediction_{model}.csv"])
+    templates = with_placeholders(raw.named(TEMPLATE_FILE))
+    delivered = raw_results.template_predictions(raw)
+    first = F.min_by("probability", "row_no")
+    decisions = (
+        delivered.rows.groupBy("folder_id", "id")
+        .agg(F.when(is_probability(first), first).alias("score"))
+        .withColumn("prediction", decode_label(decide(F.col("score"), DEFAULT_THRESHOLD)))
+    )
+    filled = _with_decisions(templates, decisions)
+    quarantine = templates.quarantine().unionByName(delivered.quarantine)
+    with output.publish() as folder:
+        together(
+            files.sparkSession,
+            lambda: _write_templates(templates, filled, folder),
+            lambda: quarantine.write.parquet(f"{folder}/quarantine"),
+        )
+    return filled.select(
+        "folder_id",
+        "row_no",
+        F.element_at("header", F.col("label_at")).alias("label_column"),
+        F.element_at("header", F.col("score_at")).alias("score_column"),
+        "prediction",
+        "score",
+    )
+
+
+def score_templates(
+    files: DataFrame, terms: DataFrame, features: Features, output: VersionedFolder
+) -> DataFrame:
+    """Score every template with a logistic model, and write it in UTF-8 with the last two filled."""
+    templates = with_features(RawFiles.parse(files, [TEMPLATE_FILE]), features).with_layout(
+        label_at=F.size("header") - 1, score_at=F.size("header"), encoding=F.lit(UTF_8)
+    )
+    kept = ["folder_id", "row_no", "header", "fields", "label_at", "score_at", "encoding"]
+    typed = templates.records().select(
+        *kept, F.xxhash64("folder_id", "row_no").alias("id"), *typed_features(features)
+    )
+    decision = decode_label((F.col("log_odds") > 0).cast("int")).alias("prediction")
+    filled = checkpoint(
+        score_linear(checkpoint(typed), terms).select(*kept, F.col("probability").alias("score"), decision)
+    )
+    with output.publish() as folder:
+        together(
+            files.sparkSession,
+            lambda: _write_templates(templates, filled, folder),
+            lambda: templates.quarantine().write.parquet(f"{folder}/quarantine"),
+        )
+    return filled.select("folder_id", "row_no", F.col("score").alias("probability"), "prediction")
+
+
+def blend_folders(files: DataFrame, output: VersionedFolder) -> DataFrame:
+    """Run the blend in every folder; return one row for each, with its ``status`` and quality.
+
+    Where a file repeats an id, its first record counts. A folder needs at least one tuning row
+    that all three models scored; the others are reported and their templates stay unfilled.
+    """
+    results = [*raw_results.VALID_PREDICTION_FILES, *raw_results.TEST_PREDICTION_FILES]
+    raw = RawFiles.parse(files, [TEMPLATE_FILE, *results, *raw_results.IMPORTANCE_FILES])
+    valid, submit = raw_results.valid_predictions(raw), raw_results.template_predictions(raw)
+    lists, templates = raw_results.importances(raw), with_placeholders(raw.named(TEMPLATE_FILE))
+
+    def joined(deliveries: DataFrame) -> DataFrame:
+        keyed = checkpoint(deliveries).where(F.col("id").isNotNull())
+        return blendable(side_by_side(keyed, keys=["folder_id", "id"], recency=-F.col("row_no")))
+
+    def scored(scores: DataFrame) -> DataFrame:
+        return checkpoint(salted_join(scores, blends, FOLDER, "id").withColumn("score", own_blend()))
+
+    def decide_templates() -> DataFrame:
+        decision = decode_label(decide(F.col("score"), F.col("threshold")))
+        return scored(checkpoint(joined(submit.rows))).withColumn("prediction", decision)
+
+    def write_lists() -> None:
+        named = roll_up(lists.rows, F.col("feature"), F.col("importance"), ["folder_id", "origin"])
+        blended = blend_importances(named, blends, FOLDER)
+        write_importances(blended, f"{folder}/feature_importance_blend", FOLDER)
+
+    def write_quarantine() -> None:
+        rejected = templates.quarantine()
+        for loaded in (valid, submit, lists):
+            rejected = rejected.unionByName(loaded.quarantine)
+        rejected.write.parquet(f"{folder}/quarantine")
+
+    halves = split_halves(joined(valid.rows), FOLDER)
+    blends = checkpoint(tune_blends(halves, FOLDER))
+    decisions, measures = together(
+        files.sparkSession, decide_templates, lambda: holdout_measures(scored(halves), FOLDER)
+    )
+    summary = checkpoint(_folder_summary(files, blends, measures, decisions))
+    with output.publish() as folder:
+        together(
+            files.sparkSession,
+            lambda: _write_templates(templates, _with_decisions(templates, decisions), folder),
+            lambda: _write_submissions(blends, decisions, f"{folder}/submissions"),
+            write_lists,
+            write_quarantine,
+            lambda: write_csv(summary.orderBy("folder_id"), f"{folder}/report/folders"),
+        )
+    return summary
+
+
+def _write_submissions(blends: DataFrame, decisions: DataFrame, path: str) -> None:
+    encoding = F.lit(UTF_8).alias("encoding")
+    headers = blends.select("folder_id", encoding, F.lit(["prediction", "score"]).alias("header"))
+    fields = F.array("prediction", F.col("score").cast("string")).alias("fields")
+    records = decisions.select("folder_id", encoding, F.col("id").alias("row_no"), fields)
+    write_per_folder(headers, records, path)
+
+
+def _folder_summary(
+    files: DataFrame, blends: DataFrame, measures: DataFrame, decisions: DataFrame
+) -> DataFrame:
+    submitted = decisions.groupBy("folder_id").agg(F.count("*").alias("n_submitted"))
+    status = (
+        F.when(F.col("threshold").isNull(), "too few validation scores")
+        .when(F.col("n_submitted").isNull(), "no template scores")
+        .otherwise("blended")
+    )
+    return (
+        files.select("folder_id")
+        .distinct()
+        .join(blends, "folder_id", "left")
+        .join(measures, "folder_id", "left")
+        .join(submitted, "folder_id", "left")
+        .select(
+            "folder_id",
+            status.alias("status"),
+            *map(weight_column, MODELS),
+            "threshold",
+            *measures.drop("folder_id").columns,
+            F.coalesce("n_submitted", F.lit(0)).alias("n_submitted"),
+        )
+    )
