@@ -65,22 +65,20 @@ def align_columns(rows: DataFrame, schema: StructType, fill: object = None) -> D
 
 def derived_from(amounts: Sequence[str] = SKEWED_AMOUNTS) -> Mapping[str, str]:
     """The amount behind each column that ``with_boosting_features`` derives."""
-    return {name: amount for amount in amounts for name in _derived(amount)}
+    return {name: amount for amount in amounts for name in _derived_names(amount)}
 
 
-def _derived(amount: str) -> dict[str, Column]:
-    return {
-        f"has_{amount}": positive_flag(F.col(amount)),
-        f"{amount}_log": log_amount(F.col(amount)),
-    }
+def _derived_names(amount: str) -> tuple[str, str]:
+    return f"has_{amount}", f"{amount}_log"
 
 
 def with_boosting_features(rows: DataFrame, amounts: Sequence[str] = SKEWED_AMOUNTS) -> DataFrame:
     """Add a flag and a logarithm for each of the skewed ``amounts`` that the table has."""
-    for amount in amounts:
-        if amount in rows.columns:
-            rows = rows.withColumns(_derived(amount))
-    return rows
+    derived = {}
+    for amount in (name for name in amounts if name in rows.columns):
+        flag, logarithm = _derived_names(amount)
+        derived |= {flag: positive_flag(F.col(amount)), logarithm: log_amount(F.col(amount))}
+    return rows.withColumns(derived)
 
 
 def boosting_features(features: Features, amounts: Sequence[str] = SKEWED_AMOUNTS) -> Features:
