@@ -34,8 +34,8 @@ log = logging.getLogger(__name__)
 class Deliveries:
     """What the models hand to the blend.
 
-    ``valid`` is ``(model, id, actual, probability)`` and ``submit`` is ``(model, id, probability)``,
-    with ``scored_at`` if ids may be scored again. ``importances`` is ``(origin, feature, importance)``.
+    ``valid`` is ``(model, id, actual, probability)``. ``submit`` is ``(model, id, probability)``,
+    with ``scored_at`` if ids may be scored again. ``importances`` has a list for each ``origin``.
     """
 
     valid: DataFrame
@@ -59,7 +59,7 @@ class Deliveries:
 
     @classmethod
     def from_folders(cls, spark: SparkSession, folders: Mapping[str, str]) -> Deliveries:
-        """Read the CSV outputs in each model's folder, whether they are files or folders of files."""
+        """Read the CSV outputs in each model's folder, be they files or folders of files."""
 
         def locate(model: str, name: str) -> str:
             path = f"{folders[model]}/{name}"
@@ -69,7 +69,9 @@ class Deliveries:
             paths = {model: locate(model, f"{kind}_prediction_{model}") for model in folders}
             return checkpoint(read_predictions(spark, paths, labelled=kind == "valid"))
 
-        lists = {name: locate(model, f"feature_importance_{name}") for name, model in ORIGINS.items()}
+        lists = {
+            name: locate(model, f"feature_importance_{name}") for name, model in ORIGINS.items()
+        }
         present = {name: path for name, path in lists.items() if storage.exists(spark, path)}
         for model in set(folders) - {ORIGINS[name] for name in present}:
             log.warning("Model %s has no importance file in %s.", model, folders[model])
@@ -88,7 +90,7 @@ class Blended(NamedTuple):
 def run_blend(
     deliveries: Deliveries, template: Template, output: VersionedFolder, **note: Any
 ) -> Blended:
-    """Tune on half of the validation scores, report on the other half and publish the submission."""
+    """Tune on half of the validation scores, report on the rest and publish the submission."""
     spark = deliveries.valid.sparkSession
     joined = checkpoint(side_by_side(deliveries.valid))
     halves = split_halves(blendable(joined))

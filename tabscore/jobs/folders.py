@@ -80,7 +80,7 @@ def fill_templates(files: DataFrame, output: VersionedFolder, model: str = "gbm"
 def score_templates(
     files: DataFrame, terms: DataFrame, features: Features, output: VersionedFolder
 ) -> DataFrame:
-    """Score every template with a logistic model, and write it in UTF-8 with the last two filled."""
+    """Score every template with a logistic model; write it in UTF-8, last two columns filled."""
     templates = with_features(RawFiles.parse(files, [TEMPLATE_FILE]), features).with_layout(
         label_at=F.size("header") - 1, score_at=F.size("header"), encoding=F.lit(UTF_8)
     )
@@ -90,7 +90,9 @@ def score_templates(
     )
     decision = decode_label((F.col("log_odds") > 0).cast("int")).alias("prediction")
     filled = checkpoint(
-        score_linear(checkpoint(typed), terms).select(*kept, F.col("probability").alias("score"), decision)
+        score_linear(checkpoint(typed), terms).select(
+            *kept, F.col("probability").alias("score"), decision
+        )
     )
     with output.publish() as folder:
         together(
@@ -117,7 +119,9 @@ def blend_folders(files: DataFrame, output: VersionedFolder) -> DataFrame:
         return blendable(side_by_side(keyed, keys=["folder_id", "id"], recency=-F.col("row_no")))
 
     def scored(scores: DataFrame) -> DataFrame:
-        return checkpoint(salted_join(scores, blends, FOLDER, "id").withColumn("score", own_blend()))
+        return checkpoint(
+            salted_join(scores, blends, FOLDER, "id").withColumn("score", own_blend())
+        )
 
     def decide_templates() -> DataFrame:
         decision = decode_label(decide(F.col("score"), F.col("threshold")))

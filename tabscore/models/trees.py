@@ -101,7 +101,9 @@ def _walk_joined(rows: DataFrame, nodes: DataFrame) -> DataFrame:
         offered = level.select(F.col("node_id").alias("_next"), step.alias("_found"))
         joined = salted_join(walked.withColumn("_next", wanted), offered, ["_next"], "id", "left")
         reached = F.coalesce("_found", "_node").alias("_node")
-        walked, wanted = checkpoint(joined.select(*rows.columns, reached)), _child(F.col("_node"), kinds)
+        walked, wanted = checkpoint(
+            joined.select(*rows.columns, reached)
+        ), _child(F.col("_node"), kinds)
     return walked
 
 

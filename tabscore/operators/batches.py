@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import TypeVar
 
 import numpy as np
@@ -35,7 +37,7 @@ def map_batches(
 
 
 def enlarged(batches: Batches, rows: int = 250_000, size: int = 32 << 20) -> Batches:
-    """Merge neighbouring batches until they reach ``rows`` or ``size`` bytes, to share fixed costs."""
+    """Merge neighbouring batches up to ``rows`` or ``size`` bytes, to share fixed costs."""
     waiting, n_rows, n_bytes = [], 0, 0
     for batch in batches:
         waiting.append(batch)
@@ -79,16 +81,19 @@ def sum_vectors(
     def emit(batches: Batches) -> Batches:
         part = TaskContext.get().partitionId()
         for key, vector in measure(batches):
-            yield _partial(key, part, np.asarray(vector, np.float64).tobytes())
+            yield _partial(key, part, _pack(vector))
 
     def merge(group: tuple, partials: pa.Table) -> pa.Table:
-        total = _add(content.as_buffer() for content in partials["content"])
-        return pa.table(_partial(group[0].as_py(), group[1].as_py(), total.tobytes()))
+        total = sum(_unpack(content.as_buffer()) for content in partials["content"])
+        return pa.table(_partial(group[0].as_py(), group[1].as_py(), _pack(total)))
 
-    def conclude(group: tuple, partials: pa.Table) -> pa.Table:
-        key = group[0].as_py()
-        total = _add(content.as_buffer() for content in partials["content"])
-        return pa.table(_partial(key, 0, pickle.dumps(finish(key, total))))
+    def conclude(batches: Batches) -> Batches:
+        received = (
+            row for batch in batches for row in zip(batch["key"].to_pylist(), batch["content"])
+        )
+        for key, partials in groupby(received, key=itemgetter(0)):
+            total = sum(_unpack(content.as_buffer()) for _, content in partials)
+            yield _partial(key, 0, pickle.dumps(finish(key, total)))
 
     slots = task_slots(rows.sparkSession)
     partials = map_batches(rows, emit, _PARTIAL)
@@ -102,10 +107,10 @@ def sum_vectors(
         )
     if n_keys == 1:
         parts = partials.collect()
-        keys = {part.key for part in parts}
-        return {key: finish(key, _add(part.content for part in parts)) for key in keys}
-    by_key = partials.repartition(min(slots, n_keys), "key").groupBy("key")
-    results = by_key.applyInArrow(conclude, _PARTIAL).collect()
+        total = sum(_unpack(part.content) for part in parts)
+        return {part.key: finish(part.key, total) for part in parts[:1]}
+    by_key = partials.repartitionById(min(slots, n_keys), F.col("key")).sortWithinPartitions("key")
+    results = by_key.mapInArrow(conclude, _PARTIAL).collect()
     return {result.key: pickle.loads(result.content) for result in results}
 
 
@@ -114,9 +119,17 @@ def _partial(key: int, part: int, content: bytes) -> pa.RecordBatch:
     return pa.record_batch(columns, names=_PARTIAL.names)
 
 
-def _add(contents: Iterable) -> np.ndarray:
-    vectors = (np.frombuffer(content, np.float64) for content in contents)
-    total = next(vectors).copy()
-    for vector in vectors:
-        total += vector
-    return total
+def _pack(vector: np.ndarray) -> bytes:
+    """A vector without its zeros, and in 32 bits if it is whole and small. Histograms are both."""
+    is_set = vector != 0
+    values = vector.compress(is_set)
+    if values.dtype.kind == "i" and np.abs(values).max(initial=0) < 2**31:
+        values = values.astype(np.int32)
+    return pickle.dumps((len(vector), np.packbits(is_set), values))
+
+
+def _unpack(content: bytes) -> np.ndarray:
+    size, bits, values = pickle.loads(content)
+    vector = np.zeros(size, np.int64 if values.dtype.kind == "i" else values.dtype)
+    vector[np.flatnonzero(np.unpackbits(bits).view(bool))] = values
+    return vector

@@ -35,7 +35,9 @@ def preferred_lists(lists: DataFrame, groups: Sequence[str]) -> DataFrame:
     return (
         lists.withColumn("model", model_of(F.col("origin")))
         .where(F.col("model").isNotNull())
-        .withColumn("_choice", F.rank().over(Window.partitionBy(*groups, "model").orderBy(preference)))
+        .withColumn(
+            "_choice", F.rank().over(Window.partitionBy(*groups, "model").orderBy(preference))
+        )
         .where(F.col("_choice") == 1)
         .drop("_choice")
     )
@@ -118,7 +120,9 @@ def blend_importances(
     list are rescaled to sum to 1, or made equal if they sum to 0.
     """
     rows, lists = _usable_lists(importances, groups)
-    own = F.coalesce(*[F.when(F.col("model") == name, F.col(weight_column(name))) for name in models])
+    own = F.coalesce(
+        *[F.when(F.col("model") == name, F.col(weight_column(name))) for name in models]
+    )
     weight = F.greatest(finite(own), F.lit(0.0))
     peers = Window.partitionBy(*groups)
     rescaled = F.coalesce(
@@ -136,4 +140,6 @@ def blend_with_weights(importances: DataFrame, weights: Mapping[str, float]) ->
     """``blend_importances`` for the lists of a single run."""
     columns = {weight_column(model): F.lit(weight) for model, weight in weights.items()}
     run = importances.sparkSession.range(1).withColumns(columns)
-    return blend_importances(importances.withColumn("id", F.lit(0)), run, ["id"], list(weights)).drop("id")
+    return blend_importances(
+        importances.withColumn("id", F.lit(0)), run, ["id"], list(weights)
+    ).drop("id")

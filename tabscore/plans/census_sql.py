@@ -150,7 +150,9 @@ def best_threshold(rows: str, groups: str, first: int = 10, last: int = 89) -> s
 
 
 AMOUNT_FLAGS = each("coalesce({name} > 0, false)::INTEGER AS has_{name}", SKEWED_AMOUNTS)
-AMOUNT_LOGS = each("CASE WHEN {name} > -1 THEN ln(1 + {name}::DOUBLE) END AS {name}_log", SKEWED_AMOUNTS)
+AMOUNT_LOGS = each(
+    "CASE WHEN {name} > -1 THEN ln(1 + {name}::DOUBLE) END AS {name}_log", SKEWED_AMOUNTS
+)
 
 
 def visits(rows: str, model: str) -> str:

@@ -48,7 +48,9 @@ def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in features.names
     ]
-    return records.select(*features.cleaned()).agg(F.array(*lines).alias("all")).select(F.inline("all"))
+    return records.select(*features.cleaned()).agg(
+        F.array(*lines).alias("all")
+    ).select(F.inline("all"))
 
 
 def positive_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ medians AS (
            (row_number() OVER (PARTITION BY feature ORDER BY level) - 1)::INTEGER AS level_no
     FROM levels WHERE dataset = 'train' AND level IS NOT NULL GROUP BY feature_no, feature, level
 ), modes AS (
-    SELECT feature, first(level ORDER BY n_rows DESC, level) AS mode FROM vocabulary GROUP BY feature
+    SELECT feature, first(level ORDER BY n_rows DESC, level) AS mode
+    FROM vocabulary GROUP BY feature
 ), filled_levels AS (
     SELECT dataset, id, feature, coalesce(level, mode) AS level
     FROM levels LEFT JOIN modes USING (feature)

@@ -36,7 +36,8 @@ STRATIFIED_SPLIT = f"SELECT id, label, subset FROM {split(labelled())}"
 STRATIFIED_FOLDS = f"""
 WITH ranked AS (
     SELECT id, label,
-           (row_number() OVER (PARTITION BY label ORDER BY md5('42:' || id), id) - 1) % 5 AS shuffled,
+           (row_number() OVER (PARTITION BY label ORDER BY md5('42:' || id), id) - 1) % 5
+               AS shuffled,
            row_number() OVER (PARTITION BY label ORDER BY id) AS place,
            min(id) OVER (PARTITION BY label) AS first_id
     FROM {labelled()}

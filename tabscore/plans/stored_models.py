@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.cluster import checkpoint, spread
+from tabscore.cluster import checkpoint
 from tabscore.functions.scores import MODELS, decide, score_column
 from tabscore.models import search, shapley
 from tabscore.models.grid import ALPHAS
@@ -93,7 +93,7 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every template row's boosted log-odds into a base value and one part for each feature."""
+    """Split every template row's boosted log-odds into a base value and a part per feature."""
     forest, template = stored_forest(spark, data_dir), boosting_template(spark, data_dir)
     shaps = shapley.contributions(template, forest, BOOSTING_FEATURES.names, "id")
     return shaps.withColumn("base_value", F.lit(shapley.base_value(forest)))

@@ -48,7 +48,9 @@ SCORE_AND_BLEND = f"""
 SELECT *, {STANDING_SCORE} AS score, {STANDING_DECISION} AS prediction
 FROM (
     SELECT id, dt.probability AS prob_dt, lr.probability AS prob_lr, gbm.probability AS prob_gbm
-    FROM ({SCORE_TREE}) dt JOIN ({SCORE_LOGISTIC}) lr USING (id) JOIN ({SCORE_BOOSTED}) gbm USING (id)
+    FROM ({SCORE_TREE}) dt
+    JOIN ({SCORE_LOGISTIC}) lr USING (id)
+    JOIN ({SCORE_BOOSTED}) gbm USING (id)
 )
 """
 

@@ -54,12 +54,14 @@ class KeyedTable:
             self._newest(rows).write.parquet(f"{path}/rows")
 
     def merge_in_batches(self, rows: DataFrame, name: str, n_batches: int) -> None:
-        """Merge a large input as equal spans of recency, skipping the spans that are already done."""
+        """Merge a large input as equal spans of recency, skipping those already merged."""
         moment = F.col(self._recency).cast("double")
         first, last = rows.agg(F.min(moment), F.max(moment)).first()
         if first is None:
             return
-        span = F.least(F.floor((moment - first) / (last - first or 1) * n_batches), F.lit(n_batches - 1))
+        span = F.least(
+            F.floor((moment - first) / (last - first or 1) * n_batches), F.lit(n_batches - 1)
+        )
         done = self.merged_batches()
         for number in range(n_batches):
             batch_name = f"{name}:{number + 1}/{n_batches}"

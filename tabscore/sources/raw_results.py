@@ -89,5 +89,7 @@ def importances(raw: RawFiles) -> Loaded:
 def models_without_importances(files: DataFrame) -> DataFrame:
     """``(folder_id, model)`` wherever a folder has no importance file for a model."""
     present = F.collect_set(model_of(_by_file_name(IMPORTANCE_FILES)))
-    absent = files.groupBy("folder_id").agg(F.array_except(F.lit(list(MODELS)), present).alias("all"))
+    absent = files.groupBy("folder_id").agg(
+        F.array_except(F.lit(list(MODELS)), present).alias("all")
+    )
     return absent.select("folder_id", F.explode("all").alias("model"))

@@ -1,4 +1,4 @@
-"""Scoring and blending rows as they arrive. Each job returns its table once the stream has ended."""
+"""Scoring and blending rows as they arrive. Each job returns its table when its stream ends."""
 
 from __future__ import annotations
 

@@ -93,7 +93,9 @@ def pairwise_auc(pairs) -> float | None:
     positives = [score for actual, score in pairs if actual == 1]
     if not negatives or not positives:
         return None
-    wins = sum(bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives)
+    wins = sum(
+        bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives
+    )
     return wins / (2 * len(positives) * len(negatives))
 
 
