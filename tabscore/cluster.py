@@ -16,11 +16,14 @@ from typing import Any
 import pyarrow as pa
 from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabscore import storage
 
+MAX_BROADCAST_ROWS = 100_000
+
 _setup_lock = threading.RLock()
 _applications_with_package: set[str] = set()
 
@@ -85,6 +88,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
 
 
+def fetch_if_small(table: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """A local copy of ``table`` marked for broadcast, or ``None`` if it has over ``limit`` rows."""
+    rows = table.limit(limit + 1).toArrow()
+    if rows.num_rows > limit:
+        return None
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -30,7 +30,9 @@ def lenient_label(text: Column) -> Column:
     """
     number = F.regexp_extract(text, _padded(DECIMAL_PATTERN), 1)
     return (
-        F.when(text.rlike(_padded("(?i:no)")), 0)
+        F.when(text == "no", 0)
+        .when(text == "yes", 1)
+        .when(text.rlike(_padded("(?i:no)")), 0)
         .when(text.rlike(_padded("(?i:yes)")), 1)
         .otherwise(number.try_cast("double").try_cast("int"))
     )
@@ -38,7 +40,7 @@ def lenient_label(text: Column) -> Column:
 
 def is_binary(label: Column) -> Column:
     """Whether a label is 0 or 1. Never null."""
-    return label.isNotNull() & label.isin(0, 1)
+    return F.coalesce(label.isin(0, 1), F.lit(False))
 
 
 def decode_label(decision: Column) -> Column:

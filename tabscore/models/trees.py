@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabscore.cluster import checkpoint, small_table
-from tabscore.functions.numbers import constant, finite
+from tabscore.functions.numbers import finite
 from tabscore.functions.scores import sigmoid
 from tabscore.operators.batches import Batches, enlarged, map_batches, values_of
-from tabscore.operators.skew import salted_join
+from tabscore.operators.skew import join_facts
 
 NODE_SCHEMA = (
     "node_id bigint, tree_no int, node_depth int, kind string, feature string, threshold double, "
@@ -29,7 +29,8 @@ NODE_SCHEMA = (
 
 # A boosted model's size is set by its rounds and leaves, not by the data; this is 1,000 by 500.
 MAX_FOREST_NODES = 1_000_000
-MAX_INLINE_NODES = 20_000
+MAX_INLINE_NODES = 5_000
+MAX_INLINE_DEPTH = 40
 
 # Leaves have this many decimals, so rounding a sum of them removes only float noise.
 LOG_ODDS_DECIMALS = 9
@@ -37,11 +38,6 @@ LOG_ODDS_DECIMALS = 9
 # A leaf's kind, feature, threshold, left_levels and missing_left.
 LEAF_RULE = ("leaf", "", 0.0, [], False)
 
-_STEP = (
-    "struct<node_id: bigint, node_value: double, kind: string, feature: string, threshold: double, "
-    "left_levels: array<string>, missing_left: boolean, left_id: bigint, right_id: bigint>"
-)
-
 
 class Node(NamedTuple):
     """One row of a node table. A leaf names itself as both its children."""
@@ -69,41 +65,54 @@ class Node(NamedTuple):
 def with_leaf(rows: DataFrame, nodes: DataFrame, inline_limit: int = MAX_INLINE_NODES) -> DataFrame:
     """Send rows down a single tree; add their ``leaf_id`` and its value as ``probability``.
 
-    A small tree is a literal that every row walks in one projection. A tree without a depth limit
-    grows with its training data, so a large one is joined instead, level by level.
+    A small tree becomes one nested condition. A tree without a depth limit grows with its training
+    data, so a large one is joined instead, level by level.
     """
-    known = nodes.limit(inline_limit + 1).toArrow().to_pylist()
-    walked = _walk_literal(rows, known) if len(known) <= inline_limit else _walk_joined(rows, nodes)
+    known = [Node(*row) for row in nodes.select(*Node._fields).take(inline_limit + 1)]
+    is_small = len(known) <= inline_limit and all(n.node_depth <= MAX_INLINE_DEPTH for n in known)
+    walked = _walk_inline(rows, Forest(known)) if is_small else _walk_joined(
+        rows, checkpoint(nodes)
+    )
     leaf = {"leaf_id": F.col("_node.node_id"), "probability": F.col("_node.node_value")}
     return walked.withColumns(leaf).drop("_node")
 
 
-def _walk_literal(rows: DataFrame, nodes: list[dict]) -> DataFrame:
-    ordered = sorted(nodes, key=lambda node: node["node_depth"])
-    slots = {node["node_id"]: slot for slot, node in enumerate(ordered)}
-    kinds = {node["feature"]: node["kind"] for node in ordered}
-    tree = constant(
-        [node | {side: slots[node[side]] for side in ("left_id", "right_id")} for node in ordered],
-        f"array<{_STEP}>",
-    )
-    steps = F.array_repeat(F.lit(0), ordered[-1]["node_depth"])
-    leaf = F.aggregate(steps, tree[0], lambda node, _: tree[_child(node, kinds).cast("int")])
-    return rows.withColumn("_node", leaf)
+def _walk_inline(rows: DataFrame, tree: Forest) -> DataFrame:
+    """Written as SQL text, because thousands of Column calls would take longer than the scoring."""
+
+    def subtree(node: Node) -> str:
+        if node.is_leaf:
+            return f"named_struct('node_id', {node.node_id}L, 'node_value', {node.node_value!r}D)"
+        if node.kind == "number":
+            test = f"`_at_{node.feature}` <= double('{node.threshold!r}')"
+        else:
+            levels = ", ".join(f"string(X'{level.encode().hex()}')" for level in node.left_levels)
+            test = f"array_contains(array({levels}), `_at_{node.feature}`)"
+        left, right = (subtree(tree.nodes[child]) for child in (node.left_id, node.right_id))
+        return f"if(coalesce({test}, {node.missing_left}), {left}, {right})"
+
+    values = {f"_at_{name}": F.col(name) for name in tree.features}
+    for name in {node.feature for node in tree.nodes.values() if node.kind == "number"}:
+        values[f"_at_{name}"] = finite(F.col(name).cast("double"))
+    # Inside a lambda the condition is interpreted. Compiled, it is too long a method for the JIT.
+    leaf = F.expr(f"transform(array(0), _ -> {subtree(tree.roots[0])})[0]")
+    return rows.withColumns(values).withColumn("_node", leaf).drop(*values)
 
 
 def _walk_joined(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     kinds = dict(nodes.select("feature", "kind").distinct().collect())
     root_id, height = nodes.agg(F.min_by("node_id", "node_depth"), F.max("node_depth")).first()
-    step = F.struct(*StructType.fromDDL(_STEP).names)
-    walked, wanted = rows.withColumn("_node", F.lit(None).cast(_STEP)), F.lit(root_id)
+    steps = nodes.select(F.col("node_id").alias("_next"), F.struct("*").alias("_found"))
+    walked = rows.withColumn("_node", F.lit(None).cast(steps.schema["_found"].dataType))
     for depth in range(height + 1):
-        level = nodes.where(F.col("node_depth") == depth)
-        offered = level.select(F.col("node_id").alias("_next"), step.alias("_found"))
-        joined = salted_join(walked.withColumn("_next", wanted), offered, ["_next"], "id", "left")
-        reached = F.coalesce("_found", "_node").alias("_node")
-        walked, wanted = checkpoint(
-            joined.select(*rows.columns, reached)
-        ), _child(F.col("_node"), kinds)
+        asking = walked.withColumn(
+            "_next", _child(F.col("_node"), kinds) if depth else F.lit(root_id)
+        )
+        level = steps.where(F.col("_found.node_depth") == depth)
+        joined = join_facts(asking, level, ["_next"], salt_by="id", how="left")
+        walked = checkpoint(
+            joined.select(*rows.columns, F.coalesce("_found", "_node").alias("_node"))
+        )
     return walked
 
 
@@ -177,15 +186,18 @@ class Forest:
         """The nodes as a table, ready to be written."""
         return small_table(spark, self.nodes.values(), NODE_SCHEMA)
 
-    def up_to(self, round_no: int) -> Forest:
-        """The model as it was after a boosting round."""
-        return Forest(node for node in self.nodes.values() if node.tree_no <= round_no)
-
     @property
     def features(self) -> list[str]:
         """The features that some node splits on."""
         return sorted({node.feature for node in self.nodes.values() if not node.is_leaf})
 
+    def splits_below(self, node: Node) -> Iterator[Node]:
+        """``node`` and its descendants, except leaves."""
+        if not node.is_leaf:
+            yield node
+            yield from self.splits_below(self.nodes[node.left_id])
+            yield from self.splits_below(self.nodes[node.right_id])
+
     def staged_log_odds(self, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         """Each round's number and the rows' unrounded log-odds after it."""
         router, log_odds = Router(batch), np.zeros(batch.num_rows)

@@ -7,14 +7,14 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from tabscore.cluster import ship_package, task_slots
 
@@ -24,8 +24,8 @@ Batches = Iterator[pa.RecordBatch]
 # No task, and no collect, receives more than this many partial vectors of one key.
 FAN_IN = 32
 
-_PARTIAL = StructType().add("key", IntegerType()).add("part", IntegerType())
-_PARTIAL.add("content", BinaryType())
+_BLOCK = StructType().add("block", "binary")
+_PARTIAL = StructType().add("key", "integer").add("part", "integer").add("content", "binary")
 
 
 def map_batches(
@@ -54,14 +54,34 @@ def values_of(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return batch.column(name).to_numpy(zero_copy_only=False)
 
 
-def matrix_of(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    """A column of equally long arrays or byte strings as a matrix with one line for each row."""
-    column = batch.column(name)
-    if pa.types.is_list(column.type):
-        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-    width = len(column[0].as_py())
-    packed = pa.concat_arrays([column]).buffers()[2]
-    return np.frombuffer(packed, np.uint8, len(column) * width).reshape(len(column), width)
+def to_blocks(
+    rows: DataFrame, build: Callable[[pa.RecordBatch], Any], block_rows: int
+) -> DataFrame:
+    """Pack runs of rows into one ``block`` of arrays each, for work that passes over them often.
+
+    Handing rows to Python costs several microseconds each, in every pass. Blocks cost next to none.
+    """
+
+    def pack(batches: Batches) -> Batches:
+        return (_as_row(build(batch)) for batch in enlarged(batches, block_rows))
+
+    return map_batches(rows, pack, _BLOCK)
+
+
+def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    """The blocks in the batches of a table from ``to_blocks``."""
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
+
+
+def map_blocks(blocks: DataFrame, change: Callable[[Any], Any]) -> DataFrame:
+    """Replace every block by ``change(block)``."""
+    return map_batches(
+        blocks, lambda batches: map(_as_row, map(change, blocks_in(batches))), _BLOCK
+    )
+
+
+def _as_row(block: Any) -> pa.RecordBatch:
+    return pa.record_batch({"block": [pickle.dumps(block)]})
 
 
 def sum_vectors(

@@ -39,7 +39,7 @@ from tabscore.operators.decisions import (
     cutoff_counts,
     tune_threshold,
 )
-from tabscore.operators.rankings import ROWS_PER_CELL, Scorer, auc_bounds, exact_aucs
+from tabscore.operators.rankings import ROWS_PER_CELL, Scorings, auc_bounds, exact_aucs
 from tabscore.operators.roc import roc_auc
 from tabscore.operators.skew import salted_join
 from tabscore.operators.splits import stratified_split
@@ -135,17 +135,17 @@ class WeightSearch:
 
     def _bounds(self) -> dict[int, tuple[float, float]]:
         count = len(self.weightings)
-        return auc_bounds(self._rows, self._scorer(range(count)), self.n_rows, count)
+        return auc_bounds(self._scorings(range(count)), count)
 
     def _exact(self, numbers: Iterable[int]) -> DataFrame:
-        return exact_aucs(self._rows, self._scorer(numbers), self.n_rows, self._rows_per_cell)
+        return exact_aucs(self._scorings(numbers), self._rows_per_cell)
 
     def _exact_winner(self, numbers: Iterable[int]) -> tuple[int, float | None]:
         defined = self._exact(numbers).where(F.col("auc").isNotNull())
         winner = defined.orderBy(F.desc("auc"), "scoring").first()
         return (winner.scoring, winner.auc) if winner else (0, None)
 
-    def _scorer(self, numbers: Iterable[int]) -> Scorer:
+    def _scorings(self, numbers: Iterable[int]) -> Scorings:
         names = [score_column(model) for model in self._models]
         chosen = {number: np.array(self.weightings[number]) / self._steps for number in numbers}
         scale = 10.0**BLEND_DECIMALS
@@ -157,7 +157,7 @@ class WeightSearch:
                 total = sum(weight * column for weight, column in zip(weights, columns))
                 yield number, np.floor(total * scale + 0.5), positive
 
-        return score
+        return Scorings(self._rows, score, self.n_rows)
 
 
 def _contenders(bounds: Mapping[int, tuple[float, float]]) -> list[int]:

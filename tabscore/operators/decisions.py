@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.functions.scores import accuracy, f1, precision, recall
+from tabscore.operators.ordering import whole
 
 # The cut-offs tried, in hundredths, and the one used when none finds a positive.
 MODEL_CUTOFFS = range(10, 90)
@@ -90,7 +91,6 @@ def cutoff_counts(
 def _confusion_by_cell(counts: DataFrame, groups: Sequence[str], cutoffs: range) -> DataFrame:
     """The confusion counts that hold for all cut-offs from ``first_k`` up to each cell."""
     falling = Window.partitionBy(*groups).orderBy(F.desc("cell"))
-    whole = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tp, fp = F.sum("positives").over(falling), F.sum("negatives").over(falling)
     return counts.select(
         *groups,
@@ -99,8 +99,8 @@ def _confusion_by_cell(counts: DataFrame, groups: Sequence[str], cutoffs: range)
         F.lag("cell").over(falling).isNull().alias("is_highest"),
         tp.alias("tp"),
         fp.alias("fp"),
-        (F.sum("positives").over(whole) - tp).alias("fn"),
-        (F.sum("negatives").over(whole) - fp).alias("tn"),
+        (F.sum("positives").over(whole(falling)) - tp).alias("fn"),
+        (F.sum("negatives").over(whole(falling)) - fp).alias("tn"),
     )
 
 

@@ -9,13 +9,12 @@ These operators read their input more than once, so give them a scan or a checkp
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabscore.cluster import shuffle_width
+from tabscore.cluster import fetch_if_small, shuffle_width
 from tabscore.functions.numbers import constant
 
 RANGE = "_range"
@@ -28,35 +27,52 @@ SortKeys = Sequence[Column | str]
 def with_ranges(rows: DataFrame, order: SortKeys, groups: Sequence[str] = ()) -> DataFrame:
     """Add ``RANGE``, a number that never falls along ``groups`` and then ``order``.
 
-    The boundaries are keys picked by hash, at most ``MAX_RANGES`` of them. They become
-    literals, so a task that is run again puts every row into the same range.
+    The boundaries are keys picked by hash, fewer than ``MAX_RANGES`` of them. They become literals,
+    so a task that is run again puts every row into the same range.
     """
-    keys = [F.col(key) if isinstance(key, str) else key for key in [*groups, *order]]
-    key = F.struct(*[column.alias(f"key_{number}") for number, column in enumerate(keys)])
-    keyed = rows.withColumn("_key", key)
-    wanted = RANGES_PER_PARTITION * shuffle_width(rows.sparkSession)
-    picked = _pick_keys(keyed, min(wanted, MAX_RANGES) - 1)
-    boundaries = constant(picked, f"array<{keyed.schema['_key'].dataType.simpleString()}>")
+    keys = {
+        f"_key_{number}": F.col(key) if isinstance(key, str) else key
+        for number, key in enumerate([*groups, *order])
+    }
+    keyed = rows.withColumns(keys)
+    wanted = min(RANGES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_RANGES)
+    picked = _pick_keys(keyed.select(*keys), wanted - 1)
+    if not picked:
+        return rows.withColumn(RANGE, F.lit(0))
     strides = [2**bit for bit in reversed(range(len(picked).bit_length()))]
+    picked += picked[-1:] * (sum(strides) - len(picked))
+    types = dict(keyed.dtypes)
+    boundaries = [
+        (F.col(name), constant(list(values), f"array<{types[name]}>"))
+        for name, values in zip(keys, zip(*picked))
+    ]
+
+    def halve(last_passed: Column, stride: Column) -> Column:
+        tried, reaches = last_passed + stride, None
+        for key, values in reversed(boundaries):
+            is_beyond = key >= values[tried]
+            reaches = (
+                is_beyond
+                if reaches is None
+                else F.when(key == values[tried], reaches).otherwise(is_beyond)
+            )
+        return F.when(reaches, tried).otherwise(last_passed)
+
+    binary_search = F.aggregate(constant(strides, "array<int>"), F.lit(-1), halve) + 1
+    # Were the range nullable, a join on it would copy the search into a filter.
+    return keyed.withColumn(RANGE, F.coalesce(binary_search, F.lit(0))).drop(*keys)
 
-    def halve(passed: Column, stride: Column) -> Column:
-        reaches = F.col("_key") >= F.try_element_at(boundaries, passed + stride)
-        return F.when(reaches, passed + stride).otherwise(passed)
 
-    binary_search = F.aggregate(constant(strides, "array<int>"), F.lit(0), halve)
-    # Were the range nullable, a join on it would copy the search into a filter.
-    return keyed.withColumn(RANGE, F.coalesce(binary_search, F.lit(0))).drop("_key")
+def _pick_keys(keys: DataFrame, count: int) -> list[tuple]:
+    """At most ``count`` distinct keys, all equally likely, in order."""
+    drawn = keys.dropna().select(F.struct("*").alias("key"), F.xxhash64("*").alias("draw"))
+    picked = drawn.groupBy(F.pmod("draw", F.lit(count))).agg(F.min_by("key", "draw"))
+    return sorted(tuple(key) for _, key in picked.collect())
 
 
-def _pick_keys(keyed: DataFrame, count: int) -> list[dict]:
-    """At most ``count`` distinct keys, evenly likely, in order."""
-    picked = (
-        keyed.select("_key", F.xxhash64("_key").alias("draw"))
-        .groupBy(F.pmod("draw", F.lit(count)))
-        .agg(F.min_by("_key", "draw").alias("_key"))
-        .agg(F.to_json(F.sort_array(F.collect_list("_key"))))
-    )
-    return json.loads(picked.collect()[0][0])
+def whole(window: WindowSpec) -> WindowSpec:
+    """``window`` with all rows of the partition as its frame."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def sum_before(value: Column | str, window: WindowSpec) -> Column:
@@ -65,60 +81,57 @@ def sum_before(value: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def scan_ranges(
+def _range_offsets(
     ranged: DataFrame,
     order: SortKeys,
-    groups: Sequence[str] = (),
-    sums: Sequence[str] = (),
+    groups: Sequence[str],
+    sums: Sequence[str],
     following: Sequence[str] = (),
-    only_where: Callable[[Column, Column, Column], Column] | None = None,
 ) -> DataFrame:
-    """Scan each group in ``order``, given rows that carry a ``RANGE``.
-
-    Every column ``x`` in ``sums`` gains ``x_before``, its sum over the group's earlier rows, and
-    ``x_total``. Every column in ``following`` gains ``x_next``, its value in the group's next row.
-
-    ``only_where(before, through, total)`` looks for positions in the first sum. Ranges that it
-    rules out are never sorted, which turns a ranking into a selection.
-    """
+    """For each range of each group: its sums, and what lies in the ranges before and after it."""
     across = Window.partitionBy(*groups).orderBy(RANGE)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    keys = [*groups, RANGE]
-    summary = (
-        ranged.groupBy(*keys)
+    return (
+        ranged.groupBy(*groups, RANGE)
         .agg(
-            *[F.sum(name).alias(f"_{name}") for name in sums],
-            *[F.min_by(name, F.struct(*order)).alias(f"{name}_first") for name in following],
+            *[F.sum(name).alias(f"{name}_in_range") for name in sums],
+            *[F.min_by(name, F.struct(*order)).alias(f"{name}_next") for name in following],
         )
-        .select(
-            *[F.col(key).alias(f"_of_{key}") for key in keys],
-            *[f"_{name}" for name in sums],
-            *[sum_before(f"_{name}", across).alias(f"{name}_before") for name in sums],
-            *[F.sum(f"_{name}").over(whole).alias(f"{name}_total") for name in sums],
-            *[F.lead(f"{name}_first").over(across).alias(f"{name}_next") for name in following],
+        .withColumns(
+            {f"{name}_before": sum_before(f"{name}_in_range", across) for name in sums}
+            | {f"{name}_total": F.sum(f"{name}_in_range").over(whole(across)) for name in sums}
+            | {f"{name}_next": F.lead(f"{name}_next").over(across) for name in following}
         )
     )
 
-    def wanted(size: str) -> Column:
-        before = F.col(f"{sums[0]}_before")
-        return only_where(before, before + F.col(size), F.col(f"{sums[0]}_total"))
 
-    if only_where:
-        summary = summary.where(wanted(f"_{sums[0]}"))
-    within = Window.partitionBy(*keys).orderBy(*order)
-    updates: Mapping[str, Column] = {
-        **{f"{name}_before": F.col(f"{name}_before") + sum_before(name, within) for name in sums},
-        **{
-            f"{name}_next": F.coalesce(F.lead(name).over(within), F.col(f"{name}_next"))
-            for name in following
-        },
+def scan_ranges(
+    ranged: DataFrame,
+    order: SortKeys,
+    groups: Sequence[str] = (),
+    sums: Sequence[str] = (),
+    following: Sequence[str] = (),
+) -> DataFrame:
+    """Scan each group in ``order``, given rows that carry a ``RANGE``. Shuffles the rows once.
+
+    Every column ``x`` in ``sums`` gains ``x_before``, its sum over the group's earlier rows, and
+    ``x_total``. Every column in ``following`` gains ``x_next``, its value in the group's next row.
+    """
+    within = Window.partitionBy(*groups, RANGE).orderBy(*order)
+    inside = {f"_{name}_before": sum_before(name, within) for name in sums}
+    inside |= {f"_{name}_next": F.lead(name).over(within) for name in following}
+    overall = {
+        f"{name}_before": F.col(f"_{name}_before") + F.col(f"{name}_before") for name in sums
     }
-    scanned = (
-        ranged.join(summary, [F.col(key) == F.col(f"_of_{key}") for key in keys])
-        .withColumns(updates)
-        .drop(RANGE, *[f"_of_{key}" for key in keys], *[f"_{name}" for name in sums])
+    overall |= {f"{name}_next": F.coalesce(f"_{name}_next", f"{name}_next") for name in following}
+    offsets = _range_offsets(ranged, order, groups, sums, following)
+    # The window leaves the rows partitioned and sorted as a merge join needs them.
+    return (
+        ranged.withColumns(inside)
+        .join(offsets.hint("merge"), [*groups, RANGE])
+        .withColumns(overall)
+        .select(*ranged.columns, *offsets.columns[len(groups) + 1 :])
+        .drop(RANGE, *[f"{name}_in_range" for name in sums])
     )
-    return scanned.where(wanted(sums[0])) if only_where else scanned
 
 
 def scan(
@@ -127,13 +140,12 @@ def scan(
     groups: Sequence[str] = (),
     sums: Sequence[str] = (),
     following: Sequence[str] = (),
-    only_where: Callable[[Column, Column, Column], Column] | None = None,
 ) -> DataFrame:
     """``scan_ranges`` over ranges found from the rows themselves.
 
-    ``order`` is ascending and must tell a group's rows apart; group keys must not be null.
+    ``order`` is ascending and must tell a group's rows apart. No key may be null or NaN.
     """
-    return scan_ranges(with_ranges(rows, order, groups), order, groups, sums, following, only_where)
+    return scan_ranges(with_ranges(rows, order, groups), order, groups, sums, following)
 
 
 def number_rows(
@@ -142,3 +154,27 @@ def number_rows(
     """Add each row's position within its group, from 0 and without gaps."""
     counted = scan(rows.withColumn("_one", F.lit(1)), order, groups, sums=["_one"])
     return counted.withColumnRenamed("_one_before", name).drop("_one", "_one_total")
+
+
+def rows_at(
+    rows: DataFrame,
+    order: SortKeys,
+    groups: Sequence[str],
+    size: str,
+    is_wanted: Callable[[Column, Column, Column], Column],
+) -> DataFrame:
+    """The rows whose stretch of the running ``size`` passes ``is_wanted(start, end, total)``.
+
+    Whole ranges take the same test first, and those that fail are never shuffled or sorted.
+    """
+    ranged, keys = with_ranges(rows, order, groups), [*groups, RANGE]
+    start, total = F.col(f"{size}_before"), F.col(f"{size}_total")
+    offsets = _range_offsets(ranged, order, groups, [size])
+    holding = offsets.where(is_wanted(start, start + F.col(f"{size}_in_range"), total))
+    within = Window.partitionBy(*keys).orderBy(*order)
+    return (
+        ranged.join(fetch_if_small(holding) or holding, keys)
+        .withColumn(f"{size}_before", start + sum_before(size, within))
+        .where(is_wanted(start, start + F.col(size), total))
+        .select(*rows.columns)
+    )

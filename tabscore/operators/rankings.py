@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.cluster import shuffle_width
+from tabscore.cluster import broadcast, shuffle_width
 from tabscore.functions.numbers import wide
 from tabscore.operators.batches import Batches, enlarged, map_batches, sum_vectors, values_of
 from tabscore.operators.ordering import RANGE
@@ -29,19 +30,29 @@ from tabscore.operators.roc import auc_of_ranges
 Scorer = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray, np.ndarray]]]
 
 ROWS_PER_CELL = 2_000_000
-MAX_EDGES = 16_384
+MAX_EDGES = 4096
 DRAWS_PER_EDGE = 8
+MIN_DRAWN_BLOCKS = 256
 
 _NO_EDGES = np.empty(0)
 _CELL = f"scoring bigint, {RANGE} bigint, negatives bigint, positives bigint"
 
 
-def exact_aucs(
-    rows: DataFrame, scorer: Scorer, n_rows: int, rows_per_cell: int = ROWS_PER_CELL
-) -> DataFrame:
+class Scorings(NamedTuple):
+    """A table of ``n_rows`` records, maybe in blocks of ``block_rows``, and how to score it."""
+
+    table: DataFrame
+    scorer: Scorer
+    n_rows: int
+    block_rows: int = 1
+
+
+def exact_aucs(scorings: Scorings, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """The exact ``auc`` of each ``scoring``, ties counting half; null with one class."""
-    spark = rows.sparkSession
-    edges = spark.sparkContext.broadcast(_draw_edges(rows, scorer, n_rows, n_rows // rows_per_cell))
+    table, scorer, n_rows, _ = scorings
+    edges = table.sparkSession.sparkContext.broadcast(
+        _draw_edges(scorings, n_rows // rows_per_cell)
+    )
 
     def cut(batches: Batches) -> Batches:
         for batch in enlarged(batches):
@@ -50,8 +61,8 @@ def exact_aucs(
 
     packed = f"{_CELL}, negative_scores binary, positive_scores binary"
     cells = (
-        map_batches(rows, lambda batches: enlarged(cut(batches), size=1 << 20), packed)
-        .repartition(shuffle_width(spark), "scoring", RANGE)
+        map_batches(table, lambda batches: enlarged(cut(batches), size=1 << 20), packed)
+        .repartition(shuffle_width(table.sparkSession), "scoring", RANGE)
         .groupBy("scoring", RANGE)
         .applyInArrow(_rank_cell, f"{_CELL}, half_pairs bigint")
     )
@@ -61,13 +72,13 @@ def exact_aucs(
 
 
 def auc_bounds(
-    rows: DataFrame, scorer: Scorer, n_rows: int, n_scorings: int, n_edges: int = 2048
+    scorings: Scorings, n_scorings: int, n_edges: int = 2048
 ) -> dict[int, tuple[float, float]]:
-    """The lowest and highest AUC that each scoring can have, from one pass and no row shuffle.
+    """The lowest and highest AUC that each scoring can have, without shuffling a row.
 
     The bounds always hold and lie about ``1 / n_edges`` apart. Scorings with one class are absent.
     """
-    edges = rows.sparkSession.sparkContext.broadcast(_draw_edges(rows, scorer, n_rows, n_edges))
+    table, scorer, _, _ = scorings
 
     def count(batches: Batches) -> Iterable[tuple[int, np.ndarray]]:
         counts: dict[int, np.ndarray] = {}
@@ -79,7 +90,7 @@ def auc_bounds(
         return counts.items()
 
     def bracket(_: int, counts: np.ndarray) -> tuple[float, float] | None:
-        negatives, positives = counts.reshape(2, -1)
+        negatives, positives = counts.reshape(2, -1).astype(np.float64)
         pairs = negatives.sum() * positives.sum()
         if not pairs:
             return None
@@ -87,26 +98,37 @@ def auc_bounds(
         certain = positives @ (negatives.cumsum() - negatives) + inside[1::2].sum() / 2
         return float(certain / pairs), float((certain + inside[::2].sum()) / pairs)
 
-    bounds = sum_vectors(rows, count, bracket, rows.rdd.getNumPartitions(), n_scorings)
+    with broadcast(table.sparkSession, _draw_edges(scorings, n_edges)) as edges:
+        bounds = sum_vectors(table, count, bracket, table.rdd.getNumPartitions(), n_scorings)
     return {scoring: pair for scoring, pair in bounds.items() if pair is not None}
 
 
-def _draw_edges(
-    rows: DataFrame, scorer: Scorer, n_rows: int, n_edges: int
-) -> dict[int, np.ndarray]:
-    """Quantiles of each scoring on a bounded draw. They balance the work but change no result."""
+def _draw_edges(scorings: Scorings, n_edges: int) -> dict[int, np.ndarray]:
+    """At most ``MAX_EDGES`` quantiles of each scoring. They only balance the work."""
+    table, scorer, n_rows, block_rows = scorings
     n_edges = min(n_edges, MAX_EDGES)
     if not n_edges or not n_rows:
         return {}
     draws = n_edges * DRAWS_PER_EDGE
-    drawn = rows.sample(min(1.0, draws / n_rows), seed=0).limit(2 * draws).toArrow()
-    return {
-        scoring: np.unique(np.sort(scores)[:: math.ceil(len(scores) / n_edges)])
-        for batch in drawn.combine_chunks().to_batches()
-        if batch.num_rows
-        for scoring, scores, _ in scorer(batch)
-        if len(scores)
-    }
+    n_scored = min(n_rows, max(draws, MIN_DRAWN_BLOCKS * block_rows))
+
+    def as_row(scoring: int, scores: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"scoring": [scoring], "scores": [scores.tobytes()]})
+
+    def draw(batches: Batches) -> Batches:
+        for batch in enlarged(batches):
+            for scoring, scores, _ in scorer(batch):
+                yield as_row(scoring, scores[:: max(1, n_scored // draws)])
+
+    def quantiles(drawn: pa.Table) -> pa.Table:
+        ordered = np.sort(np.frombuffer(b"".join(drawn["scores"].to_pylist())))
+        step = len(ordered) // (n_edges + 1) + 1
+        return pa.table(as_row(drawn["scoring"][0].as_py(), np.unique(ordered[step - 1 :: step])))
+
+    schema = "scoring bigint, scores binary"
+    sample = table.sample(n_scored / n_rows, seed=0).repartition(math.ceil(n_scored / 100_000))
+    found = map_batches(sample, draw, schema).groupBy("scoring").applyInArrow(quantiles, schema)
+    return {row.scoring: np.frombuffer(row.scores) for row in found.collect()}
 
 
 def _cell_sizes(ordered: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint
 from tabscore.functions.numbers import constant, wide
-from tabscore.operators.ordering import RANGE, number_rows, scan, sum_before, with_ranges
+from tabscore.operators.ordering import RANGE, number_rows, scan, sum_before, whole, with_ranges
 
 # Each class is summarised by this many quantiles, each found to within 1 / SKETCH_ACCURACY of its
 # rank. A class's distribution is then off by at most 0.00035, and an AUC by twice that.
@@ -173,7 +173,6 @@ def approx_roc_curve(
     Every point lies within 0.001 of the exact curve. Groups with one class have no curve.
     """
     falling = Window.partitionBy(*groups).orderBy(F.desc("score"))
-    whole = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     per_percent = SKETCH_QUANTILES // 100
     fp, tp, percent = F.col("fp"), F.col("tp"), F.col("fpr_percent")
     first = F.ceil(fp / per_percent).cast("int")
@@ -185,7 +184,7 @@ def approx_roc_curve(
             {
                 "fp": sum_before("negatives", falling),
                 "tp": sum_before("positives", falling),
-                "sketched": F.sum(F.col("positives") + F.col("negatives")).over(whole),
+                "sketched": F.sum(F.col("positives") + F.col("negatives")).over(whole(falling)),
             }
         )
         .where((F.col("sketched") == 2 * SKETCH_QUANTILES) & (first <= last))

@@ -2,7 +2,7 @@
 
 Rows are salted by a column that varies within a group. A group's facts are repeated only for the
 salts that it really has, so small groups cost nothing extra and a hot one is spread over many
-tasks. Both operators read ``rows`` twice.
+tasks. Salting reads ``rows`` twice.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscore.cluster import shuffle_width
+from tabscore.cluster import fetch_if_small, shuffle_width
 
 
 def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
@@ -30,6 +30,15 @@ def salted_join(
     return salted.join(repeated, keys, how).drop("_salt")
 
 
+def join_facts(
+    rows: DataFrame, facts: DataFrame, groups: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast ``facts`` if they prove to be few, so that no row moves; else ``salted_join``."""
+    if few := fetch_if_small(facts):
+        return rows.join(few, list(groups), how)
+    return salted_join(rows, facts, groups, salt_by, how)
+
+
 def with_group_sums(
     rows: DataFrame, groups: Sequence[str], salt_by: str, **sums: Column | str
 ) -> DataFrame:

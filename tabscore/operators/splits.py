@@ -12,18 +12,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabscore.cluster import shuffle_width
 from tabscore.functions.numbers import wide
-from tabscore.operators.ordering import RANGE, scan, scan_ranges, sum_before
+from tabscore.operators.ordering import RANGE, RANGES_PER_PARTITION, scan, scan_ranges, sum_before
 from tabscore.operators.skew import salted_join
 
 SEED = 42
 VALIDATION_SHARE = Fraction(1, 5)
 N_FOLDS = 5
+NO_FOLD = -1
 SAMPLE_SIZE = 1000
 
-# Hashes are uniform, so their leading digits cut the shuffled order into even ranges.
-RANGE_DIGITS = 4
-
 
 def shuffle_key(seed: int = SEED) -> Column:
     """A row's place in the shuffled order: the MD5 of ``<seed>:<id>``, then the id."""
@@ -32,8 +31,12 @@ def shuffle_key(seed: int = SEED) -> Column:
 
 
 def _with_shuffled_ranges(rows: DataFrame, seed: int) -> DataFrame:
-    leading = F.conv(F.substring("_place.digest", 1, RANGE_DIGITS), 16, 10).cast("int")
-    return rows.withColumn("_place", shuffle_key(seed)).withColumn(RANGE, leading)
+    """Hashes are uniform, so their leading digits cut the shuffled order into even ranges."""
+    digits = len(f"{RANGES_PER_PARTITION * shuffle_width(rows.sparkSession):x}")
+    leading = F.conv(F.substring("_place.digest", 1, digits), 16, 10).cast("int")
+    return rows.withColumn("_place", shuffle_key(seed)).withColumn(
+        RANGE, F.coalesce(leading, F.lit(0))
+    )
 
 
 def stratified_split(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint
 from tabscore.functions.numbers import constant, finite
-from tabscore.operators.ordering import scan
+from tabscore.operators.ordering import rows_at
 
 
 class NumberSummary(NamedTuple):
@@ -40,10 +40,10 @@ def exact_medians(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     or two value ranges that hold the middle.
     """
 
-    def holds_middle(before: Column, through: Column, total: Column) -> Column:
-        return (2 * before <= total) & (2 * through >= total)
+    def holds_middle(start: Column, end: Column, total: Column) -> Column:
+        return (2 * start <= total) & (2 * end >= total)
 
-    middle = scan(counts, ["value"], groups, sums=["n_rows"], only_where=holds_middle)
+    middle = rows_at(counts, ["value"], groups, "n_rows", holds_middle)
     return middle.groupBy(*groups).agg((F.min("value") / 2 + F.max("value") / 2).alias("median"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabscore.cluster import checkpoint, small_table
 from tabscore.functions.numbers import constant
 from tabscore.operators.ordering import number_rows
-from tabscore.operators.skew import salted_join
+from tabscore.operators.skew import join_facts
 
 MAX_INLINE_LEVELS = 256
 
@@ -55,7 +55,7 @@ class LevelLookup:
                 values = self._table.where(F.col("feature") == feature).select(
                     F.col("level").alias(column), F.col("value").alias("_found")
                 )
-                joined = salted_join(rows, values, [column], salt_by="id", how="left")
+                joined = join_facts(rows, values, [column], salt_by="id", how="left")
                 rows = checkpoint(joined.withColumn(column, F.col("_found")).drop("_found"))
         return rows.withColumns(inline).select(*order)
 

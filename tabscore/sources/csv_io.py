@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tabscore.cluster import checkpoint
 from tabscore.operators.ordering import scan
-from tabscore.operators.skew import salted_join
+from tabscore.operators.skew import join_facts
 from tabscore.sources.encodings import RAW_BYTES, UTF_8, decoded
 
 # Quotes are doubled, and padding is part of a field.
@@ -79,6 +79,6 @@ def number_records(positioned: DataFrame, name: str = "row_no") -> DataFrame:
         "_file", (F.col("size_before") - F.col("start")).alias("_shift")
     )
     others = [column for column in positioned.columns if column not in ("_file", "_position")]
-    return salted_join(positioned, shifts, ["_file"], salt_by="_position").select(
+    return join_facts(positioned, shifts, ["_file"], salt_by="_position").select(
         (F.col("_position") + F.col("_shift")).alias(name), *others
     )

@@ -14,7 +14,7 @@ from tabscore.models.subtree import TreeSpec
 from tabscore.models.trees import with_leaf
 from tabscore.operators.features import Features
 from tabscore.operators.preparation import Preparation
-from tabscore.operators.splits import with_ordered_folds
+from tabscore.operators.splits import NO_FOLD, with_ordered_folds
 from tabscore.plans import stored_models, training
 from tabscore.plans.census_sql import labelled, visits
 from tests.support import assert_same_rows, pairwise_auc, read_records, rows_of, run_sql
@@ -138,7 +138,7 @@ def test_grid_reads_every_setting_off_the_unlimited_trees(table, preparation, al
         for depth in (3, None)
     ]
     search = GridSearch.run(table.drop("fold"), preparation.features, settings, N_FOLDS)
-    specs = [TreeSpec(*shape, None, fold) for shape in shapes for fold in (0, 1, 2, None)]
+    specs = [TreeSpec(*shape, None, fold) for shape in shapes for fold in (0, 1, 2, NO_FOLD)]
     grown = grow_trees(table, preparation, specs).collect()
 
     def leaves(setting, fold):
@@ -155,11 +155,8 @@ def test_grid_reads_every_setting_off_the_unlimited_trees(table, preparation, al
             assert auc == pytest.approx(pairwise_auc(scored))
     assert sum(search.fold_aucs[search.best_no]) == max(map(sum, search.fold_aucs))
 
-    expected = [
-        (leaf.n_positive / leaf.n_rows, leaf.n_rows) for leaf in leaves(
-            settings[search.best_no], None
-        )
-    ]
+    refitted = leaves(settings[search.best_no], NO_FOLD)
+    expected = [(leaf.n_positive / leaf.n_rows, leaf.n_rows) for leaf in refitted]
     for inline_limit in (1000, 0):
         scored = with_leaf(table, search.best_nodes(), inline_limit)
         assert_same_rows(scored.groupBy("leaf_id", "probability").count().drop("leaf_id"), expected)

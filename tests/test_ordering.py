@@ -33,7 +33,7 @@ def test_scan_equals_a_sequential_pass(spark, skewed_rows):
         members, before = list(members), 0
         total = sum(row[3] for row in members)
         for row, following in zip(members, [*members[1:], [None] * 4]):
-            expected.append((*row, before, total, following[3]))
+            expected.append((*row, following[3], before, total))
             before += row[3]
     rows = small_table(spark, skewed_rows, SCHEMA)
     assert_same_rows(scan(rows, ["score", "name"], ["team"], ["amount"], ["amount"]), expected)
