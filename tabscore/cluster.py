@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tabscore import storage
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 _setup_lock = threading.RLock()
 _applications_with_package: set[str] = set()
@@ -88,10 +89,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
 
 
-def fetch_if_small(table: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """A local copy of ``table`` marked for broadcast, or ``None`` if it has over ``limit`` rows."""
-    rows = table.limit(limit + 1).toArrow()
-    if rows.num_rows > limit:
+def fetch_if_small(table: DataFrame) -> DataFrame | None:
+    """A local copy of ``table`` marked for broadcast; ``None`` if it has too many rows or bytes."""
+    rows = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if rows.num_rows > MAX_BROADCAST_ROWS or rows.nbytes > MAX_BROADCAST_BYTES:
         return None
     return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 

@@ -67,7 +67,8 @@ class Deliveries:
 
         def predictions(kind: str) -> DataFrame:
             paths = {model: locate(model, f"{kind}_prediction_{model}") for model in folders}
-            return checkpoint(read_predictions(spark, paths, labelled=kind == "valid"))
+            rows = read_predictions(spark, paths, labelled=kind == "valid").dropna(subset="id")
+            return _without_conflicts(checkpoint(rows))
 
         lists = {
             name: locate(model, f"feature_importance_{name}") for name, model in ORIGINS.items()
@@ -79,6 +80,14 @@ class Deliveries:
         return cls(predictions("valid"), predictions("test"), importances)
 
 
+def _without_conflicts(rows: DataFrame) -> DataFrame:
+    """Fail if a model gives one id different values; in a file, nothing says which is newer."""
+    conflict = rows.distinct().groupBy("model", "id").count().where("count > 1").first()
+    if conflict:
+        raise ValueError(f"Model {conflict.model} has conflicting rows for id {conflict.id}.")
+    return rows
+
+
 class Blended(NamedTuple):
     """The tuned blend, with its scores and decisions on both validation halves and the template."""
 

@@ -14,8 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabscore.cluster import fetch_if_small, shuffle_width
+from tabscore.cluster import shuffle_width
 from tabscore.functions.numbers import constant
+from tabscore.operators.skew import join_facts
 
 RANGE = "_range"
 RANGES_PER_PARTITION = 8
@@ -173,7 +174,7 @@ def rows_at(
     holding = offsets.where(is_wanted(start, start + F.col(f"{size}_in_range"), total))
     within = Window.partitionBy(*keys).orderBy(*order)
     return (
-        ranged.join(fetch_if_small(holding) or holding, keys)
+        join_facts(ranged, holding, keys, salt_by=size)
         .withColumn(f"{size}_before", start + sum_before(size, within))
         .where(is_wanted(start, start + F.col(size), total))
         .select(*rows.columns)

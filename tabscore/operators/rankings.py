@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.cluster import broadcast, shuffle_width
+from tabscore.cluster import broadcast, shuffle_width, task_slots
 from tabscore.functions.numbers import wide
 from tabscore.operators.batches import Batches, enlarged, map_batches, sum_vectors, values_of
 from tabscore.operators.ordering import RANGE
@@ -50,9 +50,8 @@ class Scorings(NamedTuple):
 def exact_aucs(scorings: Scorings, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """The exact ``auc`` of each ``scoring``, ties counting half; null with one class."""
     table, scorer, n_rows, _ = scorings
-    edges = table.sparkSession.sparkContext.broadcast(
-        _draw_edges(scorings, n_rows // rows_per_cell)
-    )
+    spark, n_edges = table.sparkSession, n_rows // rows_per_cell
+    edges = spark.sparkContext.broadcast(_draw_edges(scorings, n_edges))
 
     def cut(batches: Batches) -> Batches:
         for batch in enlarged(batches):
@@ -62,7 +61,7 @@ def exact_aucs(scorings: Scorings, rows_per_cell: int = ROWS_PER_CELL) -> DataFr
     packed = f"{_CELL}, negative_scores binary, positive_scores binary"
     cells = (
         map_batches(table, lambda batches: enlarged(cut(batches), size=1 << 20), packed)
-        .repartition(shuffle_width(table.sparkSession), "scoring", RANGE)
+        .repartition(shuffle_width(spark) if n_edges else task_slots(spark), "scoring", RANGE)
         .groupBy("scoring", RANGE)
         .applyInArrow(_rank_cell, f"{_CELL}, half_pairs bigint")
     )

@@ -6,6 +6,7 @@ Inputs have the true class in ``actual`` (0 or 1) and a score that is neither nu
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +76,16 @@ def auc_of_ranges(ranges: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return totals.select(*groups, "n_positive", "n_negative", auc.alias("auc"))
 
 
+def mean_auc(fold_aucs: Sequence[float | None]) -> float | None:
+    """The plain mean of the folds' AUCs; undefined if any of them is."""
+    return None if None in fold_aucs else fmean(fold_aucs)
+
+
+def best_by_mean(candidates: Sequence[Sequence[float | None]]) -> int:
+    """The position of the first candidate with the highest ``mean_auc``."""
+    return max(range(len(candidates)), key=lambda number: mean_auc(candidates[number]) or 0.0)
+
+
 def roc_points(
     rows: DataFrame, groups: Sequence[str] = (), score: str = "probability"
 ) -> DataFrame:

@@ -34,9 +34,10 @@ def join_facts(
     rows: DataFrame, facts: DataFrame, groups: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
     """Broadcast ``facts`` if they prove to be few, so that no row moves; else ``salted_join``."""
-    if few := fetch_if_small(facts):
-        return rows.join(few, list(groups), how)
-    return salted_join(rows, facts, groups, salt_by, how)
+    few = fetch_if_small(facts)
+    if few is None:
+        return salted_join(rows, facts, groups, salt_by, how)
+    return rows.join(few, list(groups), how)
 
 
 def with_group_sums(
