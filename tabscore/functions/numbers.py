@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 
 from pyspark.sql import Column
@@ -54,8 +53,3 @@ def parse_whole_number(text: Column) -> Column:
             F.abs(rough) >= 1, F.when(exact % 1 == 0, exact.try_cast("bigint"))
         ),
     )
-
-
-def constant(value: list | dict, data_type: str) -> Column:
-    """A list or dictionary as one literal, however many entries it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint, small_table, spread
 from tabscore.functions.labels import decode_label
-from tabscore.functions.numbers import constant
+from tabscore.functions.literals import array_of
 from tabscore.functions.scores import (
     BLEND_DECIMALS,
     MODELS,
@@ -189,9 +189,9 @@ def tune_blends(
         {name: k / WEIGHT_STEPS for name, k in zip(names, weighting)}
         for weighting in weightings(len(models))
     ]
-    grid_type = f"array<struct<{', '.join(f'{name}: double' for name in names)}>>"
+    grid_type = f"struct<{', '.join(f'{name}: double' for name in names)}>"
     tuning = halves.where(F.col("subset") == "tune")
-    tried = spread(tuning).select("*", F.inline(constant(grid, grid_type)))
+    tried = spread(tuning).select("*", F.inline(array_of(grid, grid_type)))
     aucs = roc_auc(tried.withColumn("score", own_blend(models)), [*groups, *names], "score")
     best = F.min(F.struct((-F.col("auc")).alias("loss"), *names)).alias("best")
     weights = aucs.groupBy(*groups).agg(best).select(*groups, *[f"best.{name}" for name in names])

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint
-from tabscore.functions.numbers import constant, finite
+from tabscore.functions.literals import look_up
+from tabscore.functions.numbers import finite
 from tabscore.functions.scores import MODELS, weight_column
 from tabscore.operators.features import Features
 from tabscore.operators.ordering import number_rows
@@ -26,7 +27,7 @@ TOP_IMPORTANCES = 20
 
 def model_of(origin: Column) -> Column:
     """The model that a list's origin belongs to; null for an unknown origin."""
-    return F.try_element_at(constant(ORIGINS, "map<string,string>"), origin)
+    return look_up(origin, ORIGINS)
 
 
 def preferred_lists(lists: DataFrame, groups: Sequence[str]) -> DataFrame:

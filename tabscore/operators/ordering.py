@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabscore.cluster import shuffle_width
-from tabscore.functions.numbers import constant
+from tabscore.functions.literals import array_of
 from tabscore.operators.skew import join_facts
 
 RANGE = "_range"
@@ -44,7 +44,7 @@ def with_ranges(rows: DataFrame, order: SortKeys, groups: Sequence[str] = ()) ->
     picked += picked[-1:] * (sum(strides) - len(picked))
     types = dict(keyed.dtypes)
     boundaries = [
-        (F.col(name), constant(list(values), f"array<{types[name]}>"))
+        (F.col(name), array_of(values, types[name]))
         for name, values in zip(keys, zip(*picked))
     ]
 
@@ -59,7 +59,7 @@ def with_ranges(rows: DataFrame, order: SortKeys, groups: Sequence[str] = ()) ->
             )
         return F.when(reaches, tried).otherwise(last_passed)
 
-    binary_search = F.aggregate(constant(strides, "array<int>"), F.lit(-1), halve) + 1
+    binary_search = F.aggregate(array_of(strides, "int"), F.lit(-1), halve) + 1
     # Were the range nullable, a join on it would copy the search into a filter.
     return keyed.withColumn(RANGE, F.coalesce(binary_search, F.lit(0))).drop(*keys)
 

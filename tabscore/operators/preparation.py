@@ -7,19 +7,20 @@ validation and template rows can neither leak into it nor shift a column.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.cluster import small_table, together
-from tabscore.functions.numbers import constant, finite
+from tabscore.functions.literals import look_up
+from tabscore.functions.numbers import finite
 from tabscore.operators.features import Features
 from tabscore.operators.statistics import NumberSummary, summarise_numbers
 from tabscore.operators.vocabulary import LevelSummary, Vocabulary
 
-MAX_WIDE_COLUMNS = 2000
+MAX_WIDE_COLUMNS = 500
 
 _SUMMARY = (
     "feature_no int, feature string, kind string, n_missing bigint, "
@@ -102,7 +103,7 @@ class Preparation:
             [(number, name, name, None) for number, name in enumerate(self.numbers)],
             "column_no int, term string, source_column string, level string",
         )
-        offset = constant(self._column_offsets(), "map<string,int>")[F.col("feature")]
+        offset = look_up(F.col("feature"), self._column_offsets(), "int")
         indicators = self.vocabulary.levels.where(F.col("level_no") > 0).select(
             (offset + F.col("level_no")).alias("column_no"),
             term_name(F.col("feature"), F.col("level")).alias("term"),
@@ -139,22 +140,25 @@ class Preparation:
             .where(F.col("column_no").isNotNull())
         )
 
-    def widen(self, rows: DataFrame) -> tuple[DataFrame, dict[int, str]]:
-        """Replace the levels by one 0/1 column for each indicator; also name those by number.
+    def wide_tables(self, rows: DataFrame, limit: int = MAX_WIDE_COLUMNS) -> Iterator[DataFrame]:
+        """``rows`` with one 0/1 column for each indicator in place of the levels.
 
-        Terms can be very long or differ only in case, which tables do not allow. So a column is
-        named by a tidied term and its number, and carries the exact term in its metadata.
+        Beyond ``limit`` indicators they are shared among several tables. Terms can be very long or
+        differ only in case, which tables do not allow; so a column is named by a tidied term and
+        its number, and carries ``term`` and ``column_no`` in its metadata.
         """
-        if self.width > MAX_WIDE_COLUMNS:
-            raise ValueError(f"{self.width} columns are too many for one table; use entries().")
-        names, indicators = {}, []
-        for term in sorted(self.terms().where(F.col("level").isNotNull()).collect()):
-            tidy = re.sub(r"\W+", "_", term.term)[:60]
-            names[term.column_no] = f"{tidy}_{term.column_no}"
+
+        def indicator(term: Row) -> Column:
+            name = re.sub(r"\W+", "_", f"{term.term[:60]}_{term.column_no}")
             is_set = F.col(term.source_column).eqNullSafe(term.column_no).cast("tinyint")
-            indicators.append(is_set.alias(names[term.column_no], metadata={"term": term.term}))
+            return is_set.alias(name, metadata={"term": term.term, "column_no": term.column_no})
+
+        located = self.locate_indicators(rows)
         others = [name for name in rows.columns if name not in self.features.categorical]
-        return self.locate_indicators(rows).select(*others, *indicators), names
+        first = len(self.numbers)
+        for start in range(first, max(self.width, first + 1), limit):
+            terms = self.terms().where(F.col("column_no").between(start, start + limit - 1))
+            yield located.select(*others, *map(indicator, sorted(terms.collect())))
 
     def summary(self) -> DataFrame:
         """One row for each feature with what was learnt about it."""

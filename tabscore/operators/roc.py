@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint
-from tabscore.functions.numbers import constant, wide
+from tabscore.functions.literals import array_of
+from tabscore.functions.numbers import wide
 from tabscore.operators.ordering import RANGE, number_rows, scan, sum_before, whole, with_ranges
 
 # Each class is summarised by this many quantiles, each found to within 1 / SKETCH_ACCURACY of its
@@ -142,7 +143,7 @@ def _sketched_counts(rows: DataFrame, groups: Sequence[str], score: str) -> Data
     One pass without a sort. ``n_positive`` and ``n_negative`` carry the true class sizes.
     """
     ranks = [(number + 0.5) / SKETCH_QUANTILES for number in range(SKETCH_QUANTILES)]
-    quantiles = F.percentile_approx(score, constant(ranks, "array<double>"), SKETCH_ACCURACY)
+    quantiles = F.percentile_approx(score, array_of(ranks, "double"), SKETCH_ACCURACY)
     positive = F.col("actual") == 1
     return (
         rows.groupBy(*groups, "actual")

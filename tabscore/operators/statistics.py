@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint
-from tabscore.functions.numbers import constant, finite
+from tabscore.functions.literals import look_up
+from tabscore.functions.numbers import finite
 from tabscore.operators.ordering import rows_at
 
 
@@ -56,7 +57,7 @@ def summarise_numbers(rows: DataFrame, names: Sequence[str]) -> dict[str, Number
     medians = dict(exact_medians(counts.where(F.col("value").isNotNull()), ["feature"]).collect())
 
     # Measured from the median, filled values add nothing and the variance cannot cancel badly.
-    median = F.try_element_at(constant(medians, "map<string,double>"), F.col("feature"))
+    median = look_up(F.col("feature"), medians, "double")
     offset, n_rows = F.coalesce(F.col("value") - median, F.lit(0.0)), F.col("n_rows")
     moments = counts.groupBy("feature").agg(
         F.sum(F.when(F.col("value").isNull(), n_rows).otherwise(0)),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint, small_table
-from tabscore.functions.numbers import constant
+from tabscore.functions.literals import look_up
 from tabscore.operators.ordering import number_rows
 from tabscore.operators.skew import join_facts
 
@@ -45,12 +45,12 @@ class LevelLookup:
 
     def attach(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Replace the levels in ``columns[feature]`` by their values; null for unknown levels."""
-        map_type = f"map<string,{self._table.schema['value'].dataType.simpleString()}>"
+        value_type = dict(self._table.dtypes)["value"]
         order, inline = rows.columns, {}
         for feature, column in columns.items():
             known = self._leading.get(feature, {})
             if len(known) <= self._inline_limit:
-                inline[column] = F.try_element_at(constant(known, map_type), F.col(column))
+                inline[column] = look_up(F.col(column), known, value_type)
             else:
                 values = self._table.where(F.col("feature") == feature).select(
                     F.col("level").alias(column), F.col("value").alias("_found")
@@ -108,14 +108,15 @@ class Vocabulary:
             levels = checkpoint(numbered.withColumn("level_no", F.col("level_no").cast("int")))
         return cls({name: found.get(name, LevelSummary()) for name in names}, levels)
 
+    @property
+    def modes(self) -> dict[str, str | None]:
+        """Each feature's most frequent level."""
+        return {name: summary.mode for name, summary in self.summaries.items()}
+
     def fill(self, rows: DataFrame) -> DataFrame:
-        """Replace nulls by each feature's most frequent level."""
-        return rows.withColumns(
-            {
-                name: F.coalesce(name, F.lit(summary.mode))
-                for name, summary in self.summaries.items()
-            }
-        )
+        """Replace nulls by the ``modes``."""
+        filled = {name: F.coalesce(name, F.lit(mode)) for name, mode in self.modes.items()}
+        return rows.withColumns(filled)
 
     def index(self, rows: DataFrame) -> DataFrame:
         """Replace each level by its ``level_no``; null for gaps and unseen levels."""

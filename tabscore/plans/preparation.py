@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.cluster import checkpoint, spread, together
+from tabscore.cluster import checkpoint, spread
 from tabscore.functions import amounts
 from tabscore.functions.labels import lenient_label, strict_label
+from tabscore.functions.literals import array_of
 from tabscore.operators.features import (
     SKEWED_AMOUNTS,
     UNUSED_BY_TREES,
@@ -100,17 +101,21 @@ def dummy_columns(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write the tree's features with one 0/1 column for each level; return the columns' lineage."""
     records = read_table(spark, data_dir, "census_train").select("id", *TREE_FEATURES.names)
     preparation = Preparation.fit(records, CATEGORIES.without(UNUSED_BY_TREES))
-    encoded, names = preparation.widen(preparation.fill(spread(records)))
+    tables = preparation.wide_tables(preparation.fill(spread(records)))
     with output_folder(spark, output, "dummy-columns").publish() as folder:
-        together(
-            spark,
-            lambda: encoded.write.parquet(f"{folder}/encoded"),
-            lambda: preparation.terms().write.parquet(f"{folder}/lineage"),
-        )
-    sums = F.array(*[F.sum(names[number]) for number in sorted(names)]).cast("array<bigint>")
-    totals = spark.read.parquet(f"{folder}/encoded").agg(sums.alias("sums"))
-    ones = totals.select(F.posexplode("sums").alias("column_no", "n_ones"))
-    return preparation.terms().join(ones, "column_no")
+        for number, table in enumerate(tables):
+            table.write.parquet(f"{folder}/encoded_{number}")
+            ones = _count_ones(spark.read.parquet(f"{folder}/encoded_{number}"))
+            preparation.terms().join(ones, "column_no").write.parquet(f"{folder}/lineage", "append")
+    return spark.read.parquet(f"{folder}/lineage")
+
+
+def _count_ones(wide: DataFrame) -> DataFrame:
+    indicators = [field for field in wide.schema if "column_no" in field.metadata]
+    numbers = array_of([field.metadata["column_no"] for field in indicators], "int")
+    sums = F.array(*[F.sum(field.name) for field in indicators]).cast("array<bigint>")
+    totals = wide.agg(F.count("*"), F.map_from_arrays(numbers, sums).alias("sums"))
+    return totals.select(F.explode("sums").alias("column_no", "n_ones"))
 
 
 def one_hot_fitted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.fields import field_at, position_of, prediction_positions
-from tabscore.functions.numbers import constant, parse_number, parse_whole_number
+from tabscore.functions.literals import look_up
+from tabscore.functions.numbers import parse_number, parse_whole_number
 from tabscore.functions.scores import MODELS
 from tabscore.operators.importance import ORIGINS, model_of, preferred_lists
 from tabscore.operators.skew import salted_join
@@ -28,7 +29,7 @@ class Loaded(NamedTuple):
 
 
 def _by_file_name(values: Mapping[str, str]) -> Column:
-    return F.try_element_at(constant(dict(values), "map<string,string>"), F.col("file_name"))
+    return look_up(F.col("file_name"), values)
 
 
 def _requiring(raw: RawFiles, positions: Mapping[str, Column]) -> RawFiles:

@@ -11,7 +11,7 @@ from tabscore.cluster import checkpoint, small_table
 from tabscore.models.cart import grow_trees
 from tabscore.models.grid import GRID, GridSearch, Setting
 from tabscore.models.subtree import TreeSpec
-from tabscore.models.trees import with_leaf
+from tabscore.models.trees import LEAF_RULE, Forest, Node, with_leaf
 from tabscore.operators.features import Features
 from tabscore.operators.preparation import Preparation
 from tabscore.operators.splits import NO_FOLD, with_ordered_folds
@@ -181,6 +181,25 @@ def test_readable_trees_keep_their_limits(spark, tiny_dir):
             assert node.n_positive == sum(child.n_positive for child in children)
 
 
+@pytest.mark.parametrize("inline_limit", [100, 0])
+def test_gaps_infinities_and_quoted_levels_are_routed(spark, inline_limit):
+    def split(node_id, *rule):
+        return Node(node_id, 1, node_id // 2, *rule, node_id + 1, node_id + 2, 1, 0.0, 0.0)
+
+    splits = [
+        split(0, "category", "kind", 0.0, [], True),
+        split(2, "category", "kind", 0.0, ["it's \\", "${x}"], False),
+        split(4, "number", "size", -math.inf, [], True),
+    ]
+    leaves = [Node(no, 1, (no + 1) // 2, *LEAF_RULE, no, no, 1, 1e-7, 0.0) for no in (1, 3, 5, 6)]
+    cases = [
+        (1, None, 1.0), (3, "it's \\", 1.0), (3, "${x}", None), (5, "", math.inf), (6, "", 0.0)
+    ]
+    rows = small_table(spark, cases, "id bigint, kind string, size double")
+    scored = with_leaf(rows, Forest(splits + leaves).to_table(spark), inline_limit)
+    assert [row.leaf_id == row.id for row in scored.collect()] == [True] * len(cases)
+
+
 def test_pruning_the_stored_tree_minimises_cost(spark, tiny_dir):
     nodes = {node["node_id"]: node for node in read_records(tiny_dir, "tree_nodes")}
     counted = f"""SELECT node_id, count(*), count(*) FILTER (label = 1)

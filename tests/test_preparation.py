@@ -54,12 +54,12 @@ def test_saved_state_encodes_like_the_original(spark, preparation, tmp_path):
 
 
 def test_terms_that_differ_only_in_case_can_share_a_table(spark, tmp_path):
-    levels = ["", " x", "X", "x", "x\n" * 1500]
+    levels = ["", " x", "X", "x", "x\n" * 40_000]
     rows = small_table(spark, enumerate(levels), "id bigint, kind string")
-    wide, names = Preparation.fit(rows, Features.of(rows)).widen(rows)
-    wide.write.parquet(str(tmp_path / "wide"))
+    first, second = Preparation.fit(rows, Features.of(rows)).wide_tables(rows, limit=3)
+    first.join(second, "id").write.parquet(str(tmp_path / "wide"))
     stored = spark.read.parquet(str(tmp_path / "wide"))
-    terms = [stored.schema[name].metadata["term"] for name in names.values()]
+    terms = [field.metadata["term"] for field in stored.schema[1:]]
     assert terms == [f"kind_{level}" for level in levels[1:]]
     assert_same_rows(stored, [(key, *[int(key == at) for at in range(1, 5)]) for key in range(5)])
 
