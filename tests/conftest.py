@@ -15,7 +15,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, so that tests can make some do.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -4,13 +4,18 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tabscore import storage
 from tabscore.cluster import small_table
 from tabscore.jobs.ingest import LabelledStore
-from tabscore.plans.census import STANDING_BLEND, stored_forest
+from tabscore.models.booster import Fit
+from tabscore.models.boosting import train
+from tabscore.models.histograms import TreeSettings
+from tabscore.operators import batches
+from tabscore.plans.census import STANDING_BLEND, labelled_rows, stored_forest
 from tabscore.sources.keyed_table import KeyedTable
 from tabscore.sources.tables import CENSUS_FEATURES, SCHEMAS
 from tabscore.sources.versions import VersionedFolder
@@ -53,6 +58,27 @@ def test_readers_see_only_the_newest_complete_version(spark, tmp_path):
     assert [version.path for version in folder.history()] == [third, first]
 
 
+def test_training_survives_failed_tasks_and_lost_caches(spark, tiny_dir, monkeypatch):
+    rows = labelled_rows(spark, tiny_dir).withColumn("fold", F.col("id") % 2)
+    fits = [Fit(TreeSettings(max_depth=2), rounds=3, held_out=fold, patience=3) for fold in (0, 1)]
+    expected = [(model.forest().nodes, model.aucs) for model in train(rows, CENSUS_FEATURES, fits)]
+    map_batches = batches.map_batches
+
+    def unreliable(table, transform, schema):
+        def fail_after_the_work(incoming):
+            yield from transform(incoming)
+            task = TaskContext.get()
+            if task.partitionId() == task.attemptNumber() == 0:
+                raise InterruptedError("stopped by the test")
+
+        spark.catalog.clearCache()
+        return map_batches(table, fail_after_the_work, schema)
+
+    monkeypatch.setattr(batches, "map_batches", unreliable)
+    models = train(rows, CENSUS_FEATURES, fits)
+    assert [(model.forest().nodes, model.aucs) for model in models] == expected
+
+
 def test_upserts_ignore_order_repeats_and_compaction(spark, tmp_path):
     schema = "id int, value string, version int"
     table = KeyedTable(VersionedFolder(spark, tmp_path), schema, ["id"], "version", compact_every=2)
