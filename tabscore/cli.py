@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabscore.functions.labels import lenient_label
 from tabscore.functions.scores import MODELS
 from tabscore.jobs.blend import Deliveries, run_blend
+from tabscore.jobs.blend_folders import blend_folders
 from tabscore.jobs.boosted import run_boosted
-from tabscore.jobs.folders import blend_folders
 from tabscore.jobs.holdout import Holdout
 from tabscore.jobs.ingest import LabelledStore
 from tabscore.jobs.logistic import run_logistic

@@ -141,6 +141,5 @@ def blend_with_weights(importances: DataFrame, weights: Mapping[str, float]) ->
     """``blend_importances`` for the lists of a single run."""
     columns = {weight_column(model): F.lit(weight) for model, weight in weights.items()}
     run = importances.sparkSession.range(1).withColumns(columns)
-    return blend_importances(
-        importances.withColumn("id", F.lit(0)), run, ["id"], list(weights)
-    ).drop("id")
+    lists = importances.withColumn("id", F.lit(0))
+    return blend_importances(lists, run, ["id"], list(weights)).drop("id")

@@ -99,9 +99,7 @@ def roc_points(
     classes = ["negatives", "positives"]
     steps = scan(counts, [-F.col("score")], groups, sums=classes, following=classes)
     is_first = F.col("negatives_before") + F.col("positives_before") == 0
-    goes_straight_on = F.col("negatives").eqNullSafe(F.col("negatives_next")) & F.col(
-        "positives"
-    ).eqNullSafe(F.col("positives_next"))
+    goes_straight_on = F.array(*classes) == F.array(*[f"{name}_next" for name in classes])
 
     def point(threshold: Column, fp: Column, tp: Column) -> Column:
         return F.struct(

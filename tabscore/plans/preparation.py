@@ -49,9 +49,8 @@ def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in features.names
     ]
-    return records.select(*features.cleaned()).agg(
-        F.array(*lines).alias("all")
-    ).select(F.inline("all"))
+    counted = records.select(*features.cleaned()).agg(F.array(*lines).alias("lines"))
+    return counted.select(F.inline("lines"))
 
 
 def positive_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint
 from tabscore.functions.scores import MODELS, decide, score_column
-from tabscore.models import search, shapley
-from tabscore.models.grid import ALPHAS
+from tabscore.models import shapley
+from tabscore.models.boosting import search
+from tabscore.models.cart.grid import ALPHAS
+from tabscore.models.cart.pruning import MeasuredTree
 from tabscore.models.logistic import score_linear
-from tabscore.models.pruning import MeasuredTree
 from tabscore.models.trees import gain_importances, with_leaf
 from tabscore.operators.decisions import DEFAULT_THRESHOLD
 from tabscore.operators.features import with_boosting_features

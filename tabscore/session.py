@@ -9,9 +9,12 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Counts and scores are few bytes but much work, so even small shuffles deserve every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Training cuts lineage often; let Spark drop the checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs many short Python stages, and loopback TCP adds about 40 ms to each.

@@ -35,12 +35,10 @@ def test_text_and_doubles_come_back_unchanged_and_in_order(spark, tmp_path):
     table = small_table(spark, rows, "no bigint, text string, value double")
     ordered = table.repartitionByRange(4, "no").sortWithinPartitions("no").drop("no")
     write_csv(ordered, str(tmp_path / "out"))
-    assert [
-        text for text, _ in read_csv_folder(tmp_path / "out")[1:]
-    ] == [text or "" for text in texts]
-    assert_same_rows(
-        read_csv_in_order(spark, str(tmp_path / "out"), ordered.schema), rows, tolerance=0
-    )
+    _, *lines = read_csv_folder(tmp_path / "out")
+    assert [text for text, _ in lines] == [text or "" for text in texts]
+    read_back = read_csv_in_order(spark, str(tmp_path / "out"), ordered.schema)
+    assert_same_rows(read_back, rows, tolerance=0)
 
 
 def test_filled_template_keeps_or_quarantines_every_row(spark, tiny_dir, tmp_path):

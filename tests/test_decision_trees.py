@@ -8,9 +8,9 @@ from typing import NamedTuple
 import pytest
 
 from tabscore.cluster import checkpoint, small_table
-from tabscore.models.cart import grow_trees
-from tabscore.models.grid import GRID, GridSearch, Setting
-from tabscore.models.subtree import TreeSpec
+from tabscore.models.cart.grid import GRID, GridSearch, Setting
+from tabscore.models.cart.growth import grow_trees
+from tabscore.models.cart.subtree import TreeSpec
 from tabscore.models.trees import LEAF_RULE, Forest, Node, with_leaf
 from tabscore.operators.features import Features
 from tabscore.operators.preparation import Preparation

@@ -12,8 +12,8 @@ from tabscore.jobs import boosted
 from tabscore.jobs.holdout import Holdout
 from tabscore.jobs.ranking import rank_inputs
 from tabscore.jobs.train_and_blend import require_aligned, run_train_and_blend
-from tabscore.models.grid import Setting
-from tabscore.models.search import Budget
+from tabscore.models.boosting.search import Budget
+from tabscore.models.cart.grid import Setting
 from tabscore.plans import blending_sql, end_to_end
 from tabscore.plans.census import BOOSTING_FEATURES
 from tabscore.plans.census_sql import ALL_VALID, TEST_SIDE_BY_SIDE
@@ -73,9 +73,8 @@ def resumed(spark, tiny_dir, tmp_path_factory):
 
 def test_a_resumed_run_keeps_finished_models_and_the_basic_outputs(resumed):
     folder, at_stop, _ = resumed
-    assert [
-        current_version(folder / "out" / model) == at_stop[model] for model in at_stop
-    ] == [True, True, False]
+    kept = [model for model in at_stop if current_version(folder / "out" / model) == at_stop[model]]
+    assert kept == ["dt", "lr"]
     basic = {
         "valid_prediction_gbm",
         "test_prediction_gbm",
@@ -92,19 +91,16 @@ def test_each_model_reports_on_the_predictions_it_wrote(spark, resumed, model, o
     output = current_version(resumed[0] / "out" / model)
     _, *lines = read_csv_folder(output / f"valid_prediction_{model}")
     pairs = [(int(actual), float(score)) for _, actual, score, _ in lines]
-    assert [int(line[3]) for line in lines] == [
-        score >= best for best in [best_cutoff(pairs)] for _, score in pairs
-    ]
+    cutoff = best_cutoff(pairs)
+    assert [int(line[3]) for line in lines] == [score >= cutoff for _, score in pairs]
     summary = dict(zip(*read_csv_folder(output / "report/summary")))
     assert float(summary["auc"]) == pairwise_auc(pairs) > 0.8
     assert read_csv_folder(output / "report/roc_curve")[-1][-2:] == ["1.0", "1.0"]
-    assert sum(
-        int(cell[2]) for cell in read_csv_folder(output / "report/confusion_matrix")[1:]
-    ) == len(pairs)
+    _, *cells = read_csv_folder(output / "report/confusion_matrix")
+    assert sum(int(count) for _, _, count in cells) == len(pairs)
 
-    shares = [
-        float(line[2]) for line in read_csv_folder(output / f"feature_importance_{origin}")[1:]
-    ]
+    _, *features = read_csv_folder(output / f"feature_importance_{origin}")
+    shares = [float(share) for _, _, share in features]
     assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
     rejected = spark.read.parquet(str(output / "quarantine/labelled")).collect()
     assert rejected and not any((row.y or "").strip() in ("yes", "no") for row in rejected)
@@ -114,9 +110,8 @@ def test_the_template_comes_back_filled_with_the_blend(resumed):
     folder, _, result = resumed
     output = current_version(folder / "out/blend")
     answers = [[row.prediction, row.score] for row in result.submit.orderBy("id").collect()]
-    assert [
-        [label, float(score)] for label, score in read_csv_folder(output / "submission")[1:]
-    ] == answers
+    _, *submitted = read_csv_folder(output / "submission")
+    assert [[label, float(score)] for label, score in submitted] == answers
     content = (folder / "submit.csv").read_bytes()
     encoding = "cp932" if "①".encode("cp932") in content else "shift_jis"
     with (folder / "submit.csv").open(encoding=encoding, newline="") as file:
@@ -169,9 +164,8 @@ def test_validation_rows_are_explained_when_the_template_is_empty(spark, tiny_di
     scores = [(key, 1 / (1 + math.exp(-value))) for key, value in log_odds.items()]
     assert_same_rows(result.predictions.valid.select("id", "probability"), scores)
     assert_same_rows(list(by_id.probability.max().items()), scores)
-    assert len(
-        read_csv_folder(current_version(tmp_path / "out") / "report/shap_dependence_age")
-    ) == len(scores) + 1
+    _, *points = read_csv_folder(current_version(tmp_path / "out") / "report/shap_dependence_age")
+    assert len(points) == len(scores)
 
 
 def test_joint_ranking_lists_each_source_column_once(spark, tiny_dir):

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tabscore import storage
 from tabscore.cluster import small_table
 from tabscore.jobs.ingest import LabelledStore
-from tabscore.models.booster import Fit
-from tabscore.models.boosting import train
-from tabscore.models.histograms import TreeSettings
+from tabscore.models.boosting.booster import Fit
+from tabscore.models.boosting.splitting import TreeSettings
+from tabscore.models.boosting.training import train
 from tabscore.operators import batches
 from tabscore.plans.census import STANDING_BLEND, labelled_rows, stored_forest
 from tabscore.sources.keyed_table import KeyedTable
