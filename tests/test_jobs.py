@@ -145,6 +145,26 @@ def test_blend_job_applies_what_it_tuned(spark, tiny_dir, tmp_path):
     } <= reports
 
 
+def test_command_line_blends_plain_prediction_files(spark, tmp_path):
+    def write_models(extra_line=""):
+        for model, scores in {"dt": (0.5, 0.5), "lr": (0.1, 0.9), "gbm": (0.9, 0.1)}.items():
+            valid = "".join(f"{key},{key % 2},{scores[key % 2]}\n" for key in range(8))
+            (tmp_path / f"valid_prediction_{model}.csv").write_text(f"id,Actual,score\n{valid}")
+            submit = f"id,score\n0,{scores[0]}\n1,{scores[1]}\n{extra_line}"
+            (tmp_path / f"test_prediction_{model}.csv").write_text(submit)
+
+    (tmp_path / "submit.csv").write_text("age,y,p\n30,,\n40,,\n50,,\n")
+    paths = [f"--template={tmp_path}/submit.csv", f"--output={tmp_path}/out"]
+    options = cli.build_parser().parse_args(["blend", *paths, "--models", *[str(tmp_path)] * 3])
+    write_models()
+    options.run(spark, options)
+    _, *filled = read_csv_folder(current_version(tmp_path / "out") / "filled_template")
+    assert [line[:2] for line in filled] == [["30", "no"], ["40", "yes"], ["50", ""]]
+    write_models(extra_line="1,0.123\n")
+    with pytest.raises(ValueError, match="conflicting rows for id 1"):
+        options.run(spark, options)
+
+
 def test_blend_job_fails_without_a_true_class(spark, tiny_dir, tmp_path):
     for name in ("census_submit", "test_predictions", "valid_predictions"):
         read_table(spark, tiny_dir, name).drop("actual").write.parquet(table_path(tmp_path, name))
