@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabscore.cluster import checkpoint, fetch_if_small, small_table
+from tabscore.cluster import checkpoint, small_table
 from tabscore.functions.numbers import finite
 from tabscore.functions.scores import sigmoid
 from tabscore.operators.batches import Batches, enlarged, map_batches, values_of
-from tabscore.operators.skew import salted_join
+from tabscore.operators.skew import join_facts
 
 NODE_SCHEMA = (
     "node_id bigint, tree_no int, node_depth int, kind string, feature string, threshold double, "
@@ -107,13 +107,8 @@ def _walk_joined(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     walked = rows.withColumn("_node", F.lit(None).cast(steps.schema["_found"].dataType))
     for depth in range(height + 1):
         wanted = _child(F.col("_node"), kinds) if depth else F.lit(root_id)
-        asking = walked.withColumn("_next", wanted)
         level = steps.where(F.col("_found.node_depth") == depth)
-        few = fetch_if_small(level)
-        if few is None:
-            joined = salted_join(checkpoint(asking), level, ["_next"], salt_by="id", how="left")
-        else:
-            joined = asking.join(few, "_next", "left")
+        joined = join_facts(walked.withColumn("_next", wanted), level, ["_next"], "id", how="left")
         walked = joined.select(*rows.columns, F.coalesce("_found", "_node").alias("_node"))
         if (depth + 1) % LEVELS_PER_CHECKPOINT == 0:
             walked = checkpoint(walked)

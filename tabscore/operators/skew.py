@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscore.cluster import fetch_if_small, shuffle_width
+from tabscore.cluster import checkpoint, fetch_if_small, shuffle_width
 
 
 def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
@@ -33,10 +33,13 @@ def salted_join(
 def join_facts(
     rows: DataFrame, facts: DataFrame, groups: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Broadcast ``facts`` if they prove to be few, so that no row moves; else ``salted_join``."""
+    """Broadcast ``facts`` if they prove to be few, so that no row moves; else ``salted_join``.
+
+    Safe to chain: rows are checkpointed before salting would read them twice.
+    """
     few = fetch_if_small(facts)
     if few is None:
-        return salted_join(rows, facts, groups, salt_by, how)
+        return salted_join(checkpoint(rows), facts, groups, salt_by, how)
     return rows.join(few, list(groups), how)
 
 

@@ -26,7 +26,7 @@ class LevelLookup:
     """Finds values in a ``(feature, level, value)`` table.
 
     A feature with at most ``inline_limit`` levels becomes a literal map, which costs no join. Any
-    other is joined, salted by ``id`` because one level often holds most rows.
+    other is joined; a huge one with salt from ``id``, as one level often holds most rows.
     """
 
     def __init__(self, table: DataFrame, inline_limit: int = MAX_INLINE_LEVELS):
@@ -56,7 +56,7 @@ class LevelLookup:
                     F.col("level").alias(column), F.col("value").alias("_found")
                 )
                 joined = join_facts(rows, values, [column], salt_by="id", how="left")
-                rows = checkpoint(joined.withColumn(column, F.col("_found")).drop("_found"))
+                rows = joined.withColumn(column, F.col("_found")).drop("_found")
         return rows.withColumns(inline).select(*order)
 
 

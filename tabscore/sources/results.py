@@ -14,7 +14,7 @@ from tabscore.functions.fields import prediction_positions, unless_missing
 from tabscore.functions.numbers import parse_number, parse_whole_number
 from tabscore.sources.csv_io import write_csv
 from tabscore.sources.encodings import RAW_BYTES, SHIFT_JIS, UTF_8, encoded
-from tabscore.sources.inputs import Template, require_columns
+from tabscore.sources.inputs import PROBLEM, Template, require_columns
 
 
 def write_predictions(rows: DataFrame, model: str, path: str) -> None:
@@ -92,14 +92,15 @@ def write_filled_template(
     """Fill a template from ``(id, prediction, score)`` rows and write it in id order, without ids.
 
     Beside ``filled_template`` goes ``quarantine/template``, a table of the rows that are written
-    without a score and of those left out because ``encoding`` would alter them.
+    without a score or cut to the header, and of those left out as ``encoding`` would alter them.
     """
     names = [f"field_{index}" for index in range(len(template.header))]
     answers = {names[template.label_at]: "prediction", names[template.score_at]: "score"}
+    unscored = F.when(F.col("score").isNull(), "no score")
     filled = (
         template.text.join(decisions.select("id", "prediction", "score"), "id", "left")
         .withColumns({name: F.col(answer) for name, answer in answers.items()})
-        .select("id", *names, F.col("score").isNull().alias("unscored"))
+        .select("id", *names, F.coalesce(unscored, PROBLEM).alias(PROBLEM))
     )
     header, written_as, converted = template.header, UTF_8, {}
     if encoding != UTF_8:
@@ -111,7 +112,7 @@ def write_filled_template(
 
     losses = [F.col(name).isNotNull() & F.col(copy).isNull() for name, copy in converted.items()]
     is_lossy = reduce(or_, losses, F.lit(False))
-    reason = F.when(is_lossy, f"not encodable in {encoding}").when(F.col("unscored"), "no score")
+    reason = F.when(is_lossy, f"not encodable in {encoding}").otherwise(F.col(PROBLEM))
     original = F.array(*[F.col(name).cast("string") for name in names])
     judged = checkpoint(
         filled.select(

@@ -153,13 +153,15 @@ def test_command_line_blends_plain_prediction_files(spark, tmp_path):
             submit = f"id,score\n0,{scores[0]}\n1,{scores[1]}\n{extra_line}"
             (tmp_path / f"test_prediction_{model}.csv").write_text(submit)
 
-    (tmp_path / "submit.csv").write_text("age,y,p\n30,,\n40,,\n50,,\n")
+    (tmp_path / "submit.csv").write_text("age,y,p\n30,,\n40,,,extra\n50,,\n")
     paths = [f"--template={tmp_path}/submit.csv", f"--output={tmp_path}/out"]
     options = cli.build_parser().parse_args(["blend", *paths, "--models", *[str(tmp_path)] * 3])
     write_models()
     options.run(spark, options)
     _, *filled = read_csv_folder(current_version(tmp_path / "out") / "filled_template")
     assert [line[:2] for line in filled] == [["30", "no"], ["40", "yes"], ["50", ""]]
+    troubled = spark.read.parquet(str(current_version(tmp_path / "out") / "quarantine/template"))
+    assert_same_rows(troubled.select("id", "reason"), [(1, "overlong record"), (2, "no score")])
     write_models(extra_line="1,0.123\n")
     with pytest.raises(ValueError, match="conflicting rows for id 1"):
         options.run(spark, options)
