@@ -23,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # No task, and no collect, receives more than this many partial vectors of one key.
 FAN_IN = 32
+STRIP_CELLS = 16
 
 _BLOCK = StructType().add("block", "binary")
 _PARTIAL = StructType().add("key", "integer").add("part", "integer").add("content", "binary")
@@ -54,6 +55,50 @@ def values_of(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return batch.column(name).to_numpy(zero_copy_only=False)
 
 
+def sum_arrays(
+    rows: DataFrame, measure: Callable[[Batches], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of the arrays of ``shape`` that ``measure`` returns, one for each partition.
+
+    An array travels as rows of a few neighbouring cells, without the rows that are all zero, and an
+    ordinary aggregation adds them up. Counts below 2 ** 53 are exact.
+    """
+    size = math.prod(shape)
+    n_strips = math.ceil(size / STRIP_CELLS)
+
+    def emit(batches: Batches) -> Batches:
+        cells = np.asarray(measure(batches), np.float64).reshape(size)
+        step = STRIP_CELLS << 12
+        for first in range(0, size, step):
+            part = cells[first : first + step]
+            strips = np.pad(part, (0, -len(part) % STRIP_CELLS)).reshape(-1, STRIP_CELLS)
+            used = np.flatnonzero(strips.any(axis=1))
+            numbers = used + first // STRIP_CELLS
+            yield pa.record_batch({"strip": numbers, "cells": as_lists(strips[used])})
+
+    totals = ", ".join(f"sum(cells[{cell}])" for cell in range(STRIP_CELLS))
+    summed = (
+        map_batches(rows, emit, "strip long, cells array<double>")
+        .groupBy("strip")
+        .agg(F.expr(f"array({totals})").alias("cells"))
+    )
+    result = np.zeros((n_strips, STRIP_CELLS))
+    for batch in summed.toArrow().to_batches():
+        result[values_of(batch, "strip")] = matrix_of(batch, "cells", STRIP_CELLS)
+    return result.ravel()[:size].reshape(shape)
+
+
+def matrix_of(batch: pa.RecordBatch, name: str, width: int) -> np.ndarray:
+    """A column of arrays, all of ``width`` numbers, as a matrix with a row for each."""
+    return batch.column(name).flatten().to_numpy().reshape(batch.num_rows, width)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    n_rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
 def to_blocks(
     rows: DataFrame, build: Callable[[pa.RecordBatch], Any], block_rows: int
 ) -> DataFrame:
