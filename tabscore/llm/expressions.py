@@ -17,7 +17,7 @@ def or_empty(name: str) -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -35,7 +35,7 @@ def vote(good: Column | None = None, bad: Column | None = None) -> Column:
 
 
 def prose_rules() -> dict[str, Column]:
-    """Votes on the columns of ``text_statistics``. Limits follow Rae et al. (2021) where they can."""
+    """Votes on the columns of ``text_statistics``, in the spirit of Rae et al. (2021)."""
     words = F.col("n_words")
 
     def per_word(name: str) -> Column:
@@ -56,8 +56,8 @@ def prose_rules() -> dict[str, Column]:
         "variety": vote(bad=variety < 0.7),
         "tidiness": vote(good=oddities < 0.1, bad=oddities > 0.3),
         "function_words": vote(
-            good=is_varied & (F.col("n_function_words") >= F.least(words / 15, F.lit(6))),
-            bad=is_long & (F.col("n_function_words") < 2),
+            good=is_varied & (per_word("n_function_words") >= 0.12),
+            bad=is_long & (per_word("n_function_words") < 0.03),
         ),
         "sentences": vote(
             good=is_varied & per_word("n_sentence_breaks").between(0.03, 0.35),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     - ``n_words``, ``n_distinct_words`` and ``word_chars``, the code points in words.
     - ``n_repeat_words``: words inside a five-word window that occurs more than once.
     - ``n_stutters``: words equal to the word before.
-    - ``n_function_words``: how many of ``FUNCTION_WORDS`` occur.
+    - ``n_function_words``: words that are among the ``FUNCTION_WORDS``.
     - ``n_lines`` that hold a word, and ``n_dup_lines`` of them that equal an earlier one.
     - The matches of each of the ``PATTERNS``.
     """
@@ -57,49 +59,48 @@ def _line_counts(lines: Column) -> Column:
 
 def _word_counts(words: Column) -> Column:
     stutters = F.filter(words, lambda word, position: word == F.get(words, position - 1))
-    function_words = F.split(F.lit(" ".join(FUNCTION_WORDS)), " ")
-    return let(
-        F.array_distinct(words),
-        lambda distinct: F.struct(
-            F.size(words).alias("n_words"),
-            F.size(distinct).alias("n_distinct_words"),
-            F.length(F.array_join(words, "")).alias("word_chars"),
-            _repeat_words(words).alias("n_repeat_words"),
-            F.size(stutters).alias("n_stutters"),
-            F.size(F.array_intersect(distinct, function_words)).alias("n_function_words"),
-        ),
+    return F.struct(
+        F.size(words).alias("n_words"),
+        F.size(F.array_distinct(words)).alias("n_distinct_words"),
+        F.length(F.array_join(words, "")).alias("word_chars"),
+        let(_repeated_starts(words), _covered_words).alias("n_repeat_words"),
+        F.size(stutters).alias("n_stutters"),
+        F.size(F.filter(words, lambda word: word.isin(FUNCTION_WORDS))).alias("n_function_words"),
     )
 
 
-def _repeat_words(words: Column) -> Column:
-    """Windows are compared word for word, but only in texts where two of them hash alike."""
-    starts = positions(F.size(words) - (REPEAT_WINDOW - 1))
+def _repeated_starts(words: Column) -> Column:
+    """In rising order, the starts of the windows that occur more than once.
+
+    Sorting numbers is cheap and sorting texts is not. So each window is first one number, a rough
+    hash above its start, and only windows that share their hash are compared word for word.
+    """
+
+    def number(word: Column, start: Column) -> Column:
+        rough = F.hash(word, words[start + REPEAT_WINDOW // 2], words[start + REPEAT_WINDOW - 1])
+        return F.shiftleft(rough.cast("long"), 32).bitwiseOR(start)
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + shift] for shift in range(REPEAT_WINDOW)]
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND(2**31 - 1).cast("int")
+        text = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    def covered(hashes: Column) -> Column:
-        windows = F.transform(
-            hashes,
-            lambda value, start: F.struct(
-                value.alias("hash"), F.concat_ws(" ", *window(start)).alias("text"), start.alias("start")
-            ),
-        )
-        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        repeated = let(F.sort_array(windows), _repeated_starts)
-        return F.when(has_repeats, let(repeated, _covered_words)).otherwise(0)
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
+    likely = _repeated(F.transform(firsts, number), lambda key: F.shiftright(key, 32))
+    return F.sort_array(_repeated(F.transform(likely, window), lambda own: own["text"])["start"])
 
-    return let(F.transform(starts, lambda start: F.xxhash64(*window(start))), covered)
 
+def _repeated(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values that share their leading part with another."""
 
-def _repeated_starts(ordered: Column) -> Column:
-    """In rising order, the starts of the sorted windows that equal a neighbour."""
+    def among(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, rank + step)) for step in (-1, 1))
+            return leading_part(value).isin(before, after)
 
-    def is_repeated(window: Column, rank: Column) -> Column:
-        before, after = (F.get(ordered, rank + step)["text"] for step in (-1, 1))
-        return (window["text"] == before) | (window["text"] == after)
+        return F.filter(ordered, has_twin)
 
-    return F.sort_array(F.filter(ordered, is_repeated)["start"])
+    return let(F.sort_array(values), among)
 
 
 def _covered_words(starts: Column) -> Column:
