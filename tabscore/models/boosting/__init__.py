@@ -1,10 +1,10 @@
-"""Class-balanced gradient-boosted trees, trained by repeated passes over a distributed table.
+"""Class-balanced gradient-boosted trees, trained by repeated aggregations over a table.
 
 MLlib's boosting has no leaf limit, no L1 or L2 penalty, no missing values and no stopping on AUC,
-and it trains one model at a time. Here the rows stay on the executors as one byte for each feature.
-In a pass, every task measures gradient histograms for all models at once, Spark sums them by model,
-and the sums grow the trees. So the 150 fits of a parameter search share their passes.
+and it trains one model at a time. Here a table holds each row's bins and its log-odds under every
+model. In a pass, tasks turn their rows into histogram cells, a ``groupBy`` sums the cells, and the
+sums grow the trees. Models that train on the same rows share their passes.
 
 From the top down: ``search`` cross-validates and tunes, ``training`` runs fits to their end,
-``table`` is the Spark side of a pass, and ``booster`` says what one model measures in it.
+``table`` holds the Spark queries, and ``booster`` says what one model measures in a pass.
 """

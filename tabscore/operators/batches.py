@@ -3,31 +3,20 @@
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
-from typing import Any, TypeVar
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabscore.cluster import ship_package, task_slots
+from tabscore.cluster import ship_package
 
-Result = TypeVar("Result")
 Batches = Iterator[pa.RecordBatch]
 
-# No task, and no collect, receives more than this many partial vectors of one key.
-FAN_IN = 32
 STRIP_CELLS = 16
 
-_BLOCK = StructType().add("block", "binary")
-_PARTIAL = StructType().add("key", "integer").add("part", "integer").add("content", "binary")
-
 
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
@@ -44,10 +33,14 @@ def enlarged(batches: Batches, rows: int = 250_000, size: int = 32 << 20) -> Bat
         waiting.append(batch)
         n_rows, n_bytes = n_rows + batch.num_rows, n_bytes + batch.get_total_buffer_size()
         if n_rows >= rows or n_bytes >= size:
-            yield pa.concat_batches(waiting)
+            yield _merged(waiting)
             waiting, n_rows, n_bytes = [], 0, 0
     if n_rows:
-        yield pa.concat_batches(waiting)
+        yield _merged(waiting)
+
+
+def _merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 
 
 def values_of(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
@@ -55,6 +48,17 @@ def values_of(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return batch.column(name).to_numpy(zero_copy_only=False)
 
 
+def matrix_of(batch: pa.RecordBatch, name: str, width: int) -> np.ndarray:
+    """A column of arrays, all of ``width`` numbers, as a matrix with a row for each."""
+    return batch.column(name).flatten().to_numpy().reshape(batch.num_rows, width)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    n_rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
 def sum_arrays(
     rows: DataFrame, measure: Callable[[Batches], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
@@ -86,115 +90,3 @@ def sum_arrays(
     for batch in summed.toArrow().to_batches():
         result[values_of(batch, "strip")] = matrix_of(batch, "cells", STRIP_CELLS)
     return result.ravel()[:size].reshape(shape)
-
-
-def matrix_of(batch: pa.RecordBatch, name: str, width: int) -> np.ndarray:
-    """A column of arrays, all of ``width`` numbers, as a matrix with a row for each."""
-    return batch.column(name).flatten().to_numpy().reshape(batch.num_rows, width)
-
-
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a column of arrays."""
-    n_rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def to_blocks(
-    rows: DataFrame, build: Callable[[pa.RecordBatch], Any], block_rows: int
-) -> DataFrame:
-    """Pack runs of rows into one ``block`` of arrays each, for work that passes over them often.
-
-    Handing rows to Python costs several microseconds each, in every pass. Blocks cost next to none.
-    """
-
-    def pack(batches: Batches) -> Batches:
-        return (_as_row(build(batch)) for batch in enlarged(batches, block_rows))
-
-    return map_batches(rows, pack, _BLOCK)
-
-
-def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    """The blocks in the batches of a table from ``to_blocks``."""
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
-
-
-def map_blocks(blocks: DataFrame, change: Callable[[Any], Any]) -> DataFrame:
-    """Replace every block by ``change(block)``."""
-    return map_batches(
-        blocks, lambda batches: map(_as_row, map(change, blocks_in(batches))), _BLOCK
-    )
-
-
-def _as_row(block: Any) -> pa.RecordBatch:
-    return pa.record_batch({"block": [pickle.dumps(block)]})
-
-
-def sum_vectors(
-    rows: DataFrame,
-    measure: Callable[[Batches], Iterable[tuple[int, np.ndarray]]],
-    finish: Callable[[int, np.ndarray], Result],
-    n_partitions: int,
-    n_keys: int = 1,
-) -> dict[int, Result]:
-    """Add up, for each key, the vectors that ``measure`` yields in every partition.
-
-    ``measure`` yields each key at most once. The vectors are merged in a tree of shuffles, so their
-    number does not matter. With several keys, ``finish`` also runs in the executors and only its
-    small results come back.
-    """
-
-    def emit(batches: Batches) -> Batches:
-        part = TaskContext.get().partitionId()
-        for key, vector in measure(batches):
-            yield _partial(key, part, _pack(vector))
-
-    def merge(group: tuple, partials: pa.Table) -> pa.Table:
-        total = sum(_unpack(content.as_buffer()) for content in partials["content"])
-        return pa.table(_partial(group[0].as_py(), group[1].as_py(), _pack(total)))
-
-    def conclude(batches: Batches) -> Batches:
-        received = (
-            row for batch in batches for row in zip(batch["key"].to_pylist(), batch["content"])
-        )
-        for key, partials in groupby(received, key=itemgetter(0)):
-            total = sum(_unpack(content.as_buffer()) for _, content in partials)
-            yield _partial(key, 0, pickle.dumps(finish(key, total)))
-
-    slots = task_slots(rows.sparkSession)
-    partials = map_batches(rows, emit, _PARTIAL)
-    while n_partitions > FAN_IN:
-        n_partitions = math.ceil(n_partitions / FAN_IN)
-        partials = (
-            partials.withColumn("part", F.col("part") % n_partitions)
-            .repartition(min(slots, n_keys * n_partitions), "key", "part")
-            .groupBy("key", "part")
-            .applyInArrow(merge, _PARTIAL)
-        )
-    if n_keys == 1:
-        parts = partials.collect()
-        total = sum(_unpack(part.content) for part in parts)
-        return {part.key: finish(part.key, total) for part in parts[:1]}
-    by_key = partials.repartitionById(min(slots, n_keys), F.col("key")).sortWithinPartitions("key")
-    results = by_key.mapInArrow(conclude, _PARTIAL).collect()
-    return {result.key: pickle.loads(result.content) for result in results}
-
-
-def _partial(key: int, part: int, content: bytes) -> pa.RecordBatch:
-    columns = [pa.array([key], pa.int32()), pa.array([part], pa.int32()), pa.array([content])]
-    return pa.record_batch(columns, names=_PARTIAL.names)
-
-
-def _pack(vector: np.ndarray) -> bytes:
-    """A vector without its zeros, and in 32 bits if it is whole and small. Histograms are both."""
-    is_set = vector != 0
-    values = vector.compress(is_set)
-    if values.dtype.kind == "i" and np.abs(values).max(initial=0) < 2**31:
-        values = values.astype(np.int32)
-    return pickle.dumps((len(vector), np.packbits(is_set), values))
-
-
-def _unpack(content: bytes) -> np.ndarray:
-    size, bits, values = pickle.loads(content)
-    vector = np.zeros(size, np.int64 if values.dtype.kind == "i" else values.dtype)
-    vector[np.flatnonzero(np.unpackbits(bits).view(bool))] = values
-    return vector

@@ -11,8 +11,8 @@ heavily tied score gets a cell to itself and travels as two counts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tabscore.cluster import broadcast, shuffle_width, task_slots
 from tabscore.functions.numbers import wide
-from tabscore.operators.batches import Batches, enlarged, map_batches, sum_vectors, values_of
+from tabscore.operators.batches import Batches, enlarged, map_batches, sum_arrays, values_of
 from tabscore.operators.ordering import RANGE
 from tabscore.operators.roc import auc_of_ranges
 
@@ -32,24 +32,22 @@ Scorer = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray, np.ndarray]]
 ROWS_PER_CELL = 2_000_000
 MAX_EDGES = 4096
 DRAWS_PER_EDGE = 8
-MIN_DRAWN_BLOCKS = 256
 
 _NO_EDGES = np.empty(0)
 _CELL = f"scoring bigint, {RANGE} bigint, negatives bigint, positives bigint"
 
 
 class Scorings(NamedTuple):
-    """A table of ``n_rows`` records, maybe in blocks of ``block_rows``, and how to score it."""
+    """A table of ``n_rows`` rows, and how to score it."""
 
     table: DataFrame
     scorer: Scorer
     n_rows: int
-    block_rows: int = 1
 
 
 def exact_aucs(scorings: Scorings, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """The exact ``auc`` of each ``scoring``, ties counting half; null with one class."""
-    table, scorer, n_rows, _ = scorings
+    table, scorer, n_rows = scorings
     spark, n_edges = table.sparkSession, n_rows // rows_per_cell
     edges = spark.sparkContext.broadcast(_draw_edges(scorings, n_edges))
 
@@ -77,57 +75,47 @@ def auc_bounds(
 
     The bounds always hold and lie about ``1 / n_edges`` apart. Scorings with one class are absent.
     """
-    table, scorer, _, _ = scorings
+    table, scorer, _ = scorings
+    shape = (n_scorings, 2, 2 * n_edges + 1)
 
-    def count(batches: Batches) -> Iterable[tuple[int, np.ndarray]]:
-        counts: dict[int, np.ndarray] = {}
+    def count(batches: Batches) -> np.ndarray:
+        counts = np.zeros(shape)
         for batch in enlarged(batches):
             for scoring, scores, positive in scorer(batch):
                 own = edges.value.get(scoring, _NO_EDGES)
-                sizes = [_cell_sizes(np.sort(scores[side]), own) for side in (~positive, positive)]
-                counts[scoring] = counts.get(scoring, 0) + np.concatenate(sizes)
-        return counts.items()
-
-    def bracket(_: int, counts: np.ndarray) -> tuple[float, float] | None:
-        negatives, positives = counts.reshape(2, -1).astype(np.float64)
-        pairs = negatives.sum() * positives.sum()
-        if not pairs:
-            return None
-        inside = positives * negatives
-        certain = positives @ (negatives.cumsum() - negatives) + inside[1::2].sum() / 2
-        return float(certain / pairs), float((certain + inside[::2].sum()) / pairs)
+                for line, side in zip(counts[scoring], (~positive, positive)):
+                    line[: 2 * len(own) + 1] += _cell_sizes(np.sort(scores[side]), own)
+        return counts
 
     with broadcast(table.sparkSession, _draw_edges(scorings, n_edges)) as edges:
-        bounds = sum_vectors(table, count, bracket, table.rdd.getNumPartitions(), n_scorings)
-    return {scoring: pair for scoring, pair in bounds.items() if pair is not None}
+        counts = sum_arrays(table, count, shape)
+    bounds = {}
+    for scoring, (negatives, positives) in enumerate(counts):
+        if pairs := negatives.sum() * positives.sum():
+            inside = positives * negatives
+            certain = positives @ (negatives.cumsum() - negatives) + inside[1::2].sum() / 2
+            bounds[scoring] = float(certain / pairs), float((certain + inside[::2].sum()) / pairs)
+    return bounds
 
 
 def _draw_edges(scorings: Scorings, n_edges: int) -> dict[int, np.ndarray]:
     """At most ``MAX_EDGES`` quantiles of each scoring. They only balance the work."""
-    table, scorer, n_rows, block_rows = scorings
+    table, scorer, n_rows = scorings
     n_edges = min(n_edges, MAX_EDGES)
     if not n_edges or not n_rows:
         return {}
-    draws = n_edges * DRAWS_PER_EDGE
-    n_scored = min(n_rows, max(draws, MIN_DRAWN_BLOCKS * block_rows))
 
-    def as_row(scoring: int, scores: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"scoring": [scoring], "scores": [scores.tobytes()]})
+    def quantiles(batches: Batches) -> Batches:
+        for sample in islice(enlarged(batches), 1):
+            for scoring, scores, _ in scorer(sample):
+                step = len(scores) // (n_edges + 1) + 1
+                edges = np.unique(np.sort(scores)[step - 1 :: step])
+                yield pa.record_batch({"scoring": [scoring], "edges": [edges]})
 
-    def draw(batches: Batches) -> Batches:
-        for batch in enlarged(batches):
-            for scoring, scores, _ in scorer(batch):
-                yield as_row(scoring, scores[:: max(1, n_scored // draws)])
-
-    def quantiles(drawn: pa.Table) -> pa.Table:
-        ordered = np.sort(np.frombuffer(b"".join(drawn["scores"].to_pylist())))
-        step = len(ordered) // (n_edges + 1) + 1
-        return pa.table(as_row(drawn["scoring"][0].as_py(), np.unique(ordered[step - 1 :: step])))
-
-    schema = "scoring bigint, scores binary"
-    sample = table.sample(n_scored / n_rows, seed=0).repartition(math.ceil(n_scored / 100_000))
-    found = map_batches(sample, draw, schema).groupBy("scoring").applyInArrow(quantiles, schema)
-    return {row.scoring: np.frombuffer(row.scores) for row in found.collect()}
+    sample = table.sample(min(1.0, n_edges * DRAWS_PER_EDGE / n_rows), seed=0).repartition(1)
+    found = map_batches(sample, quantiles, "scoring bigint, edges array<double>").toArrow()
+    edges = (np.array(own.values) for own in found["edges"])
+    return dict(zip(found["scoring"].to_pylist(), edges))
 
 
 def _cell_sizes(ordered: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -158,19 +146,24 @@ def _packed_cells(
     return batch.filter(counts[0] + counts[1] > 0)
 
 
+def half_pairs(negatives: np.ndarray, positives: np.ndarray) -> int:
+    """Twice the pairs in which the positive score is the higher one, plus the tied pairs."""
+    negatives, positives = np.sort(negatives), np.sort(positives)
+    return sum(negatives.searchsorted(positives, side).sum() for side in ("left", "right"))
+
+
 def _rank_cell(pieces: pa.Table) -> pa.Table:
     """Count the rightly ordered pairs among the scores that all tasks sent for one cell."""
     negatives, positives = (
-        np.sort(np.frombuffer(b"".join(pieces[name].to_pylist())))
+        np.frombuffer(b"".join(pieces[name].to_pylist()))
         for name in ("negative_scores", "positive_scores")
     )
-    half_pairs = sum(negatives.searchsorted(positives, side).sum() for side in ("left", "right"))
     return pa.table(
         {
             "scoring": pieces["scoring"][:1],
             RANGE: pieces[RANGE][:1],
             "negatives": values_of(pieces, "negatives").sum(keepdims=True),
             "positives": values_of(pieces, "positives").sum(keepdims=True),
-            "half_pairs": np.array([half_pairs]),
+            "half_pairs": np.array([half_pairs(negatives, positives)]),
         }
     )
