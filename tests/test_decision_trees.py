@@ -3,11 +3,13 @@
 import math
 import random
 from fractions import Fraction
+from itertools import product
 from typing import NamedTuple
 
 import pytest
 
 from tabscore.cluster import checkpoint, small_table
+from tabscore.models.cart import growth
 from tabscore.models.cart.grid import GRID, GridSearch, Setting
 from tabscore.models.cart.growth import grow_trees
 from tabscore.models.cart.subtree import TreeSpec
@@ -117,6 +119,22 @@ def test_every_split_is_the_best_one(table, preparation, cases, subtree_rows):
         assert not nodes
 
 
+def test_many_trees_carry_each_row_once(table, preparation, monkeypatch):
+    settings = product(("gini", "entropy"), (1, 5, 10, 20, 30, 50), [None], (NO_FOLD, 0, 1, 2))
+    specs, sizes, carried_rows = [TreeSpec(*own) for own in settings], [], growth.carried_rows
+
+    def counted(*arguments):
+        rows = carried_rows(*arguments)
+        sizes.append(rows.count())
+        return rows
+
+    expected = rows_of(grow_trees(table, preparation, specs))
+    monkeypatch.setattr(growth, "carried_rows", counted)
+    assert_same_rows(grow_trees(table, preparation, specs, subtree_rows=130), expected)
+    assert len(specs) == 48 and len(sizes) > 1 and sizes == sorted(sizes, reverse=True)
+    assert sizes[0] <= table.count()
+
+
 def cheapest_leaves(nodes, setting, path=""):
     """The cost and the leaves of the best subtree under a depth limit and cost-complexity."""
     node = nodes[path]
