@@ -6,9 +6,10 @@ Weights are whole numbers of steps, so that they sum to exactly 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint, small_table, spread
 from tabscore.functions.labels import decode_label
-from tabscore.functions.literals import array_of
 from tabscore.functions.scores import (
     BLEND_DECIMALS,
     MODELS,
@@ -39,12 +39,14 @@ from tabscore.operators.decisions import (
     cutoff_counts,
     tune_threshold,
 )
-from tabscore.operators.rankings import ROWS_PER_CELL, Scorings, auc_bounds, exact_aucs
+from tabscore.operators.groups import apply_by_size
+from tabscore.operators.rankings import ROWS_PER_CELL, Scorings, auc_bounds, exact_aucs, half_pairs
 from tabscore.operators.roc import roc_auc
 from tabscore.operators.skew import salted_join
 from tabscore.operators.splits import stratified_split
 
 WEIGHT_STEPS = 20
+MAX_TASK_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -146,18 +148,19 @@ class WeightSearch:
         return (winner.scoring, winner.auc) if winner else (0, None)
 
     def _scorings(self, numbers: Iterable[int]) -> Scorings:
-        names = [score_column(model) for model in self._models]
         chosen = {number: np.array(self.weightings[number]) / self._steps for number in numbers}
-        scale = 10.0**BLEND_DECIMALS
+        return Scorings(self._rows, partial(_blends, chosen, self._models), self.n_rows)
 
-        def score(batch: pa.RecordBatch):
-            positive = values_of(batch, "actual") == 1
-            columns = [values_of(batch, name) for name in names]
-            for number, weights in chosen.items():
-                total = sum(weight * column for weight, column in zip(weights, columns))
-                yield number, np.floor(total * scale + 0.5), positive
 
-        return Scorings(self._rows, score, self.n_rows)
+def _blends(
+    weights: Mapping[int, np.ndarray], models: Sequence[str], rows: pa.RecordBatch | pa.Table
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each weighting's number, its scores in units of the last decimal, and the positive rows."""
+    positive = values_of(rows, "actual") == 1
+    columns = [values_of(rows, score_column(model)) for model in models]
+    for number, own in weights.items():
+        total = sum(weight * column for weight, column in zip(own, columns))
+        yield number, np.floor(total * 10.0**BLEND_DECIMALS + 0.5), positive
 
 
 def _contenders(bounds: Mapping[int, tuple[float, float]]) -> list[int]:
@@ -181,22 +184,32 @@ def tune_blend(halves: DataFrame, models: Sequence[str] = MODELS) -> Blend:
 
 
 def tune_blends(
-    halves: DataFrame, groups: Sequence[str], models: Sequence[str] = MODELS
+    halves: DataFrame,
+    groups: Sequence[str],
+    models: Sequence[str] = MODELS,
+    task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
-    """``tune_blend`` for every group at once: one row of ``w_<model>`` and ``threshold`` each."""
+    """``tune_blend`` for every group at once: one row of ``w_<model>`` and ``threshold`` each.
+
+    A group with at most ``task_rows`` tuning rows tries all weightings in one task. A larger one
+    gets a ``WeightSearch`` across the cluster. Neither makes a row for each record and weighting.
+    """
     names = [weight_column(model) for model in models]
-    grid = [
-        {name: k / WEIGHT_STEPS for name, k in zip(names, weighting)}
-        for weighting in weightings(len(models))
-    ]
-    grid_type = f"struct<{', '.join(f'{name}: double' for name in names)}>"
-    tuning = halves.where(F.col("subset") == "tune")
-    tried = spread(tuning).select("*", F.inline(array_of(grid, grid_type)))
-    aucs = roc_auc(tried.withColumn("score", own_blend(models)), [*groups, *names], "score")
-    best = F.min(F.struct((-F.col("auc")).alias("loss"), *names)).alias("best")
-    weights = aucs.groupBy(*groups).agg(best).select(*groups, *[f"best.{name}" for name in names])
-    weights = checkpoint(weights)
+    schema = ", ".join(f"{name} double" for name in names)
+    grid = dict(enumerate(np.array(weightings(len(models))) / WEIGHT_STEPS))
 
+    def in_task(rows: pa.Table) -> pa.Table:
+        pairs = [
+            half_pairs(own[~positive], own[positive])
+            for _, own, positive in _blends(grid, models, rows)
+        ]
+        return pa.table(list(grid[int(np.argmax(pairs))][:, None]), names)
+
+    def on_cluster(rows: DataFrame) -> DataFrame:
+        return small_table(rows.sparkSession, [WeightSearch(rows, models).best().values()], schema)
+
+    tuning = halves.where(F.col("subset") == "tune")
+    weights = checkpoint(apply_by_size(tuning, groups, in_task, on_cluster, schema, task_rows))
     scored = salted_join(tuning, weights, groups, "id").withColumn("score", own_blend(models))
     thresholds = best_threshold(cutoff_counts(scored, groups, "score"), groups, BLEND_CUTOFFS)
     return weights.join(thresholds.select(*groups, "threshold"), list(groups))

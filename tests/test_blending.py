@@ -82,6 +82,21 @@ def test_tuning_many_groups_at_once_equals_tuning_each(spark, tiny_dir):
     assert_same_rows(tuned, expected)
 
 
+def test_a_large_group_is_tuned_across_the_cluster_with_the_same_result(
+    spark, tiny_dir, monkeypatch
+):
+    team = F.when(F.col("id") % 3 > 0, F.col("id") % 11).otherwise(-1)
+    scores = joined_validation_scores(spark, tiny_dir).withColumn("team", team)
+    halves, searched, best = blending.split_halves(scores, ["team"]), [], blending.WeightSearch.best
+    monkeypatch.setattr(
+        blending.WeightSearch, "best", lambda own: searched.append(own.n_rows) or best(own)
+    )
+    hot_rows = halves.where("team = -1 AND subset = 'tune'").count()
+    split = blending.tune_blends(halves, ["team"], task_rows=hot_rows - 1)
+    assert_same_rows(split, blending.tune_blends(halves, ["team"]))
+    assert searched == [hot_rows]
+
+
 def test_models_count_equally_when_their_weights_are_all_zero(spark):
     rows = [("dt", "a", 1.0), ("dt", "b", 3.0), ("lr", "a", 2.0)]
     lists = small_table(spark, rows, "origin string, feature string, importance double")
