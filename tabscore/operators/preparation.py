@@ -7,7 +7,7 @@ validation and template rows can neither leak into it nor shift a column.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,8 +20,6 @@ from tabscore.operators.features import Features
 from tabscore.operators.statistics import NumberSummary, summarise_numbers
 from tabscore.operators.vocabulary import LevelSummary, Vocabulary
 
-MAX_WIDE_COLUMNS = 500
-
 _SUMMARY = (
     "feature_no int, feature string, kind string, n_missing bigint, "
     "median double, mean double, deviation double, mode string, n_levels bigint"
@@ -140,12 +138,12 @@ class Preparation:
             .where(F.col("column_no").isNotNull())
         )
 
-    def wide_tables(self, rows: DataFrame, limit: int = MAX_WIDE_COLUMNS) -> Iterator[DataFrame]:
+    def wide_table(self, rows: DataFrame) -> DataFrame:
         """``rows`` with one 0/1 column for each indicator in place of the levels.
 
-        Beyond ``limit`` indicators they are shared among several tables. Terms can be very long or
-        differ only in case, which tables do not allow; so a column is named by a tidied term and
-        its number, and carries ``term`` and ``column_no`` in its metadata.
+        Terms can be very long or differ only in case, which tables do not allow; so a column is
+        named by a tidied term and its number, and carries ``term`` and ``column_no`` in its
+        metadata. For vocabularies too large to be a schema, use ``entries``.
         """
 
         def indicator(term: Row) -> Column:
@@ -155,10 +153,8 @@ class Preparation:
 
         located = self.locate_indicators(rows)
         others = [name for name in rows.columns if name not in self.features.categorical]
-        first = len(self.numbers)
-        for start in range(first, max(self.width, first + 1), limit):
-            terms = self.terms().where(F.col("column_no").between(start, start + limit - 1))
-            yield located.select(*others, *map(indicator, sorted(terms.collect())))
+        terms = self.terms().where(F.col("level").isNotNull())
+        return located.select(*others, *map(indicator, sorted(terms.collect())))
 
     def summary(self) -> DataFrame:
         """One row for each feature with what was learnt about it."""

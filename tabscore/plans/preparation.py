@@ -100,12 +100,10 @@ def dummy_columns(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write the tree's features with one 0/1 column for each level; return the columns' lineage."""
     records = read_table(spark, data_dir, "census_train").select("id", *TREE_FEATURES.names)
     preparation = Preparation.fit(records, CATEGORIES.without(UNUSED_BY_TREES))
-    tables = preparation.wide_tables(preparation.fill(spread(records)))
     with output_folder(spark, output, "dummy-columns").publish() as folder:
-        for number, table in enumerate(tables):
-            table.write.parquet(f"{folder}/encoded_{number}")
-            ones = _count_ones(spark.read.parquet(f"{folder}/encoded_{number}"))
-            preparation.terms().join(ones, "column_no").write.parquet(f"{folder}/lineage", "append")
+        preparation.wide_table(preparation.fill(spread(records))).write.parquet(f"{folder}/encoded")
+        ones = _count_ones(spark.read.parquet(f"{folder}/encoded"))
+        preparation.terms().join(ones, "column_no").write.parquet(f"{folder}/lineage")
     return spark.read.parquet(f"{folder}/lineage")
 
 

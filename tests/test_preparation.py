@@ -11,8 +11,8 @@ from tabscore.cluster import small_table
 from tabscore.operators.features import Features, align_columns
 from tabscore.operators.preparation import Preparation
 from tabscore.operators.vocabulary import MAX_INLINE_LEVELS, Vocabulary
-from tabscore.plans.preparation import approx_fill_values
-from tests.support import assert_same_rows, read_records
+from tabscore.plans.preparation import approx_fill_values, dummy_columns
+from tests.support import assert_same_rows, current_version, read_records, write_table
 
 SCHEMA = "id bigint, size double, fixed double, unknown int, kind string, blank string"
 ROWS = [
@@ -56,14 +56,21 @@ def test_saved_state_encodes_like_the_original(spark, preparation, tmp_path):
 def test_terms_that_differ_only_in_case_can_share_a_table(spark, tmp_path):
     levels = ["", " x", "X", "x", "x\n" * 40_000]
     rows = small_table(spark, enumerate(levels), "id bigint, kind string")
-    first, second = Preparation.fit(rows, Features.of(rows)).wide_tables(rows, limit=3)
-    first.join(second, "id").write.parquet(str(tmp_path / "wide"))
+    Preparation.fit(rows, Features.of(rows)).wide_table(rows).write.parquet(str(tmp_path / "wide"))
     stored = spark.read.parquet(str(tmp_path / "wide"))
     terms = [field.metadata["term"] for field in stored.schema[1:]]
     assert terms == [f"kind_{level}" for level in levels[1:]]
     assert_same_rows(stored, [(key, *[int(key == at) for at in range(1, 5)]) for key in range(5)])
 
 
+def test_hundreds_of_indicators_make_one_table(spark, tmp_path):
+    rows = [{"id": key, "occupation": f"job {key % 601}"} for key in range(1202)]
+    lineage = dummy_columns(spark, write_table(tmp_path, "census_train", rows), tmp_path / "out")
+    assert_same_rows(lineage.select("column_no", "n_ones"), [(number, 2) for number in range(600)])
+    (table,) = current_version(tmp_path / "out").glob("encoded*")
+    assert sum("term" in field.metadata for field in spark.read.parquet(str(table)).schema) == 600
+
+
 def test_a_vocabulary_too_large_to_inline_is_joined(spark):
     code = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") > 1, F.col("id").cast("string"))
     rows = spark.range(4 * MAX_INLINE_LEVELS).select(
