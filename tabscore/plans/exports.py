@@ -22,7 +22,7 @@ from tabscore.sources.encodings import SHIFT_JIS
 from tabscore.sources.inputs import read_template
 from tabscore.sources.keyed_table import KeyedTable
 from tabscore.sources.tables import SCHEMAS, read_table, table_path
-from tabscore.sources.versions import output_folder
+from tabscore.sources.versions import VersionedFolder, output_folder, resumable_path
 
 UPSERT_BATCHES = 3
 
@@ -107,7 +107,7 @@ def upsert_test_predictions(
     Batches are named after the input's files, so a run that is started again skips those that are
     done, and a changed input is merged anew.
     """
-    folder = output_folder(spark, output, "current-scores")
+    folder = VersionedFolder(spark, resumable_path(spark, output, "current-scores"))
     table = KeyedTable(folder, SCHEMAS["test_predictions"], ["id", "model"], "scored_at")
     deliveries = read_table(spark, data_dir, "test_predictions")
     source = storage.signature(spark, table_path(data_dir, "test_predictions"))

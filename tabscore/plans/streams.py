@@ -1,40 +1,48 @@
-"""Backfilling the streaming jobs from the stored tables. Each query returns the job's table."""
+"""Backfilling the streaming jobs from the stored tables. Each query returns the job's table.
+
+Called again with the same ``output``, a job carries on after the last batch that it finished.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabscore.cluster import new_folder
 from tabscore.plans.census import STANDING_BLEND, stored_forest
+from tabscore.sources.versions import resumable_path
 from tabscore.streaming.inbox import replay_table
 from tabscore.streaming.monitoring import track_best_threshold, track_daily_confusion
 from tabscore.streaming.scoring import blend_arrivals, score_arrivals
 from tabscore.streaming.sinks import StreamOutput
 
 
-def _new_output(spark: SparkSession) -> StreamOutput:
-    return StreamOutput(spark, new_folder(spark, "stream"))
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, output: str | None
+) -> tuple[DataFrame, StreamOutput]:
+    root = resumable_path(spark, output, "stream")
+    return replay_table(spark, data_dir, table, f"{root}/replay"), StreamOutput(spark, root)
 
 
-def stream_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score template rows with the stored boosted model as they arrive."""
-    arrivals = replay_table(spark, data_dir, "census_submit")
-    return score_arrivals(arrivals, stored_forest(spark, data_dir), _new_output(spark))
+    arrivals, target = _replay(spark, data_dir, "census_submit", output)
+    return score_arrivals(arrivals, stored_forest(spark, data_dir), target)
 
 
-def stream_blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blend_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Blend template scores that arrive out of order, revising decisions as newer scores come."""
-    arrivals = replay_table(spark, data_dir, "test_predictions")
-    return blend_arrivals(arrivals, STANDING_BLEND, _new_output(spark))
+    arrivals, target = _replay(spark, data_dir, "test_predictions", output)
+    return blend_arrivals(arrivals, STANDING_BLEND, target)
 
 
-def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_confusion(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each model's daily confusion counts current as validation decisions arrive."""
-    arrivals = replay_table(spark, data_dir, "valid_predictions")
-    return track_daily_confusion(arrivals, _new_output(spark))
+    return track_daily_confusion(*_replay(spark, data_dir, "valid_predictions", output))
 
 
-def stream_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_best_threshold(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each model's best cut-off current as validation scores arrive."""
-    arrivals = replay_table(spark, data_dir, "valid_predictions")
-    return track_best_threshold(arrivals, _new_output(spark))
+    return track_best_threshold(*_replay(spark, data_dir, "valid_predictions", output))

@@ -17,7 +17,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import SparkSession
 
 from tabscore import storage
-from tabscore.cluster import new_folder
+from tabscore.cluster import shared_folder
+
+OUTPUT_SETTING = "spark.tabscore.output.dir"
 
 _NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 _NOTE = "_NOTE.json"
@@ -38,6 +40,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._last_published = 0
 
     def _names(self) -> list[re.Match]:
         matches = map(_NAME.fullmatch, storage.child_names(self.spark, self.root))
@@ -65,7 +68,8 @@ class VersionedFolder:
     @contextmanager
     def publish(self, **note: Any) -> Iterator[str]:
         """Give the path of a new version, which becomes current if the block ends without error."""
-        number = max((int(name[1]) for name in self._names()), default=0) + 1
+        last = self._last_published or max((int(name[1]) for name in self._names()), default=0)
+        self._last_published = number = last + 1
         path = f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         storage.write_bytes(self.spark, f"{path}/{_NOTE}", json.dumps(note).encode())
         yield path
@@ -73,5 +77,15 @@ class VersionedFolder:
 
 
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> VersionedFolder:
-    """The folder ``output``, or a new one in the cluster's shared folder."""
-    return VersionedFolder(spark, output or new_folder(spark, purpose))
+    """The folder ``output``, or else the purpose's standing one. A rerun replaces the last run."""
+    return VersionedFolder(spark, output or f"{_output_root(spark)}/{purpose}")
+
+
+def resumable_path(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """The path ``output``, or else a new one: a job resumes an earlier run only if told to."""
+    return str(output or f"{_output_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+
+
+def _output_root(spark: SparkSession) -> str:
+    """Where results go by default: ``OUTPUT_SETTING``, else ``outputs`` in the shared folder."""
+    return spark.conf.get(OUTPUT_SETTING, None) or f"{shared_folder(spark)}/outputs"

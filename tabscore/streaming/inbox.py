@@ -6,8 +6,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabscore.cluster import new_folder
+from tabscore import storage
 from tabscore.sources.tables import SCHEMAS, read_table, table_path
+from tabscore.sources.versions import VersionedFolder
 
 REPLAY_BATCHES = 3
 
@@ -23,15 +24,21 @@ def read_inbox(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, n_batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, table: str, staging: str, n_batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Stream a stored table in about ``n_batches``, to backfill a streaming job.
 
-    A batch is made of whole files, so a table with too few is first copied into more.
+    A batch is made of whole files, so a table with too few is first copied into more, under
+    ``staging``. A job that resumes finds that copy again, and refuses a table that has changed.
     """
     rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    n_files = len(rows.inputFiles())
-    if n_files < n_batches:
-        path, n_files = new_folder(spark, "replay"), n_batches * max(1, rows.rdd.getNumPartitions())
-        rows.repartition(n_files).write.parquet(path)
+    n_files, copies = len(rows.inputFiles()), VersionedFolder(spark, staging)
+    if n_files < n_batches and copies.newest() is None:
+        n_files = n_batches * max(1, rows.rdd.getNumPartitions())
+        with copies.publish(source=storage.signature(spark, path), n_files=n_files) as folder:
+            rows.repartition(n_files).write.parquet(f"{folder}/rows")
+    if copy := copies.newest():
+        if copy.note["source"] != storage.signature(spark, path):
+            raise ValueError(f"{path} has changed since it was copied to {staging}.")
+        path, n_files = f"{copy.path}/rows", copy.note["n_files"]
     return read_inbox(spark, path, table, math.ceil(n_files / n_batches))

@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 from tabscore import storage
 from tabscore.cluster import small_table
 from tabscore.jobs.ingest import LabelledStore
+from tabscore.models.boosting import table as training_table
 from tabscore.models.boosting.booster import Fit
 from tabscore.models.boosting.splitting import TreeSettings
 from tabscore.models.boosting.training import train
-from tabscore.operators import batches
+from tabscore.plans import streams
 from tabscore.plans.census import STANDING_BLEND, labelled_rows, stored_forest
 from tabscore.sources.keyed_table import KeyedTable
 from tabscore.sources.tables import CENSUS_FEATURES, SCHEMAS
-from tabscore.sources.versions import VersionedFolder
+from tabscore.sources.versions import VersionedFolder, output_folder
 from tabscore.streaming.inbox import read_inbox
 from tabscore.streaming.monitoring import track_best_threshold, track_daily_confusion
 from tabscore.streaming.scoring import blend_arrivals, current_decisions, score_arrivals
 from tabscore.streaming.sinks import StreamOutput
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def at(hours: int) -> datetime:
@@ -62,7 +63,7 @@ def test_training_survives_failed_tasks_and_lost_caches(spark, tiny_dir, monkeyp
     rows = labelled_rows(spark, tiny_dir).withColumn("fold", F.col("id") % 2)
     fits = [Fit(TreeSettings(max_depth=2), rounds=3, held_out=fold, patience=3) for fold in (0, 1)]
     expected = [(model.forest().nodes, model.aucs) for model in train(rows, CENSUS_FEATURES, fits)]
-    map_batches = batches.map_batches
+    map_batches = training_table.map_batches
 
     def unreliable(table, transform, schema):
         def fail_after_the_work(incoming):
@@ -74,7 +75,7 @@ def test_training_survives_failed_tasks_and_lost_caches(spark, tiny_dir, monkeyp
         spark.catalog.clearCache()
         return map_batches(table, fail_after_the_work, schema)
 
-    monkeypatch.setattr(batches, "map_batches", unreliable)
+    monkeypatch.setattr(training_table, "map_batches", unreliable)
     models = train(rows, CENSUS_FEATURES, fits)
     assert [(model.forest().nodes, model.aucs) for model in models] == expected
 
@@ -184,3 +185,26 @@ def test_the_cutoff_moves_as_scores_arrive(deliver, stop_before_completion):
     with pytest.raises(PySparkException):
         track((2, "m", 0, 0.29))
     assert_same_rows(track((1, "m", 1, 0.8)), [("m", 2, 0.3, 1.0)])
+
+
+@pytest.mark.parametrize("query", [streams.stream_score_rows, streams.stream_best_threshold])
+def test_a_stream_query_called_again_reads_no_old_batch(
+    spark, tiny_dir, small_dir, tmp_path, query
+):
+    def files():
+        return {
+            path for path in tmp_path.rglob("*.parquet")
+        } | set(tmp_path.glob("progress/commits/*"))
+
+    first, written = rows_of(query(spark, tiny_dir, tmp_path)), files()
+    assert_same_rows(query(spark, tiny_dir, tmp_path), first)
+    assert first and files() == written
+    with pytest.raises(ValueError, match="has changed"):
+        query(spark, small_dir, tmp_path)
+
+
+def test_without_an_output_a_rerun_replaces_the_last_run(spark):
+    for run in range(2):
+        with output_folder(spark, None, "rerun").publish(run=run) as path:
+            assert path.startswith(spark.conf.get("spark.tabscore.output.dir"))
+    assert output_folder(spark, None, "rerun").newest() == (2, path, {"run": 1})
