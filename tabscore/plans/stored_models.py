@@ -110,3 +110,12 @@ def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the contribution of age to the boosted score changes with age."""
     forest, template = stored_forest(spark, data_dir), boosting_template(spark, data_dir)
     return shapley.dependence(shapley.contributions(template, forest, ["age"], "age"), "age")
+
+
+def shap_direction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every contribution beside its feature's value, and show which way the values push."""
+    forest, template = stored_forest(spark, data_dir), boosting_template(spark, data_dir)
+    with output_folder(spark, output, "shap-direction").publish() as folder:
+        shaps = shapley.with_values(template, forest, BOOSTING_FEATURES, "id")
+        shaps.write.parquet(f"{folder}/explanations")
+    return shapley.directions(spark.read.parquet(f"{folder}/explanations"), BOOSTING_FEATURES)
