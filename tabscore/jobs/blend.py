@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -58,8 +58,17 @@ class Deliveries:
         return cls(*[read_table(spark, data_dir, name) for name in needed], importances)
 
     @classmethod
-    def from_folders(cls, spark: SparkSession, folders: Mapping[str, str]) -> Deliveries:
-        """Read the CSV outputs in each model's folder, be they files or folders of files."""
+    def from_folders(
+        cls,
+        spark: SparkSession,
+        folders: Mapping[str, str],
+        importance_paths: Mapping[str, Sequence[str]] | None = None,
+    ) -> Deliveries:
+        """Read the CSV outputs in each model's folder, be they files or folders of files.
+
+        A model's importances are the first of its ``importance_paths`` that exists. Without such a
+        list they are looked for under the usual names in its folder, the tuned before the basic.
+        """
 
         def locate(model: str, name: str) -> str:
             path = f"{folders[model]}/{name}"
@@ -70,12 +79,15 @@ class Deliveries:
             rows = read_predictions(spark, paths, labelled=kind == "valid").dropna(subset="id")
             return _without_conflicts(checkpoint(rows))
 
-        lists = {
-            name: locate(model, f"feature_importance_{name}") for name, model in ORIGINS.items()
-        }
-        present = {name: path for name, path in lists.items() if storage.exists(spark, path)}
-        for model in set(folders) - {ORIGINS[name] for name in present}:
-            log.warning("Model %s has no importance file in %s.", model, folders[model])
+        present = {}
+        for model in folders:
+            origins = [name for name in ORIGINS if ORIGINS[name] == model]
+            usual = [locate(model, f"feature_importance_{name}") for name in origins]
+            paths = (importance_paths or {}).get(model, usual)
+            if found := [path for path in paths if storage.exists(spark, path)]:
+                present[origins[0]] = found[0]
+            else:
+                log.warning("Model %s has no importance file; tried %s.", model, ", ".join(paths))
         importances = read_importances(spark, present) if present else None
         return cls(predictions("valid"), predictions("test"), importances)
 

@@ -12,8 +12,21 @@ from pyspark.sql.types import NumericType, StringType, StructType
 from tabscore.functions.amounts import log_amount, positive_flag
 from tabscore.functions.numbers import finite
 
-# Keys, raw labels, placeholders and the columns that the jobs add. They are never features.
-NOT_FEATURES = ("id", "district_id", "y", "probability", "label", "subset", "fold", "dataset")
+# The key, the raw label and the columns that the jobs add. Readers rename features of these names.
+ADDED_COLUMNS = (
+    "id",
+    "y",
+    "label",
+    "subset",
+    "fold",
+    "dataset",
+    "actual",
+    "log_odds",
+    "leaf_id",
+    "probability",
+    "sample_no",
+)
+NOT_FEATURES = (*ADDED_COLUMNS, "district_id")
 
 # The tree models leave out the schooling name, which education_num repeats, and the census weight.
 UNUSED_BY_TREES = ("education", "fnlwgt")

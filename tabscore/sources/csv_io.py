@@ -26,7 +26,7 @@ def write_csv(rows: DataFrame, path: str, encoding: str = UTF_8) -> None:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str, encoding: str = UTF_8
 ) -> DataFrame:
-    """Read what ``write_csv`` wrote, matching columns by position."""
+    """Read what ``write_csv`` wrote, matching columns by position. Part files are not split."""
     return spark.read.csv(
         path,
         schema,
@@ -51,16 +51,6 @@ def read_csv_in_order(
     return rows.withColumns({name: decoded(F.col(name), encoding) for name in texts})
 
 
-def read_csv_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Read foreign files as text columns, headers included, with one column to spare.
-
-    The spare column is not null in records that have more fields than the header.
-    """
-    reader = spark.read.options(multiLine=True, encoding=encoding, **_DIALECT)
-    width = len(reader.csv(path).columns) + 1
-    return reader.schema(", ".join(f"field_{number} string" for number in range(width))).csv(path)
-
-
 def with_file_positions(rows: DataFrame) -> DataFrame:
     """Add ``_file`` and ``_position`` to a scan of whole files, and pin them in a checkpoint.
 

@@ -2,63 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint, together
-from tabscore.functions.fields import prediction_positions, unless_missing
+from tabscore.functions.fields import prediction_positions
 from tabscore.functions.numbers import parse_number, parse_whole_number
 from tabscore.sources.csv_io import write_csv
 from tabscore.sources.encodings import RAW_BYTES, SHIFT_JIS, UTF_8, encoded
-from tabscore.sources.inputs import PROBLEM, Template, require_columns
+from tabscore.sources.inputs import PROBLEM, HeadedCsv, Template, require_columns
 
+log = logging.getLogger(__name__)
 
-def write_predictions(rows: DataFrame, model: str, path: str) -> None:
-    """Write ``id``, ``Actual`` if the rows have it, ``<M>_Probability`` and ``<M>_Prediction``."""
+
+def prediction_columns(rows: DataFrame, model: str) -> list[Column]:
+    """``id``, ``Actual`` if the rows have it, ``<M>_Probability`` and ``<M>_Prediction``."""
     truth = [F.col("actual").alias("Actual")] if "actual" in rows.columns else []
-    titled = rows.select(
-        "id",
+    return [
+        F.col("id"),
         *truth,
         F.col("probability").alias(f"{model.upper()}_Probability"),
         F.col("prediction").alias(f"{model.upper()}_Prediction"),
-    )
-    write_csv(titled, path)
+    ]
+
+
+def write_predictions(rows: DataFrame, model: str, path: str) -> None:
+    """Write the ``prediction_columns``, which the blend reads."""
+    write_csv(rows.select(prediction_columns(rows, model)), path)
 
 
-def _read_text(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header of UTF-8 files and their records, under names that cannot clash."""
-    text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    return text.columns, text.toDF(*[f"field_{at + 1}" for at in range(len(text.columns))])
+def _read_sound(spark: SparkSession, path: str) -> HeadedCsv:
+    """UTF-8 files without their overlong records, whose fields cannot be told apart."""
+    csv = HeadedCsv.read(spark, path, [UTF_8])
+    if n_overlong := csv.records.where(F.col(PROBLEM).isNotNull()).count():
+        log.warning("%s has %d overlong records, which are left out.", path, n_overlong)
+    return replace(csv, records=csv.records.where(F.col(PROBLEM).isNull()))
 
 
-def _field(position: int) -> Column:
-    return unless_missing(F.col(f"field_{position}"))
+def _read_each(
+    spark: SparkSession, read: Callable[[str], DataFrame], names: Iterable[str]
+) -> DataFrame:
+    return reduce(DataFrame.unionByName, together(spark, *[partial(read, name) for name in names]))
 
 
 def read_predictions(spark: SparkSession, paths: Mapping[str, str], labelled: bool) -> DataFrame:
     """Each model's prediction CSV as ``(model, id, [actual,] probability)`` rows.
 
     The score is the first column whose name contains ``prob`` or ``score``. Raises ``ValueError``
-    if a file lacks a column.
+    if a file lacks a column. Overlong records are left out, with a warning.
     """
 
     def read_one(model: str) -> DataFrame:
-        header, text = _read_text(spark, paths[model])
-        positions = [at.alias(role) for role, at in prediction_positions(F.lit(header)).items()]
-        found = spark.range(1).select(*positions).first().asDict()
+        csv, roles = _read_sound(spark, paths[model]), prediction_positions(F.col("header"))
+        located = zip(roles, csv.locate(*roles.values()))
+        fields = {role: csv.field(index) for role, index in located if index is not None}
         needed = ["id", "actual", "score"] if labelled else ["id", "score"]
-        require_columns([role for role in found if found[role]], needed, paths[model])
-        values = {"model": F.lit(model), "id": parse_whole_number(_field(found["id"]))}
+        require_columns(list(fields), needed, paths[model])
+        values = {"model": F.lit(model), "id": parse_whole_number(fields["id"])}
         if labelled:
-            values["actual"] = parse_whole_number(_field(found["actual"])).try_cast("int")
-        values["probability"] = parse_number(_field(found["score"]))
-        return text.select([value.alias(name) for name, value in values.items()])
+            values["actual"] = parse_whole_number(fields["actual"]).try_cast("int")
+        values["probability"] = parse_number(fields["score"])
+        return csv.records.select([value.alias(name) for name, value in values.items()])
 
-    return reduce(DataFrame.unionByName, map(read_one, paths))
+    return _read_each(spark, read_one, paths)
 
 
 def write_importances(importances: DataFrame, path: str, groups: Sequence[str] = ()) -> None:
@@ -70,15 +82,15 @@ def read_importances(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
     """Each origin's importance CSV as ``(origin, feature, importance)`` rows."""
 
     def read_one(origin: str) -> DataFrame:
-        header, text = _read_text(spark, paths[origin])
-        require_columns(header, ["feature", "importance"], paths[origin])
-        return text.select(
+        csv = _read_sound(spark, paths[origin])
+        require_columns(csv.header, ["feature", "importance"], paths[origin])
+        return csv.records.select(
             F.lit(origin).alias("origin"),
-            _field(header.index("feature") + 1).alias("feature"),
-            parse_number(_field(header.index("importance") + 1)).alias("importance"),
+            csv.field(csv.header.index("feature")).alias("feature"),
+            parse_number(csv.field(csv.header.index("importance"))).alias("importance"),
         ).dropna()
 
-    return reduce(DataFrame.unionByName, map(read_one, paths))
+    return _read_each(spark, read_one, paths)
 
 
 def write_submission(decisions: DataFrame, path: str) -> None:

@@ -30,6 +30,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the part files that a partitioned write has just left under ``folder``."""
+    system, location = _resolve(spark, folder)
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    for status in system.globStatus(as_path(location, f"*/part-*{old}")) or []:
+        written = status.getPath()
+        if not system.rename(written, as_path(written.toString().removesuffix(old) + new)):
+            raise OSError(f"{written.toString()} could not be renamed.")
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of the files under ``path``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -1,6 +1,9 @@
 """CSV inputs and outputs survive a round trip, whatever their text holds."""
 
+import csv
+import io
 import math
+import random
 
 import pytest
 from pyspark.sql.types import StructType
@@ -8,8 +11,10 @@ from pyspark.sql.types import StructType
 from tabscore.cluster import small_table
 from tabscore.plans import exports, importances
 from tabscore.plans.census_sql import LATEST_SCORES, cleaned
+from tabscore.sources import csv_records
 from tabscore.sources.csv_io import read_csv_in_order, write_csv
-from tabscore.sources.inputs import PROBLEM, read_labelled, read_template
+from tabscore.sources.inputs import PROBLEM, HeadedCsv, read_labelled, read_template
+from tabscore.sources.raw_files import RawFiles, files_under
 from tabscore.sources.results import read_predictions
 from tabscore.sources.tables import CENSUS_FEATURES
 from tests.support import (
@@ -21,6 +26,7 @@ from tests.support import (
     run_sql,
     write_table,
 )
+from tests.test_raw_files import ODD_FOLDERS
 
 # Deliberately awkward text, made up for the test.
 AWKWARD = [
@@ -130,3 +136,57 @@ def test_prediction_files_need_their_columns(spark, tmp_path):
     assert_same_rows(good, [("lr", 12, 1, 0.25)])
     with pytest.raises(ValueError, match="no actual column"):
         read_predictions(spark, {"lr": str(tmp_path / "bad.csv")}, labelled=True)
+
+
+def test_empty_extra_fields_and_inner_line_ends_count(spark, tmp_path):
+    content = b'age,workclass,y\r\n32,c,yes,,junk\r\n31,b,no,\r\n30,"x\r\ny",no\r\n'
+    (tmp_path / "train.csv").write_bytes(content)
+    records = read_labelled(spark, str(tmp_path / "train.csv")).select("workclass", PROBLEM)
+    assert_same_rows(
+        records, [("c", "overlong record"), ("b", "overlong record"), ("x\r\ny", None)]
+    )
+
+
+def test_prediction_files_may_repeat_names_but_not_overrun_them(spark, tmp_path):
+    (tmp_path / "lr.csv").write_text("id,Actual,score\n1,1,0.5\n2,0,0,7\n")
+    (tmp_path / "dt.csv").write_text("\ufeffid,Actual,actual,score\n3,1,0,0.25\n")
+    found = read_predictions(spark, {name: f"{tmp_path}/{name}.csv" for name in ("lr", "dt")}, True)
+    assert_same_rows(found, [("lr", 1, 1, 0.5), ("dt", 3, 1, 0.25)])
+
+
+@pytest.mark.parametrize("name", ["train.csv", "submit.csv", "test_prediction_gbm.csv"])
+def test_the_job_reader_agrees_with_the_folder_reader(spark, tmp_path, name):
+    (tmp_path / "1").mkdir()
+    (tmp_path / "1" / name).write_bytes(ODD_FOLDERS[9001][name])
+    raw, read = (
+        RawFiles.parse(files_under(spark, tmp_path), [name]), HeadedCsv.read(spark, f"{tmp_path}/1")
+    )
+    assert list(read.header) == raw.files().first().header
+    padding = [None] * len(read.header)
+    expected = [
+        (row.row_no, *[field or None for field in row.fields], *padding[len(row.fields) :])
+        for row in raw.records().collect()
+    ]
+    assert_same_rows(read.records.where(f"{PROBLEM} IS NULL").drop(PROBLEM), expected)
+    assert_same_rows(
+        read.records.dropna(subset=PROBLEM).select("id"), raw.quarantine().select("row_no")
+    )
+
+
+def test_a_file_is_read_by_many_tasks_wherever_its_quotes_fall(spark, tmp_path):
+    chance, long_field = random.Random(1), '"' + "line\n" * 300 + '"'
+    fields = [
+        "a", "", '5" disk', '"a"b"c', *['"' + text.replace('"', '""') + '"' for text in AWKWARD]
+    ]
+    lines = [",".join(chance.choices(fields, k=chance.randrange(4))) for _ in range(1500)]
+    text = "\r\n".join(["", '"one\ntwo",three', *lines[:700], long_field, *lines[700:]])
+    (tmp_path / "large.csv").write_bytes(text.encode("shift_jis"))
+    expected = list(filter(None, csv.reader(io.StringIO(text, newline=""))))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    try:
+        header, records = csv_records.read_records(spark, f"{tmp_path}/large.csv", ["shift_jis"])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert records.rdd.getNumPartitions() > 20
+    assert (list(header), sorted(rows_of(records))) == (expected[0], list(enumerate(expected[1:])))

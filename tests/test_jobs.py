@@ -9,7 +9,9 @@ import pytest
 
 from tabscore import cli
 from tabscore.jobs import boosted
+from tabscore.jobs.blend import Deliveries
 from tabscore.jobs.holdout import Holdout
+from tabscore.jobs.logistic import run_logistic
 from tabscore.jobs.ranking import rank_inputs
 from tabscore.jobs.train_and_blend import require_aligned, run_train_and_blend
 from tabscore.models.boosting.search import Budget
@@ -31,7 +33,7 @@ from tests.support import (
     write_table,
 )
 
-# These tests are about how the steps fit together; full budgets are tested with each model.
+# These tests are about how the steps fit together; test_full_budgets has the full budgets.
 GRID = [Setting(0.0, "gini", 5, 20), Setting(0.005, "entropy", None, 20)]
 BUDGET = Budget(rounds=12, patience=5, n_trials=2, n_folds=2, fold_rounds=8)
 SCORE = "probability of yes (or score)"
@@ -167,6 +169,36 @@ def test_command_line_blends_plain_prediction_files(spark, tmp_path):
         options.run(spark, options)
 
 
+def test_the_blend_takes_the_first_importance_file_that_exists(spark, tmp_path):
+    for kind in ("valid", "test"):
+        (tmp_path / f"{kind}_prediction_gbm.csv").write_text("id,actual,score\n1,1,0.5\n")
+    for name in ("feature_importance_gbm_basic", "mine"):
+        (tmp_path / f"{name}.csv").write_text(f"feature,importance\n{name},1\n")
+    paths = [
+        f"{tmp_path}/{name}.csv" for name in ("absent", "mine", "feature_importance_gbm_basic")
+    ]
+    deliveries = Deliveries.from_folders(spark, {"gbm": str(tmp_path)}, {"gbm": paths})
+    assert_same_rows(deliveries.importances, [("gbm_tuned", "mine", 1.0)])
+
+
+def test_features_may_have_the_names_of_a_jobs_own_columns(spark, tmp_path):
+    columns = [
+        "id % 2 AS fold", "id % 3 / 3 AS probability", "id % 5 AS y", "'a' AS `Label`", "1 AS `a.b`"
+    ]
+    table = spark.range(200).selectExpr("id", *columns, "if(id % 2 = 1, 'yes', 'no') AS target")
+    table.write.parquet(f"{tmp_path}/labelled")
+    table.drop("target", "y").write.parquet(f"{tmp_path}/template")
+    holdout = Holdout.read(spark, f"{tmp_path}/labelled", f"{tmp_path}/template")
+    assert holdout.features.names == ("fold_", "probability_", "y_", "Label_", "a_b")
+    for absent in (None, 0):
+        template = holdout.rows_to_score(absent).where("dataset = 'submit'")
+        assert rows_of(template.select("y_").distinct()) == [(absent,)]
+    predictions = run_logistic(holdout, VersionedFolder(spark, tmp_path / "out"))
+    assert predictions.table.where("prediction = id % 2").count() == 240
+    header = read_csv_folder(current_version(tmp_path / "out") / "filled_template")[0]
+    assert header == ["fold", "probability", "Label", "a.b", "ｙ", SCORE]
+
+
 def test_blend_job_fails_without_a_true_class(spark, tiny_dir, tmp_path):
     for name in ("census_submit", "test_predictions", "valid_predictions"):
         read_table(spark, tiny_dir, name).drop("actual").write.parquet(table_path(tmp_path, name))
