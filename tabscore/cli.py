@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,9 @@ from tabscore.jobs.holdout import Holdout
 from tabscore.jobs.ingest import LabelledStore
 from tabscore.jobs.logistic import run_logistic
 from tabscore.jobs.train_and_blend import run_train_and_blend
+from tabscore.jobs.train_folders import train_folders
 from tabscore.jobs.tree import run_tree
+from tabscore.models.boosting.search import Budget
 from tabscore.models.trees import Forest
 from tabscore.operators.blending import Blend
 from tabscore.plans.census import STANDING_BLEND
@@ -41,6 +44,15 @@ PATH_OPTIONS = {
     "model": "the output folder of a boosted job",
     "output": "where the results go",
 }
+BUDGET_OPTIONS = {
+    "number_bins": "the most bins that boosting gives a numeric feature",
+    "max_rows": "the most labelled rows that a boosted model learns from",
+    "max_trial_rows": "the same for each trial model of the parameter search",
+}
+
+
+def _budget(options: Options) -> Budget:
+    return Budget(**{name: getattr(options, name) for name in BUDGET_OPTIONS})
 
 
 def _logistic(spark: SparkSession, options: Options) -> None:
@@ -58,7 +70,8 @@ def _tree(spark: SparkSession, options: Options) -> None:
 def _boosted(spark: SparkSession, options: Options) -> None:
     """Train and tune boosted trees and score the template."""
     holdout = Holdout.read(spark, options.labelled, options.template)
-    run_boosted(holdout, VersionedFolder(spark, options.output), options.search, options.explain)
+    output = VersionedFolder(spark, options.output)
+    run_boosted(holdout, output, options.search, options.explain, _budget(options))
 
 
 def _blend(spark: SparkSession, options: Options) -> None:
@@ -68,14 +81,16 @@ def _blend(spark: SparkSession, options: Options) -> None:
     else:
         folders = [VersionedFolder(spark, path) for path in options.models]
         paths = [folder.current() if folder.newest() else folder.root for folder in folders]
-        deliveries = Deliveries.from_folders(spark, dict(zip(MODELS, paths)))
+        preferred = {model: files for model, *files in options.importances}
+        deliveries = Deliveries.from_folders(spark, dict(zip(MODELS, paths)), preferred)
     template = read_template(spark, options.template)
     run_blend(deliveries, template, VersionedFolder(spark, options.output))
 
 
 def _train_and_blend(spark: SparkSession, options: Options) -> None:
     """Train all three models and blend them; start it again to resume."""
-    run_train_and_blend(spark, options.labelled, options.template, options.output, options.run_name)
+    paths = options.labelled, options.template, options.output
+    run_train_and_blend(spark, *paths, options.run_name, budget=_budget(options))
 
 
 def _raw_files(spark: SparkSession, path: str) -> DataFrame:
@@ -90,6 +105,11 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     store.load(_raw_files(spark, options.files))
 
 
+def _train_folders(spark: SparkSession, options: Options) -> None:
+    """Train a logistic model and fill the template in every folder of raw files."""
+    train_folders(_raw_files(spark, options.files), VersionedFolder(spark, options.output))
+
+
 def _blend_folders(spark: SparkSession, options: Options) -> None:
     """Run the blend in every folder of raw files."""
     blend_folders(_raw_files(spark, options.files), VersionedFolder(spark, options.output))
@@ -144,12 +164,25 @@ def build_parser() -> argparse.ArgumentParser:
     boosted = add("boosted", _boosted, "labelled", "template")
     boosted.add_argument("--no-search", dest="search", action="store_false", help="skip tuning")
     boosted.add_argument("--explain", action="store_true", help="add Shapley contributions")
-    source = add("blend", _blend, "template").add_mutually_exclusive_group(required=True)
+    blend = add("blend", _blend, "template")
+    blend.add_argument(
+        "--importances",
+        nargs="+",
+        action="append",
+        default=[],
+        metavar=("MODEL", "FILE"),
+        help="a model's importance files, most preferred first; may be given for each model",
+    )
+    source = blend.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="a folder with the delivery tables")
     source.add_argument("--models", nargs=3, metavar=("DT", "LR", "GBM"), help="output folders")
     whole = add("train-and-blend", _train_and_blend, "labelled", "template")
     whole.add_argument("--run-name", default="", help="a new name trains everything afresh")
+    for command, (name, text) in product((boosted, whole), BUDGET_OPTIONS.items()):
+        flag = "--" + name.replace("_", "-")
+        command.add_argument(flag, type=int, default=getattr(Budget, name), help=text)
     add("ingest", _ingest, "files")
+    add("train-folders", _train_folders, "files")
     add("blend-folders", _blend_folders, "files")
     add("stream-scores", _stream_scores, "inbox", "model")
     blend = add("stream-blend", _stream_blend, "inbox")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from tabscore.cluster import checkpoint, together
 from tabscore.functions.labels import decode_label
 from tabscore.functions.scores import decide, is_probability
 from tabscore.models.logistic import score_linear
+from tabscore.models.trees import Forest, with_leaf
 from tabscore.operators.decisions import DEFAULT_THRESHOLD
-from tabscore.operators.features import Features
+from tabscore.operators.features import Features, with_boosting_features
 from tabscore.sources import raw_results
 from tabscore.sources.csv_io import write_csv
 from tabscore.sources.encodings import UTF_8
@@ -88,3 +91,35 @@ def score_templates(
             lambda: templates.quarantine().write.parquet(f"{folder}/quarantine"),
         )
     return filled.select("folder_id", "row_no", F.col("score").alias("probability"), "prediction")
+
+
+def score_with_trees(
+    files: DataFrame, tree: DataFrame, forest: Forest, features: Features, output: VersionedFolder
+) -> DataFrame:
+    """Write every folder's test predictions of a decision tree and a boosted model.
+
+    A feature for which a template has no column holds the number 0, or the level ``0``.
+    """
+    templates = with_features(RawFiles.parse(files, [TEMPLATE_FILE]), features)
+    keys = ["folder_id", "row_no"]
+    values = typed_features(features, absent="0")
+    typed = checkpoint(templates.records().select(*keys, F.xxhash64(*keys).alias("id"), *values))
+    by_tree = with_leaf(typed, tree).withColumnRenamed("probability", "dt")
+    scores = checkpoint(
+        forest.score(with_boosting_features(by_tree), *keys, "dt")
+        .withColumnRenamed("probability", "gbm")
+        .unpivot(keys, ["dt", "gbm"], "model", "probability")
+        .withColumn("prediction", decide(F.col("probability"), DEFAULT_THRESHOLD))
+    )
+
+    def write_model(model: str) -> None:
+        own = scores.where(F.col("model") == model)
+        raw_results.write_folder_predictions(own, model, f"{folder}/test_prediction_{model}")
+
+    with output.publish() as folder:
+        together(
+            files.sparkSession,
+            *[partial(write_model, model) for model in ("dt", "gbm")],
+            lambda: templates.quarantine().write.parquet(f"{folder}/quarantine"),
+        )
+    return scores.select("folder_id", "model", "row_no", "probability", "prediction")

@@ -14,7 +14,8 @@ from tabscore.functions.numbers import parse_number, parse_whole_number
 from tabscore.functions.scores import MODELS
 from tabscore.operators.importance import ORIGINS, model_of, preferred_lists
 from tabscore.operators.skew import salted_join
-from tabscore.sources.raw_files import RawFiles
+from tabscore.sources.raw_files import RawFiles, write_folder_tables
+from tabscore.sources.results import prediction_columns
 
 VALID_PREDICTION_FILES = {f"valid_prediction_{model}.csv": model for model in MODELS}
 TEST_PREDICTION_FILES = {f"test_prediction_{model}.csv": model for model in MODELS}
@@ -66,6 +67,14 @@ def template_predictions(raw: RawFiles) -> Loaded:
     return _predictions(raw, TEST_PREDICTION_FILES, ("id", "score"))
 
 
+def write_folder_predictions(rows: DataFrame, model: str, path: str) -> None:
+    """Write each folder's prediction file as the blend reads it, with ``row_no`` as the id."""
+    keyed = rows.withColumn("id", F.col("row_no"))
+    write_folder_tables(
+        keyed.select("folder_id", "row_no", *prediction_columns(keyed, model)), path
+    )
+
+
 def importances(raw: RawFiles) -> Loaded:
     """``(folder_id, model, origin, row_no, feature, importance)`` from each model's file.
 
