@@ -41,19 +41,6 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), pc.list_parent_indices(parts).filter(is_word).to_numpy()
 
 
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where runs of the given sizes start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``start, start + 1, ...`` for each start and size, all in a row."""
-    offsets = offsets_of(sizes)
-    steps = np.repeat(starts - offsets[:-1], sizes)
-    steps += np.arange(offsets[-1])
-    return steps
-
-
 def buckets_of(keys: np.ndarray, bits: int, salt: int = 0) -> np.ndarray:
     """Scatter unsigned 64-bit keys evenly over ``2 ** bits`` buckets."""
     mixed = (keys + np.uint64((salt + 1) * _ODD_FACTOR % 2**64)) * np.uint64(_ODD_FACTOR)

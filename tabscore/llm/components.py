@@ -34,7 +34,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     for leaders in reversed(steps):
         known = labels.withColumnRenamed("node", "leader")
         joined = salted_join(leaders, known, ["leader"], "node", "left")
-        labels = checkpoint(joined.select("node", F.coalesce("component", "leader").alias("component")))
+        labels = checkpoint(
+            joined.select("node", F.coalesce("component", "leader").alias("component"))
+        )
     names = labels.groupBy("component").agg(F.min("node").alias("name"))
     named = salted_join(labels, names, ["component"], "node")
     return named.select("node", F.col("name").alias("component"))
@@ -51,8 +53,12 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("leader"))
         for end in ("one", "other")
     ]
-    offers = links.select(F.explode(F.array("one", "other")).alias("node"), F.least(*drawn).alias("offer"))
-    return checkpoint(offers.groupBy("node").agg(F.min_by("offer.leader", "offer.draw").alias("leader")))
+    offers = links.select(
+        F.explode(F.array("one", "other")).alias("node"), F.least(*drawn).alias("offer")
+    )
+    return checkpoint(
+        offers.groupBy("node").agg(F.min_by("offer.leader", "offer.draw").alias("leader"))
+    )
 
 
 def _rename(links: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -98,7 +98,9 @@ class Mixer:
         whole = np.floor(place)
         knots, share = nodes * MAP_KNOTS + whole.astype(np.intp), place - whole
         below = corrections.take(knots)
-        return mixed, mixed + below + share * (corrections.take(knots + 1) - below), gates, knots, share
+        return mixed, mixed + below + share * (
+            corrections.take(knots + 1) - below
+        ), gates, knots, share
 
     def costs(self, odds: np.ndarray, known: np.ndarray, grams: np.ndarray) -> np.ndarray:
         """The bits needed for each gram's last byte, given the ``evidence`` of all counters."""
@@ -112,7 +114,12 @@ class Mixer:
         return nats / np.log(2)
 
     def learn(
-        self, counters: np.ndarray, grams: np.ndarray, times: np.ndarray, step_grams: int = 128, rate: float = 0.03
+        self,
+        counters: np.ndarray,
+        grams: np.ndarray,
+        times: np.ndarray,
+        step_grams: int = 128,
+        rate: float = 0.03,
     ) -> None:
         """One online AdaGrad pass over counted grams, in the given order.
 
@@ -128,11 +135,15 @@ class Mixer:
             odds, known = evidence(seen[..., 0] - (1 - truth), seen[..., 1] - truth)
             mixed, refined, gates, knots, share = self._predict(odds, known, nodes)
             mixer_error, map_error = (
-                (truth - 0.5 - 0.5 * np.tanh(guess / 2)) * importance[part] for guess in (mixed, refined)
+                (truth - 0.5 - 0.5 * np.tanh(guess / 2)) * importance[part]
+                for guess in (mixed, refined)
             )
             gradient = np.concatenate(
                 [
-                    *(np.bincount(gates.ravel(), own.ravel(), n_gates) for own in odds * mixer_error),
+                    *(
+                        np.bincount(gates.ravel(), own.ravel(), n_gates)
+                        for own in odds * mixer_error
+                    ),
                     np.bincount(knots.ravel(), (map_error * (1 - share)).ravel(), n_knots)
                     + np.bincount(knots.ravel() + 1, (map_error * share).ravel(), n_knots),
                 ]

@@ -13,7 +13,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tabscore.llm.arrays import SpanHashes, buckets_of, bytes_of, offsets_of, ranges
+from tabscore.functions.runs import offsets_of, ranges
+from tabscore.llm.arrays import SpanHashes, buckets_of, bytes_of
 
 AFFIX_BYTES = (1, 2, 3, 4)
 NGRAM_BYTES = 3
@@ -147,7 +148,9 @@ def fit_weights(
             emissions, np.arange(len(words)), sizes, weights.transitions
         )
         errors = truth[languages[words]] - marginals
-        observed = truth[languages[batch[:, :-1].ravel()]].T @ truth[languages[batch[:, 1:].ravel()]]
+        observed = (
+            truth[languages[batch[:, :-1].ravel()]].T @ truth[languages[batch[:, 1:].ravel()]]
+        )
         buckets, uses = np.unique(own.spelling, return_inverse=True)
         per_use = np.repeat(errors.T, np.diff(own.offsets), axis=1)
         ascend("spelling", np.array([np.bincount(uses, row) for row in per_use]), np.s_[:, buckets])

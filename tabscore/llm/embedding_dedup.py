@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.cluster import broadcast, checkpoint, shuffle_width, spread
-from tabscore.llm.arrays import offsets_of
+from tabscore.functions.runs import offsets_of
 from tabscore.llm.components import connected_components, roots_of
 from tabscore.llm.product_codes import ProductCode
 from tabscore.operators.batches import Batches, enlarged, map_batches, matrix_of, values_of
@@ -40,21 +40,23 @@ def embedding_groups(
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``(vec_id, embedding)``.
 
-    Two vectors are linked if their cosine, in double precision, is at least ``min_cosine``. No other
-    pair ever is. A pair at exactly that cosine is found with about the probability ``recall``,
-    closer pairs more surely, and identical vectors always. ``component_id`` is the smallest id
-    reachable over links, and that vector is the one ``kept``.
+    Two vectors are linked if their cosine, in double precision, is at least ``min_cosine``. No
+    other pair ever is. A pair at exactly that cosine is found with about the probability
+    ``recall``, closer pairs more surely, and identical vectors always. ``component_id`` is the
+    smallest id reachable over links, and that vector is the one ``kept``.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite number, or
-    lacks the most common length. Nor does a row without an id, which has a null component and is not
-    kept. Repeated rows are one vector, and each gets a row; if their vectors differ, the smallest
-    counts. Other columns are ignored, and an empty table gives an empty result.
+    lacks the most common length. Nor does a row without an id, which has a null component and is
+    not kept. Repeated rows are one vector, and each gets a row; if their vectors differ, the
+    smallest counts. Other columns are ignored, and an empty table gives an empty result.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine must lie in (0, 1] and the recall in (0, 1).")
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
+    usable = rows.where(
+        F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
+    )
     dimension = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
 
     digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
@@ -71,10 +73,16 @@ def embedding_groups(
             F.first("embedding").alias("embedding"),
         )
     )
-    code = ProductCode.design(dimension, CAP_LOAD / max(distinct.count(), 100), min_cosine, recall, seed)
-    found = checkpoint(_verified(distinct, _decoded(distinct, code), dimension, min_cosine, tile_rows))
+    code = ProductCode.design(
+        dimension, CAP_LOAD / max(distinct.count(), 100), min_cosine, recall, seed
+    )
+    found = checkpoint(
+        _verified(distinct, _decoded(distinct, code), dimension, min_cosine, tile_rows)
+    )
 
-    components = connected_components(found.select(F.col("node").alias("one"), F.col("root").alias("other")))
+    components = connected_components(
+        found.select(F.col("node").alias("one"), F.col("root").alias("other"))
+    )
     facts = (
         distinct.drop("embedding")
         .join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -140,7 +148,7 @@ def _shared_caps(decoded: DataFrame, tile_rows: int) -> DataFrame:
 def _verified(
     distinct: DataFrame, decoded: DataFrame, dimension: int, min_cosine: float, tile_rows: int
 ) -> DataFrame:
-    """Per tile and linked node: the ``n_links`` found there, and a ``root`` that it is joined to."""
+    """Per tile and linked node: the ``n_links`` found there, and a ``root`` that it reaches."""
     placed = (
         _shared_caps(decoded, tile_rows)
         .join(decoded, "node")
@@ -166,7 +174,9 @@ def _verified(
             if found:
                 yield pa.record_batch(list(np.hstack(found)), ["node", "n_links", "root"])
 
-    dealt = tiles.repartition(shuffle_width(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
+    dealt = (
+        tiles.repartition(shuffle_width(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
+    )
     return map_batches(dealt, verify, "node long, n_links long, root long")
 
 
@@ -199,12 +209,18 @@ def _verify_tiles(
             links &= low[:, None] < high
         if not links.any():
             continue
-        passed = _incidence(earlier[offsets[start] : offsets[end]], np.diff(offsets[start : end + 1]))
+        passed = _incidence(
+            earlier[offsets[start] : offsets[end]], np.diff(offsets[start : end + 1])
+        )
         links &= passed[low] @ passed[high].T == 0
         one, other = np.nonzero(links)
         one, other, size = low[one], high[other], end - start
-        counts = np.bincount(one, copies[start + other], size) + np.bincount(other, copies[start + one], size)
-        found = [nodes[start:end], counts.astype(np.int64), nodes[start + roots_of(size, one, other)]]
+        counts = np.bincount(
+            one, copies[start + other], size
+        ) + np.bincount(other, copies[start + one], size)
+        found = [
+            nodes[start:end], counts.astype(np.int64), nodes[start + roots_of(size, one, other)]
+        ]
         yield np.array(found)[:, counts > 0]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.cluster import spread
-from tabscore.llm.arrays import offsets_of
+from tabscore.functions.runs import offsets_of
 from tabscore.llm.expressions import or_empty
 from tabscore.llm.html_lines import CONTAINERS, Block, Line, parse_page
 from tabscore.operators.batches import Batches, map_batches
@@ -44,7 +44,9 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
             texts = [main_text(html.as_py(), sigma) for html in batch["html"]]
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), or_empty("html"))
+    rows = pages.select(
+        F.col("page_id").cast("long"), F.col("url").cast("string"), or_empty("html")
+    )
     return map_batches(spread(rows), extract, "page_id long, url string, text string")
 
 
@@ -114,7 +116,9 @@ def _is_furniture(lines: list[Line], blocks: list[Block], chars: np.ndarray) ->
         if block.tag in ("div", "section", "article", "form") and n_titles and 2 * size > text[-1]:
             return False
         is_menu = n_links > 1 and size - link_size < min(0.35 * size, 10 * n_links)
-        return block.is_furniture or (is_menu and block.tag not in (*_WHOLE_PAGE, "main") and not n_titles)
+        return block.is_furniture or (
+            is_menu and block.tag not in (*_WHOLE_PAGE, "main") and not n_titles
+        )
 
     furniture = list(filter(is_furniture, blocks))
     headers = {b for b in furniture if b.tag == "header" and b.container.tag in ("article", "main")}
@@ -132,12 +136,18 @@ def _holder(line: Line) -> Block:
 
 
 def _markup_bonus(lines: list[Line], blocks: list[Block], is_candidate: np.ndarray) -> np.ndarray:
-    titles = (_holder(line) for line, counts in zip(lines, is_candidate) if counts and line.block.tag == "h1")
+    titles = (
+        _holder(line)
+        for line, counts in zip(lines, is_candidate)
+        if counts and line.block.tag == "h1"
+    )
     in_story = _covered((block for block in blocks if block.tag in ("article", "main")), len(lines))
     return MARKUP_BONUS ** (in_story.astype(int) + _covered(titles, len(lines)))
 
 
-def _content_region(lines: list[Line], content: np.ndarray, is_candidate: np.ndarray) -> tuple[int, int]:
+def _content_region(
+    lines: list[Line], content: np.ndarray, is_candidate: np.ndarray
+) -> tuple[int, int]:
     """The stretch of lines of the element with the most ``content``, and of its like siblings."""
     numbers = np.flatnonzero(content).tolist()
     votes: Counter[Block] = Counter()
@@ -162,7 +172,9 @@ def _content_region(lines: list[Line], content: np.ndarray, is_candidate: np.nda
         is_prose = line.block.tag in _PROSE_TAGS and _holder(line) is outer
         return not is_candidate[number] or is_prose or _are_alike(_holder(line), best)
 
-    while first > 0 and lines[first].block.tag != "h1" and (belongs(first - 1) or lines[first - 1].block.tag == "h1"):
+    while first > 0 and lines[first].block.tag != "h1" and (
+        belongs(first - 1) or lines[first - 1].block.tag == "h1"
+    ):
         first -= 1
     while end < len(lines) and belongs(end):
         end += 1
@@ -171,5 +183,9 @@ def _content_region(lines: list[Line], content: np.ndarray, is_candidate: np.nda
 
 def _are_alike(one: Block, other: Block) -> bool:
     """Whether two blocks are sections, or elements of one class, side by side."""
-    is_same = (one.container, one.tag, one.style_class) == (other.container, other.tag, other.style_class)
-    return is_same and (one.tag == "section" or bool(one.style_class)) and one.tag not in _WHOLE_PAGE
+    is_same = (one.container, one.tag, one.style_class) == (
+        other.container, other.tag, other.style_class
+    )
+    return (
+        is_same and (one.tag == "section" or bool(one.style_class)) and one.tag not in _WHOLE_PAGE
+    )

@@ -24,16 +24,19 @@ UNSEEN = frozenset(
     "button select textarea label".split()
 )
 # The open elements that a start tag closes, besides a paragraph.
-IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
+IMPLIED_ENDS = {
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")
+}
 
 # Tags, roles, and words in a class or id, by which pages mark what surrounds their content.
 FURNITURE_TAGS = frozenset("nav header footer aside form dialog menu".split())
 FURNITURE_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
-    "discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply respond search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
+    "dialog discussion foot footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply respond "
+    "search share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -97,8 +100,12 @@ class LineParser(HTMLParser):
         if tag in BLOCKS:
             outer = self._open_blocks[-1]
             container = outer if outer.tag in CONTAINERS else outer.container
-            is_furniture = tag in FURNITURE_TAGS or (bool(named) and _is_named_furniture(tag, named))
-            self.blocks.append(Block(tag, named.get("class", ""), is_furniture, container, len(self.lines)))
+            is_furniture = tag in FURNITURE_TAGS or (
+                bool(named) and _is_named_furniture(tag, named)
+            )
+            self.blocks.append(
+                Block(tag, named.get("class", ""), is_furniture, container, len(self.lines))
+            )
             self._open_blocks.append(self.blocks[-1])
 
     def handle_endtag(self, tag):
@@ -153,7 +160,9 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _is_named_furniture(tag: str, attributes: dict[str, str]) -> bool:
     """Ids count only on containers and lists: a heading's id is usually its own words."""
-    names = ("class", "role", "id") if tag in CONTAINERS or tag in ("ul", "ol") else ("class", "role")
+    names = (
+        ("class", "role", "id") if tag in CONTAINERS or tag in ("ul", "ol") else ("class", "role")
+    )
     named = _STATE_CLASS.sub("", " ".join(attributes.get(name, "") for name in names))
     is_named = not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PARTS.findall(named)))
     return is_named and tag not in ("html", "body", "main", "h1")

@@ -97,7 +97,9 @@ def importance_weights(raw: DataFrame, target: DataFrame, bits: int = BUCKET_BIT
             )
 
     with broadcast(raw.sparkSession, ratios) as shared:
-        return checkpoint(map_batches(raw, weigh, "doc_id long, n_features long, log_weight double"))
+        return checkpoint(
+            map_batches(raw, weigh, "doc_id long, n_features long, log_weight double")
+        )
 
 
 def resample(raw: DataFrame, target: DataFrame, share: float, seed: int = 42) -> DataFrame:
@@ -122,7 +124,11 @@ def _among_top(keyed: DataFrame, k: int) -> Column:
     rank, tie = -F.col("sampling_key"), F.coalesce("doc_id", F.lit(2**63 - 1))
     ranked = keyed.groupBy(rank.alias("rank"), tie.alias("tie")).count()
     last = rows_at(
-        checkpoint(ranked), ["rank", "tie"], [], "count", lambda start, end, _: (start < k) & (end >= k)
+        checkpoint(ranked),
+        ["rank", "tie"],
+        [],
+        "count",
+        lambda start, end, _: (start < k) & (end >= k),
     ).collect()[0]
     return (rank < last["rank"]) | ((rank == last["rank"]) & (tie <= last["tie"]))
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tabscore.cluster import spread, together
 from tabscore.functions.literals import array_of, look_up
+from tabscore.functions.runs import offsets_of, ranges
 from tabscore.llm import crf
-from tabscore.llm.arrays import offsets_of, ranges, split_words, text_blocks
+from tabscore.llm.arrays import split_words, text_blocks
 from tabscore.llm.expressions import or_empty, uniform_draw
 from tabscore.operators.batches import Batches, map_batches, sum_arrays, values_of
 
@@ -69,7 +70,9 @@ def fit_languages(
     shares = (counts.sum(axis=0) + 1) / (counts.sum() + len(sizes))
 
     words, owners = split_words(sample["text"].combine_chunks())
-    features, languages = crf.WordFeatures.of(_letters(words)), values_of(sample, "language")[owners]
+    features, languages = (
+        crf.WordFeatures.of(_letters(words)), values_of(sample, "language")[owners]
+    )
     # A word in new text has not counted itself, so a training word must not either.
     others = np.maximum(counts[features.entries] - np.eye(len(sizes))[languages], 0)
     chains = _spliced_chains(len(words), np.random.default_rng(seed))
@@ -103,12 +106,16 @@ def _count_lexicon(numbered: DataFrame, n_languages: int) -> np.ndarray:
 
 def _excerpts(numbered: DataFrame, sizes: list[int], max_rows: int, seed: int) -> pa.Table:
     """Excerpts of about equally many rows of each language, ``max_rows`` in all at most."""
-    rank = uniform_draw("text", "language sample", seed) * array_of(sizes, "long")[F.col("language")]
+    rank = (
+        uniform_draw("text", "language sample", seed) * array_of(sizes, "long")[F.col("language")]
+    )
     room = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
     start = (uniform_draw("text", "excerpt", seed) * room).cast("int") + 1
     return (
         numbered.where(rank <= max_rows / len(sizes))
-        .select(rank.alias("rank"), "language", F.substring("text", start, EXCERPT_CHARS).alias("text"))
+        .select(
+            rank.alias("rank"), "language", F.substring("text", start, EXCERPT_CHARS).alias("text")
+        )
         .orderBy("rank", "language")
         .limit(max_rows)
         .toArrow()
@@ -128,8 +135,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``spans`` are the runs of words with the same likeliest language. ``lang_pred`` is the language
     with the largest expected share of the words that hold a letter, and ``score`` is that share;
-    ties go to the first in sorted order. A null text or one without a letter gives ``und``, 0 and no
-    spans, as does every text if the model has learned no language. A text of any length is one
+    ties go to the first in sorted order. A null text or one without a letter gives ``und``, 0 and
+    no spans, as does every text if the model has learned no language. A text of any length is one
     chain. Repeated rows and rows without an id each get a row. Other columns are ignored, and an
     empty table gives an empty result.
     """
@@ -178,7 +185,9 @@ def _tag(block: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
     )
 
 
-def _spans(tags: np.ndarray, owners: np.ndarray, has_letter: np.ndarray, names: pa.Array) -> pa.Array:
+def _spans(
+    tags: np.ndarray, owners: np.ndarray, has_letter: np.ndarray, names: pa.Array
+) -> pa.Array:
     """For each text that has a letter, its runs of equal tags."""
     starts = np.flatnonzero(np.diff(tags, prepend=-1) | np.diff(owners, prepend=-1))
     sizes = np.diff(starts, append=len(tags))

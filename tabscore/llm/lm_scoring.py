@@ -2,8 +2,8 @@
 
 Spark counts every byte n-gram of the training texts exactly. That table is all that training needs:
 its bits fill the hashed counters, and shards of it, in random order, train mixers online, which are
-then averaged (McDonald, Hall and Mann, 2010). Scoring is a scan with a model of fixed size, and each
-block of texts prices its distinct n-grams once. Texts are never shuffled.
+then averaged (McDonald, Hall and Mann, 2010). Scoring is a scan with a model of fixed size, and
+each block of texts prices its distinct n-grams once. Texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.cluster import broadcast, checkpoint, spread, task_slots
-from tabscore.llm.arrays import bytes_of, offsets_of, split_words, text_blocks
+from tabscore.functions.runs import offsets_of
+from tabscore.llm.arrays import bytes_of, split_words, text_blocks
 from tabscore.llm.context_mixing import Contexts, Mixer, evidence
 from tabscore.llm.expressions import or_empty
 from tabscore.llm.unigrams import (
@@ -82,7 +83,9 @@ def count_grams(training: DataFrame, contexts: Contexts) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         for counted in enlarged(count_blocks(batches), rows=2_000_000):
-            summed = pa.table(counted).group_by("gram", use_threads=False).aggregate([("times", "sum")])
+            summed = (
+                pa.table(counted).group_by("gram", use_threads=False).aggregate([("times", "sum")])
+            )
             yield from summed.rename_columns({"times_sum": "times"}).to_batches()
 
     partial = map_batches(training.select(or_empty("text")), count, "gram long, times long")
@@ -97,7 +100,9 @@ def fit_mixing_model(training: DataFrame, contexts: Contexts = Contexts()) -> Mi
     def fill(batches: Batches) -> np.ndarray:
         counters = np.zeros(shape)
         for batch in batches:
-            contexts.count(counters, values_of(batch, "gram").view(np.uint64), values_of(batch, "times"))
+            contexts.count(
+                counters, values_of(batch, "gram").view(np.uint64), values_of(batch, "times")
+            )
         return counters
 
     counters = sum_arrays(grams.coalesce(task_slots(spark)), fill, shape).astype(np.float32)
@@ -112,14 +117,20 @@ def _fit_mixer(grams: DataFrame, counters: np.ndarray, contexts: Contexts) -> Mi
     turns = F.ceil(F.col("times") / (4 * n_bytes / n_grams))
     n_learners = max(MIN_LEARNERS, math.ceil(n_grams / GRAMS_PER_LEARNER))
     stream = (
-        grams.select("gram", (F.col("times") / turns).alias("times"), F.explode(F.sequence(F.lit(1), turns)).alias("turn"))
+        grams.select(
+            "gram",
+            (F.col("times") / turns).alias("times"),
+            F.explode(F.sequence(F.lit(1), turns)).alias("turn"),
+        )
         .select("gram", "times", F.xxhash64("gram", "turn").alias("draw"))
         .withColumn("learner", F.pmod("draw", F.lit(n_learners)))
     )
 
     def learn(shard: pa.Table) -> pa.Table:
         shard, mixer = shard.sort_by("draw"), Mixer(contexts)
-        mixer.learn(shared.value, values_of(shard, "gram").view(np.uint64), values_of(shard, "times"))
+        mixer.learn(
+            shared.value, values_of(shard, "gram").view(np.uint64), values_of(shard, "times")
+        )
         return pa.table({"number": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
     with broadcast(grams.sparkSession, counters) as shared:
@@ -147,7 +158,9 @@ def score_texts(
     """
     texts = spread(
         documents.select(
-            F.col("doc_id").cast("long"), or_empty("text"), is_training.eqNullSafe(True).alias("is_training")
+            F.col("doc_id").cast("long"),
+            or_empty("text"),
+            is_training.eqNullSafe(True).alias("is_training"),
         )
     )
     unigrams = fit_unigrams(texts, max_frequent_bytes)
@@ -166,7 +179,9 @@ def score_texts(
             yield pa.record_batch(columns | score_frequent_words(*words, frequent))
 
     with broadcast(documents.sparkSession, (model, unigrams.frequent)) as shared:
-        scored = map_batches(texts, score, f"doc_id long, n_bytes long, bits double, {PARTIAL_SCORES}")
+        scored = map_batches(
+            texts, score, f"doc_id long, n_bytes long, bits double, {PARTIAL_SCORES}"
+        )
         partial = checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
     return finish_scores(partial, "row", unigrams).select(
         "doc_id",

@@ -72,15 +72,15 @@ def mix(
     tokens: str = "n_tokens",
     seed: int = 42,
 ) -> DataFrame:
-    """Add ``probability`` and ``kept``, so that the kept ``keep_share`` of tokens meets the margins.
+    """Add ``probability`` and ``kept``, to draw a ``keep_share`` of tokens that meets the margins.
 
     No document is repeated. A value with too few tokens for its target gives all that it has, and
     the others make up for it. If the margins cannot all be met, the first one prevails.
 
-    The draw depends only on ``doc_id`` and ``seed``, so repeated rows, and rows without an id, share
-    a draw. Null counts of tokens are 0; such rows, like empty texts, are drawn with their cell. Other
-    columns are carried along, except that those with the two new names are replaced. An empty table
-    gives an empty result.
+    The draw depends only on ``doc_id`` and ``seed``, so repeated rows, and rows without an id,
+    share a draw. Null counts of tokens are 0; such rows, like empty texts, are drawn with their
+    cell. Other columns are carried along, except that those with the two new names are replaced. An
+    empty table gives an empty result.
     """
     if not 0 < keep_share <= 1:
         raise ValueError(f"The share to keep must be above 0 and at most 1, not {keep_share}.")
@@ -168,7 +168,9 @@ def _rake_table(cells: DataFrame, margins: Sequence[Margin], keep_share: float)
     for _ in range(MAX_SWEEPS):
         cells = cells.withColumn("before", rate)
         for number in reversed(range(len(margins))):
-            summed = with_group_sums(cells, [f"value_{number}"], "_cell", drawn=F.col("tokens") * rate)
+            summed = with_group_sums(
+                cells, [f"value_{number}"], "_cell", drawn=F.col("tokens") * rate
+            )
             scaled = F.col("weight") * F.coalesce(F.try_divide(f"goal_{number}", "drawn"), F.lit(1))
             weight = F.least(F.greatest(scaled, F.lit(_LEAST_WEIGHT)), F.lit(_MOST_WEIGHT))
             weight = F.when(is_wanted, weight).otherwise(0.0)
@@ -181,7 +183,9 @@ def _rake_table(cells: DataFrame, margins: Sequence[Margin], keep_share: float)
 def _goal_table(cells: DataFrame, number: int, margin: Margin, budget: float) -> DataFrame:
     """The tokens wanted of each value of one margin."""
     value, supply = f"value_{number}", F.col("supply")
-    values = checkpoint(cells.groupBy(value, f"stated_{number}").agg(F.sum("tokens").alias("supply")))
+    values = checkpoint(
+        cells.groupBy(value, f"stated_{number}").agg(F.sum("tokens").alias("supply"))
+    )
     share = F.col(f"stated_{number}") * supply**margin.exponent
 
     def split(level: float) -> tuple[float, float]:

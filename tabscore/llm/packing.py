@@ -41,7 +41,9 @@ def pack_pieces(pieces: DataFrame, window: int = 2048, depth: int = 3) -> DataFr
 
     # Each pattern uses up a length or a least-squares count, so the window bounds the slots.
     slots = small_table(pieces.sparkSession, _slots(plan_packing(histogram, depth)), _SLOTS)
-    boxed = pieces.select("length", F.xxhash64("doc_id", "start").alias("draw"), F.struct("*").alias("piece"))
+    boxed = pieces.select(
+        "length", F.xxhash64("doc_id", "start").alias("draw"), F.struct("*").alias("piece")
+    )
     numbered = number_rows(boxed, ["draw"], ["length"], "number")
     rank = F.col("number") - F.col("_from")
     return (

@@ -8,10 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscore import storage
-from tabscore.cluster import new_folder
 from tabscore.llm.tables import read_corpus_table
 from tabscore.sources.tables import table_path
-from tabscore.sources.versions import VersionedFolder
+from tabscore.sources.versions import VersionedFolder, resumable_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -28,7 +27,7 @@ def run_stages(
     Given the same ``output`` again, a stage is skipped if it was finished from the same input files
     and after the same stages. Nothing is overwritten or removed.
     """
-    output = output or new_folder(spark, "corpus")
+    output = resumable_path(spark, output, "corpus")
     inputs = [table_path(data_dir, name) for name in ("documents", "labels")]
     history = [storage.signature(spark, path) for path in inputs if storage.exists(spark, path)]
     docs = read_corpus_table(spark, data_dir, "documents")

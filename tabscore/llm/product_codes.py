@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tabscore.llm.arrays import ranges
+from tabscore.functions.runs import ranges
 
 MIN_COORDINATES = 48
 MAX_BLOCK_WORDS = 2048
@@ -76,7 +76,7 @@ class ProductCode:
         return rows, np.concatenate([codes for *_, codes in parts])
 
     def _decode_few(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Extend prefixes block by block, as long as the best words to come can reach the height."""
+        """Extend prefixes block by block, while the best words to come can reach the height."""
         n_blocks, width, n_words = self.words.shape
         scores = points.reshape(-1, n_blocks, width).swapaxes(0, 1) @ self.words
         best = scores.max(axis=2)

@@ -2,8 +2,8 @@
 
 Mail archives and forums often lose their reply headers, but replies still quote what they answer.
 Each message is parsed into quote levels, its passages are normalised and hashed, and every quoted
-passage is joined to the latest earlier message that wrote it. Only hashes are shuffled for that, and
-a passage finds one source, not all, so a signature in a third of the messages makes no pairs.
+passage is joined to the latest earlier message that wrote it. Only hashes are shuffled for that,
+and a passage finds one source, not all, so a signature in a third of the messages makes no pairs.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ def parse_lines(text: Column) -> Column:
         def stays(line: Column, number: Column) -> Column:
             below, further = F.get(lines, number + 1), F.get(lines, number + 2)
             next_depth = F.when(_is_blank(below), further["depth"]).otherwise(below["depth"])
-            return ~((next_depth > line["depth"]) & line["body"].rlike(ATTRIBUTION)).eqNullSafe(True)
+            return (
+                ~((next_depth > line["depth"]) & line["body"].rlike(ATTRIBUTION)).eqNullSafe(True)
+            )
 
         return F.filter(lines, stays)
 
@@ -126,7 +128,9 @@ def _with_level_sizes(lines: Column) -> Column:
 
     def sized(level: Column) -> Column:
         total = F.aggregate(level["size"], F.lit(0), lambda so_far, size: so_far + size)
-        return let(total, lambda size: F.transform(level, lambda p: p.withField("level_size", size)))
+        return let(
+            total, lambda size: F.transform(level, lambda p: p.withField("level_size", size))
+        )
 
     def by_level(passages: Column) -> Column:
         def at(depth: Column) -> Column:
@@ -142,14 +146,15 @@ def build_conversations(
 ) -> DataFrame:
     """Thread ``(message_id, sent_at, role, text)`` into conversations without quotations.
 
-    Each message gives a row: ``conversation_id`` (its thread's first message), ``position`` in reply
-    order, ``reply_depth``, ``message_id``, ``parent_id``, ``quote_depth`` (above 1 if the message
-    quoted directly is missing), ``role`` and its own ``text``. Replies follow their parent, earlier
-    ones first. If ``scope`` names a column, such as a mailing list, links stay within its values.
+    Each message gives a row: ``conversation_id`` (its thread's first message), ``position`` in
+    reply order, ``reply_depth``, ``message_id``, ``parent_id``, ``quote_depth`` (above 1 if the
+    message quoted directly is missing), ``role`` and its own ``text``. Replies follow their parent,
+    earlier ones first. If ``scope`` names a column, such as a mailing list, links stay within its
+    values.
 
-    ``sent_at`` is a timestamp or a whole number; null is earliest, and ties go by id. A message that
-    quotes nothing known starts a conversation. A null text is empty, and texts of any length are
-    parsed whole. Of rows with one id, the earliest counts. Rows without an id are left out, as
+    ``sent_at`` is a timestamp or a whole number; null is earliest, and ties go by id. A message
+    that quotes nothing known starts a conversation. A null text is empty, and texts of any length
+    are parsed whole. Of rows with one id, the earliest counts. Rows without an id are left out, as
     nothing can refer to them. Other columns are ignored; an empty table gives an empty result.
     """
     sent_at = F.col("sent_at")

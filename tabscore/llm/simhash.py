@@ -13,7 +13,7 @@ first and dealt by their whole value instead, and no value has more owners than
 from __future__ import annotations
 
 import math
-from functools import cache, partial
+from functools import cache
 from itertools import combinations, repeat
 
 import numpy as np
@@ -61,7 +61,9 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     def measure(batches: Batches) -> Batches:
         for batch in batches:
             found = [fingerprint_of(text.as_py(), shingle_words) for text in batch["text"]]
-            yield batch.drop_columns("text").append_column("fingerprint", pa.array(found, pa.int64()))
+            yield batch.drop_columns("text").append_column(
+                "fingerprint", pa.array(found, pa.int64())
+            )
 
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary"))
     return map_batches(spread(texts), measure, "doc_id long, fingerprint long")
@@ -108,13 +110,14 @@ def ball_links(distinct: DataFrame, max_distance: int, variants_per_shard: int)
         4 * shuffle_width(distinct.sparkSession),
     )
     shard_bits = max(MIN_SHARD_BITS, math.ceil(math.log2(n_shards)))
-    bundles = _split_overfull(_bundles(distinct, reach, shard_bits), reach, shard_bits, variants_per_shard)
-    collide = partial(_collide, shard_bits=shard_bits, max_distance=max_distance)
+    bundles = _split_overfull(
+        _bundles(distinct, reach, shard_bits), reach, shard_bits, variants_per_shard
+    )
     # Each row stands for many variants, so these partitions must not be merged by their size.
     return (
         bundles.repartition(shuffle_width(distinct.sparkSession), "shard", "part")
         .groupBy("shard", "part")
-        .applyInArrow(lambda shard: collide(shard), "one long, other long")
+        .applyInArrow(lambda own: _collide(own, shard_bits, max_distance), "one long, other long")
     )
 
 
@@ -130,7 +133,7 @@ def _flips(first_bit: int, end_bit: int, most: int) -> np.ndarray:
 
 
 def _bundles(distinct: DataFrame, reach: int, shard_bits: int) -> DataFrame:
-    """A row for each shard that a ball touches: the bits ``flipped`` so far, and flips ``spare``."""
+    """A row for each shard that a ball touches: the bits ``flipped``, and the flips ``spare``."""
     masks = array_of(_flips(0, shard_bits, reach).tolist(), "bigint")
     variant = F.col("fingerprint").bitwiseXOR(F.col("flipped"))
     return distinct.withColumn("flipped", F.explode(masks)).withColumns(

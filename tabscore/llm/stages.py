@@ -23,7 +23,7 @@ from tabscore.llm.tokens import token_pieces
 
 SEQUENCE_TOKENS = 2048
 
-# Half of the tokens stay: equally many from each source, and rare languages and topics gain a little.
+# Half of the tokens stay: equally many from each source. Rare languages and topics gain a little.
 KEEP_SHARE = 0.5
 MARGINS = (Margin("source"), Margin("lang", exponent=0.7), Margin("topic", exponent=0.9))
 

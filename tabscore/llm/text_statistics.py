@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.llm.expressions import WORD, let, or_empty, positions, words_of
+from tabscore.llm.expressions import WORD, let, or_empty, words_of
 
 REPEAT_WINDOW = 5
 

@@ -65,7 +65,9 @@ def _walk(replies: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each ``stop``, the one ``back`` from it, and what that step adds to position and depth."""
     is_reply = F.col("parent_id").isNotNull()
     # A root counts as its own only sibling, so that roots do not form one huge group.
-    families = replies.withColumn("family", F.coalesce(_stop("parent_id", False), _stop("message_id", True)))
+    families = replies.withColumn(
+        "family", F.coalesce(_stop("parent_id", False), _stop("message_id", True))
+    )
     youngest = (
         replies.where(is_reply)
         .groupBy("parent_id")
@@ -105,6 +107,10 @@ def _double_back(stops: DataFrame) -> DataFrame:
         stops.withColumn("sought", F.coalesce("back", "stop"))
         .join(earlier, "sought")
         .select(
-            "stop", "earlier.back", "earlier.conversation_id", total("position"), total("reply_depth")
+            "stop",
+            "earlier.back",
+            "earlier.conversation_id",
+            total("position"),
+            total("reply_depth"),
         )
     )

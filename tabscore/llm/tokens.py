@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabscore.cluster import spread
-from tabscore.llm.arrays import bytes_of, offsets_of, ranges, text_blocks
+from tabscore.functions.runs import offsets_of, ranges
+from tabscore.llm.arrays import bytes_of, text_blocks
 from tabscore.llm.expressions import or_empty
 from tabscore.operators.batches import Batches, map_batches
 
@@ -109,7 +110,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 
 def _chunk_edges(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cuts at the edges of texts, before the space that leads a word, and before its stop or comma."""
+    """Cuts between texts, before the space that leads a word, and before its stop or comma."""
     is_edge = np.zeros(len(content) + 1, bool)
     spaces = np.flatnonzero(content[:-1] == ord(" "))
     is_edge[spaces[_BEGINS_INK[content[spaces + 1]]]] = True

@@ -1,8 +1,8 @@
 """An exact unigram model with add-one smoothing, as a yardstick for better models.
 
 The vocabulary grows with the corpus and stays a table. Only its frequent words, of which there can
-be no more than a fixed number, are looked up inside the tasks. The others are joined, and since they
-are rare, that join has no hot key.
+be no more than a fixed number, are looked up inside the tasks. The others are joined, and since
+they are rare, that join has no hot key.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint
-from tabscore.llm.arrays import offsets_of, split_words, text_blocks
+from tabscore.functions.runs import offsets_of
+from tabscore.llm.arrays import split_words, text_blocks
 from tabscore.operators.batches import Batches, map_batches, values_of
 
 MAX_FREQUENT_BYTES = 64 << 20
@@ -30,7 +31,7 @@ _BLOCK_BYTES = 12 << 20
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The training ``count`` of each ``word``; the frequent ones; and totals that include the end."""
+    """The training ``count`` of each ``word``; the frequent ones; and totals, ends included."""
 
     vocabulary: DataFrame
     frequent: pa.Table
@@ -48,12 +49,18 @@ def fit_unigrams(texts: DataFrame, max_frequent_bytes: int = MAX_FREQUENT_BYTES)
             encoded, is_training = words.dictionary_encode(), values_of(block, "is_training")
             uses, size = encoded.indices.to_numpy(), len(encoded.dictionary)
             counts = np.bincount(uses[is_training[owners]], minlength=size)
-            yield pa.record_batch({"word": encoded.dictionary, "count": counts, "uses": np.bincount(uses)})
+            yield pa.record_batch(
+                {"word": encoded.dictionary, "count": counts, "uses": np.bincount(uses)}
+            )
             # The empty word stands for the end of a text.
-            yield pa.record_batch({"word": [""], "count": [int(is_training.sum())], "uses": [block.num_rows]})
+            yield pa.record_batch(
+                {"word": [""], "count": [int(is_training.sum())], "uses": [block.num_rows]}
+            )
 
     vocabulary = checkpoint(
-        map_batches(texts.select("text", "is_training"), count, "word string, count long, uses long")
+        map_batches(
+            texts.select("text", "is_training"), count, "word string, count long, uses long"
+        )
         .groupBy("word")
         .agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
     )
@@ -93,7 +100,7 @@ def score_frequent_words(
 
 
 def finish_scores(partial: DataFrame, key: str, model: Unigrams) -> DataFrame:
-    """Add the rare words and the end to stored ``PARTIAL_SCORES``, whose rows ``key`` tells apart."""
+    """Add the rare words and the end to stored ``PARTIAL_SCORES`` with a unique ``key``."""
     rare = (
         partial.where(F.col("rare_words") != "")
         .select(key, F.explode(F.split("rare_words", " ")).alias("word"))
@@ -101,14 +108,18 @@ def finish_scores(partial: DataFrame, key: str, model: Unigrams) -> DataFrame:
         .groupBy(key)
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )
-    log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0)) + math.log10(model.n_texts + 1)
+    log_counts = (
+        F.col("log_counts") + F.coalesce("log_rare", F.lit(0)) + math.log10(model.n_texts + 1)
+    )
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
     return (
         partial.drop("rare_words")
         .join(rare, key, "left")
         .withColumns(
             {
-                "n_known": F.col("n_known") + F.coalesce("n_rare", F.lit(0)) + min(model.n_texts, 1),
+                "n_known": F.col("n_known") + F.coalesce(
+                    "n_rare", F.lit(0)
+                ) + min(model.n_texts, 1),
                 "train_tokens": F.lit(model.n_tokens).cast("long"),
                 "base_score": log_counts - F.col("n_tokens") * log_total,
             }
