@@ -3,8 +3,8 @@
 Identical vectors are first merged. Each distinct one is list-decoded to the filters that it passes,
 and ids are joined on filters. Caps shrink as the table grows, so most hold a single vector and are
 dropped before any vector moves. The others are verified by exact cosines, in tiles of bounded size,
-so a crowded cap is shared by many tasks. A pair counts only at its first common filter, and a tile
-returns counts and a spanning forest, never pairs.
+so a crowded cap is shared by many tasks. A pair counts only in the largest cap that holds both, and
+a tile returns counts and a spanning forest, never pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from tabscore.operators.skew import salted_join
 
 # How many unrelated vectors a cap holds on average.
 CAP_LOAD = 0.1
-TILE_ROWS = 512
+TILE_ROWS = 1024
 
 _TILE = ("filter", "low", "high")
 
@@ -76,9 +76,8 @@ def embedding_groups(
     code = ProductCode.design(
         dimension, CAP_LOAD / max(distinct.count(), 100), min_cosine, recall, seed
     )
-    found = checkpoint(
-        _verified(distinct, _decoded(distinct, code), dimension, min_cosine, tile_rows)
-    )
+    places = _places(_memberships(_decoded(distinct, code)), tile_rows)
+    found = checkpoint(_verified(distinct, places, dimension, min_cosine))
 
     components = connected_components(
         found.select(F.col("node").alias("one"), F.col("root").alias("other"))
@@ -111,7 +110,7 @@ def _units(batch: pa.RecordBatch, dimension: int) -> np.ndarray:
 
 
 def _decoded(distinct: DataFrame, code: ProductCode) -> DataFrame:
-    """A checkpoint of each node's ``filters``, in rising order."""
+    """A checkpoint of each node's ``filters``."""
     dimension = len(code.rotations[0])
 
     def decode(batches: Batches) -> Batches:
@@ -126,10 +125,11 @@ def _decoded(distinct: DataFrame, code: ProductCode) -> DataFrame:
         return checkpoint(map_batches(points, decode, "node long, filters array<long>"))
 
 
-def _shared_caps(decoded: DataFrame, tile_rows: int) -> DataFrame:
-    """Each node's ``caps``: the filters that it shares, with the blocks their members are cut into.
+def _memberships(decoded: DataFrame) -> DataFrame:
+    """A row for each node in each cap that it shares, with its ``earlier`` caps and its ``home``.
 
-    Of filters with the very same members, only the first can be a pair's first common filter.
+    Caps rank by falling size, and a node's home is its first. Of caps with the very same members,
+    one is enough.
     """
     passes = decoded.select("node", F.explode("filters").alias("filter"))
     membership = [F.bit_xor(F.xxhash64(F.lit(n), "node")).alias(f"members_{n}") for n in range(2)]
@@ -139,24 +139,57 @@ def _shared_caps(decoded: DataFrame, tile_rows: int) -> DataFrame:
         .where(F.col("size") > 1)
         .groupBy("size", "members_0", "members_1")
         .agg(F.min("filter").alias("filter"))
-        .select("filter", F.ceil(F.col("size") / tile_rows).alias("n_blocks"))
     )
-    joined = salted_join(passes, caps, ["filter"], "node")
-    return joined.groupBy("node").agg(F.collect_list(F.struct("filter", "n_blocks")).alias("caps"))
+    ranked = F.sort_array(F.collect_list(F.struct("size", "filter")), asc=False).alias("caps")
+    by_node = checkpoint(salted_join(passes, caps, ["filter"], "node").groupBy("node").agg(ranked))
+    return by_node.select("node", "caps", F.posexplode("caps").alias("rank", "cap")).select(
+        "node",
+        "cap.*",
+        F.col("caps")[0].alias("home"),
+        F.slice("caps.filter", 1, F.col("rank")).alias("earlier"),
+    )
+
+
+def _places(memberships: DataFrame, tile_rows: int) -> DataFrame:
+    """Cut each cap into blocks. A member of ``block`` meets the blocks below ``n_partners``.
+
+    A crowd passes dozens of filters together, but should be compared once. So the members that are
+    at home in one and the same earlier cap are ``settled`` among themselves, and meet only the
+    rest.
+    """
+    largest = F.max(F.struct("home", "count"))
+    is_earlier = F.col("home.filter") != F.col("filter")
+    settled = (
+        memberships.where(is_earlier)
+        .groupBy("filter", "home")
+        .count()
+        .groupBy("filter")
+        .agg(largest.alias("settled"))
+    )
+    is_settled = F.col("home").eqNullSafe(F.col("settled.home"))
+    n_settled, draw = F.coalesce("settled.count", F.lit(0)), F.xxhash64("filter", "node")
+    open_blocks = F.ceil((F.col("size") - n_settled) / tile_rows)
+    settled_blocks = F.ceil(n_settled / tile_rows)
+    block = F.when(is_settled, open_blocks + F.pmod(draw, settled_blocks))
+    return (
+        salted_join(memberships, settled, ["filter"], "node", "left")
+        .where(open_blocks > 0)
+        .select(
+            "node",
+            "filter",
+            "earlier",
+            block.otherwise(F.pmod(draw, open_blocks)).alias("block"),
+            (open_blocks + F.when(is_settled, 0).otherwise(settled_blocks)).alias("n_partners"),
+        )
+    )
 
 
 def _verified(
-    distinct: DataFrame, decoded: DataFrame, dimension: int, min_cosine: float, tile_rows: int
+    distinct: DataFrame, places: DataFrame, dimension: int, min_cosine: float
 ) -> DataFrame:
     """Per tile and linked node: the ``n_links`` found there, and a ``root`` that it reaches."""
-    placed = (
-        _shared_caps(decoded, tile_rows)
-        .join(decoded, "node")
-        .join(distinct.drop("digest"), "node")
-        .select("node", "copies", "embedding", "filters", F.inline("caps"))
-        .withColumn("block", F.pmod(F.xxhash64("filter", "node"), F.col("n_blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    )
+    partners = F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))
+    placed = places.join(distinct.drop("digest"), "node").withColumn("partner", partners)
     tiles = placed.select(
         "filter",
         F.least("block", "partner").alias("low"),
@@ -165,7 +198,7 @@ def _verified(
         "node",
         "copies",
         "embedding",
-        F.slice("filters", 1, F.expr("int(array_position(filters, filter)) - 1")).alias("earlier"),
+        "earlier",
     )
 
     def verify(batches: Batches) -> Batches:
