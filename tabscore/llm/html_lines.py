@@ -151,11 +151,7 @@ class LineParser(HTMLParser):
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_INVISIBLE.search(attributes.get("style", "")))
-    )
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
 
 
 def _is_named_furniture(tag: str, attributes: dict[str, str]) -> bool:

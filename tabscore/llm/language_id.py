@@ -105,7 +105,7 @@ def _count_lexicon(numbered: DataFrame, n_languages: int) -> np.ndarray:
 
 
 def _excerpts(numbered: DataFrame, sizes: list[int], max_rows: int, seed: int) -> pa.Table:
-    """Excerpts of about equally many rows of each language, ``max_rows`` in all at most."""
+    """At most ``max_rows`` excerpts, about equally many of each language. Copies count once."""
     rank = (
         uniform_draw("text", "language sample", seed) * array_of(sizes, "long")[F.col("language")]
     )
@@ -116,6 +116,7 @@ def _excerpts(numbered: DataFrame, sizes: list[int], max_rows: int, seed: int) -
         .select(
             rank.alias("rank"), "language", F.substring("text", start, EXCERPT_CHARS).alias("text")
         )
+        .distinct()
         .orderBy("rank", "language")
         .limit(max_rows)
         .toArrow()
