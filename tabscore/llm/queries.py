@@ -11,9 +11,10 @@ from tabscore.llm.html_extraction import extract_main_text
 from tabscore.llm.importance_resampling import resample_like_labels
 from tabscore.llm.language_id import fit_languages, identify_languages
 from tabscore.llm.lm_scoring import score_texts
+from tabscore.llm.packing import pack_pieces
 from tabscore.llm.quality_rules import judge_quality
 from tabscore.llm.simhash import simhash_groups
-from tabscore.llm.stages import draw_mixture, pack_sequences
+from tabscore.llm.stages import SEQUENCE_TOKENS, checked_pieces, draw_mixture
 from tabscore.llm.tables import read_corpus_table
 
 
@@ -45,8 +46,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, cut into pieces and placed in sequences of 2,048 tokens."""
-    return pack_sequences(spark, _documents(spark, data_dir), data_dir)
+    """Where the pieces of all documents lie in sequences of 2,048 tokens, without their ids."""
+    return pack_pieces(checked_pieces(_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,11 +61,15 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the sequences, with a checksum of its ids."""
-    pieces = token_pieces(docs, SEQUENCE_TOKENS).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    """Every document's token ``ids`` in pieces, each with its place in a training sequence."""
+    return pack_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
+
+
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """``token_pieces`` that fit a sequence, with a checksum of their ids."""
+    return token_pieces(docs, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
     )
-    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def draw_mixture(docs: DataFrame) -> DataFrame:
