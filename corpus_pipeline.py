@@ -1,11 +1,17 @@
-"""From a folder of raw documents to packed training sequences, in five stages."""
+"""From a folder of raw documents to packed training sequences, in five stages.
+
+Run it as ``spark-submit corpus_pipeline.py --tables FOLDER --output FOLDER``.
+"""
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.llm import stages
 from tabscore.llm.pipeline import run_stages
+from tabscore.session import build_session
 
 STAGES = [
     ("quality_rules", stages.apply_quality_rules),
@@ -19,3 +25,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``. With ``output``, a rerun resumes."""
     return run_stages(spark, STAGES, sf_dir, output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("--tables", required=True, help="holds documents and labels, as Parquet")
+    parser.add_argument("--output", required=True, help="gets a table for each stage")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
