@@ -5,7 +5,7 @@ All folders go through the same Spark stages, grouped by ``folder_id``.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,13 +69,8 @@ def train_folders(files: DataFrame, output: VersionedFolder) -> DataFrame:
     predictions = _decided(score_groups(to_score, terms, "folder_id", "subset", "label"))
 
     untrained = raw.files().select(*FOLDER).subtract(trainable)
-    rejected = reduce(
-        lambda one, other: one.unionByName(other, allowMissingColumns=True),
-        [
-            usable.quarantine(),
-            templates.quarantine(),
-            untrained.withColumn("reason", F.lit("untrainable folder")),
-        ],
+    rejected = usable.quarantine().unionByName(templates.quarantine()).unionByName(
+        untrained.withColumn("reason", F.lit("untrainable folder")), allowMissingColumns=True
     )
     valid, submit = (predictions.where(F.col("dataset") == name) for name in ("valid", "submit"))
     with output.publish() as folder:
@@ -191,5 +186,5 @@ def _report_quality(valid: DataFrame, folder: str) -> None:
         "confusion_matrix": confusion_matrix(counts, FOLDER),
         "classification_report": classification_report(counts, FOLDER),
     }
-    for name, table in reports.items():
-        write_csv(table, f"{folder}/report/{name}")
+    steps = [partial(write_csv, rows, f"{folder}/report/{name}") for name, rows in reports.items()]
+    together(valid.sparkSession, *steps)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint
@@ -15,7 +15,7 @@ from tabscore.models.logistic import score_linear
 from tabscore.models.trees import gain_importances, with_leaf
 from tabscore.operators.decisions import DEFAULT_THRESHOLD
 from tabscore.operators.features import with_boosting_features
-from tabscore.operators.importance import normalise, ranked
+from tabscore.operators.ordering import whole
 from tabscore.operators.splits import stratified_split
 from tabscore.plans.census import (
     BOOSTING_FEATURES,
@@ -84,7 +84,11 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the stored boosted model's features by their total split gain."""
-    return ranked(normalise(gain_importances(stored_nodes(spark, data_dir, "gbm"))))
+    gains = gain_importances(stored_nodes(spark, data_dir, "gbm")).where(F.col("importance") > 0)
+    # One row for each feature is left, so a plain window will do.
+    falling = Window.orderBy(F.desc("importance"), "feature")
+    share = F.col("importance") / F.sum("importance").over(whole(falling))
+    return gains.withColumns({"importance_norm": share, "rank_no": F.row_number().over(falling)})
 
 
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
