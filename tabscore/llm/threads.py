@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,15 +45,17 @@ def reply_order(replies: DataFrame, order: Sequence[str]) -> DataFrame:
     The rows form a forest and carry a ``RANGE`` along ``order``, which ends in ``message_id`` and
     ranks siblings. A depth-first walk enters and leaves each message once, and each of its stops
     knows the stop before. Pointer doubling sums the steps back to the root (Tarjan and Vishkin,
-    1985), in about log2 of the largest thread's size joins, none of which has a frequent key.
+    1985), in about log2 of the largest thread's size joins, none of which has a frequent key. A
+    thread that is done drops out, so one long thread does not make the others pay.
     """
-    stops = checkpoint(_walk(replies, order))
+    stops, done = checkpoint(_walk(replies, order)), []
     is_entry = ~F.col("stop.is_exit")
     while not stops.where(is_entry & F.col("back").isNotNull()).isEmpty():
-        stops = checkpoint(_double_back(stops))
-    return stops.where(is_entry).select(
-        "stop.message_id", "conversation_id", "position", "reply_depth"
-    )
+        doubled = checkpoint(_double_back(stops))
+        done.append(doubled.where("is_done").drop("is_done"))
+        stops = doubled.where(~F.col("is_done")).drop("is_done")
+    entries = reduce(DataFrame.unionByName, done, stops).where(is_entry)
+    return entries.select("stop.message_id", "conversation_id", "position", "reply_depth")
 
 
 def _stop(message: Column | str, is_exit: bool) -> Column:
@@ -96,21 +99,16 @@ def _walk(replies: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _double_back(stops: DataFrame) -> DataFrame:
-    """Let every stop point twice as far back. One that has reached its root looks itself up."""
-    earlier = stops.select(F.col("stop").alias("sought"), F.struct("*").alias("earlier"))
-    is_open = F.col("back").isNotNull()
-
-    def total(name: str) -> Column:
-        return (F.col(name) + F.when(is_open, F.col("earlier")[name]).otherwise(0)).alias(name)
+    """Let every stop point twice as far back.
 
-    return (
-        stops.withColumn("sought", F.coalesce("back", "stop"))
-        .join(earlier, "sought")
-        .select(
-            "stop",
-            "earlier.back",
-            "earlier.conversation_id",
-            total("position"),
-            total("reply_depth"),
-        )
-    )
+    One that has reached its root ``is_done`` once no stop points to it, for none will again.
+    """
+    targets = stops.select(F.col("stop").alias("sought"), F.struct("*").alias("target"))
+    seekers = stops.select(F.col("back").alias("sought"), F.struct("*").alias("seeker"))
+    target, seeker = F.col("target"), F.col("seeker")
+    moved = target.withField("stop", seeker["stop"]).withField("is_done", F.lit(False))
+    for name in ("position", "reply_depth"):
+        moved = moved.withField(name, target[name] + seeker[name])
+    arrived = F.when(target["back"].isNull(), target.withField("is_done", seeker.isNull()))
+    both = F.array_compact(F.array(F.when(seeker.isNotNull(), moved), arrived))
+    return targets.join(seekers.dropna(subset="sought"), "sought", "left").select(F.inline(both))
