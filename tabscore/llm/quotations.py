@@ -20,7 +20,6 @@ QUOTE_MARKS = r"^[ \t]*+>[ \t>]*+"
 # How mail programs introduce a quotation, in English, French, German and Spanish.
 ATTRIBUTION = r"(?iuU)\b(?:wrote|writes|a écrit|schrieb\b.{0,120}|escribió)\s*+:\s*+$"
 
-_SENTENCE_END = r"(?<=[.!?])\s++"
 _SENT_ORDER = ["sent_at", "message_id"]
 
 
@@ -69,16 +68,13 @@ def hashed_passages(lines: Column) -> Column:
         above = F.get(lines, number - 1)
         return (number == 0) | (above["depth"] != lines[number]["depth"]) | _is_blank(above)
 
-    def of_paragraph(paragraph: Column) -> Column:
-        sentences = F.split(F.array_join(paragraph["body"], " "), _SENTENCE_END)
-        normalised = F.transform(
-            F.array_union(paragraph["body"], sentences),
-            lambda text: F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]++", "")),
-        )
+    def hashed(normalised: Column, depth: Column) -> Column:
+        own_lines = F.split(F.replace(normalised, F.lit(".")), "\n")
+        sentences = F.split(F.replace(normalised, F.lit("\n")), r"\.")
         return F.transform(
-            F.array_remove(normalised, ""),
+            F.array_remove(F.concat(own_lines, sentences), ""),
             lambda text: F.struct(
-                paragraph[0]["depth"].alias("depth"),
+                depth.alias("depth"),
                 F.xxhash64(text).alias("passage"),
                 F.length(text).alias("size"),
             ),
@@ -87,26 +83,32 @@ def hashed_passages(lines: Column) -> Column:
     def of_paragraphs(starts: Column) -> Column:
         def at(start: Column, rank: Column) -> Column:
             end = F.coalesce(F.get(starts, rank + 1), F.size(lines))
-            return let(F.slice(lines, start + 1, end - start), of_paragraph)
+            paragraph = F.array_join(F.slice(lines, start + 1, end - start)["body"], "\n")
+            return let(_normalised(paragraph), lambda text: hashed(text, lines[start]["depth"]))
 
         return F.array_distinct(F.flatten(F.transform(starts, at)))
 
     return let(F.filter(positions(F.size(lines)), opens_paragraph), of_paragraphs)
 
 
+def _normalised(text: Column) -> Column:
+    """Lower-cased letters and digits, with line breaks and with a full stop after each sentence."""
+    for old, new in {" ": "", ",": "", "!": ".", "?": "."}.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.lower(F.regexp_replace(text, r"[^a-z.\n\p{L}\p{N}]++", ""))
+
+
 def _is_blank(line: Column) -> Column:
     return ~line["body"].rlike(r"\S")
 
 
-def link_quotations(messages: DataFrame, min_match: int) -> DataFrame:
+def _parents(messages: DataFrame, min_match: int) -> DataFrame:
     """``(message_id, parent_id, quote_depth)`` for the messages whose quotations have a source.
 
     The parent is the source at the shallowest level, then the one with the most matched characters,
     then the latest. A source needs ``min_match`` characters, or all that its level quotes.
     """
-    passages = messages.select(
-        *_SENT_ORDER, RANGE, "scope", F.inline(let(parse_lines(F.col("text")), _with_level_sizes))
-    )
+    passages = messages.select(*_SENT_ORDER, RANGE, "scope", F.inline("passages"))
     scoped = passages.withColumn("passage", F.xxhash64("scope", "passage")).drop("scope")
     writer = F.when(F.col("depth") == 0, F.struct(*_SENT_ORDER))
     # Within a message its quotations come first, so that none is traced to the message itself.
@@ -160,20 +162,25 @@ def build_conversations(
     sent_at = F.col("sent_at")
     if dict(messages.dtypes)["sent_at"].startswith("timestamp"):
         sent_at = F.unix_micros(sent_at.cast("timestamp"))
-    message = F.struct(
-        F.coalesce(sent_at.cast("long"), F.lit(-(2**62))).alias("sent_at"),
-        or_empty("text"),
-        "role",
-        F.xxhash64(scope or F.lit(0)).alias("scope"),
+    message = let(
+        parse_lines(or_empty("text")),
+        lambda lines: F.struct(
+            F.coalesce(sent_at.cast("long"), F.lit(-(2**62))).alias("sent_at"),
+            own_text(lines).alias("text"),
+            F.col("role").alias("role"),
+            F.xxhash64(scope or F.lit(0)).alias("scope"),
+            _with_level_sizes(lines).alias("passages"),
+        ),
     )
     distinct = checkpoint(
         messages.where(F.col("message_id").isNotNull())
+        .select("message_id", message.alias("message"))
         .groupBy("message_id")
-        .agg(F.min(message).alias("message"))
+        .agg(F.min("message").alias("message"))
         .select("message_id", "message.*")
     )
     ranged = with_ranges(distinct, _SENT_ORDER)
-    parents = link_quotations(ranged, min_match)
+    parents = _parents(ranged, min_match)
     replies = checkpoint(ranged.select(*_SENT_ORDER, RANGE).join(parents, "message_id", "left"))
     return (
         reply_order(replies, _SENT_ORDER)
@@ -187,6 +194,6 @@ def build_conversations(
             "parent_id",
             "quote_depth",
             "role",
-            let(parse_lines(F.col("text")), own_text).alias("text"),
+            "text",
         )
     )
