@@ -148,12 +148,10 @@ def fit_weights(
             emissions, np.arange(len(words)), sizes, weights.transitions
         )
         errors = truth[languages[words]] - marginals
-        observed = (
-            truth[languages[batch[:, :-1].ravel()]].T @ truth[languages[batch[:, 1:].ravel()]]
-        )
+        before, after = (truth[languages[part.ravel()]] for part in (batch[:, :-1], batch[:, 1:]))
         buckets, uses = np.unique(own.spelling, return_inverse=True)
         per_use = np.repeat(errors.T, np.diff(own.offsets), axis=1)
         ascend("spelling", np.array([np.bincount(uses, row) for row in per_use]), np.s_[:, buckets])
         ascend("lexicon", lexical[words].T @ errors)
-        ascend("transitions", observed - expected)
+        ascend("transitions", before.T @ after - expected)
     return weights

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -94,31 +95,32 @@ def _covered(blocks: Iterable[Block], n_lines: int) -> np.ndarray:
 
 
 def _is_furniture(lines: list[Line], blocks: list[Block], chars: np.ndarray) -> np.ndarray:
-    """Lines in blocks that are marked as furniture, or that are mostly several links.
+    """Lines in blocks that are marked as furniture, or that are mostly links and have no prose.
 
     A mark is disregarded on a wrapper that holds a title and most of the page's text, and on the
     headings in an article's own header.
     """
-    text, linked, links, titles = (
+    totals = [
         offsets_of(values).tolist()
         for values in (
             chars,
             [line.link_chars for line in lines],
             [line.n_links for line in lines],
             [line.block.tag == "h1" for line in lines],
+            [line.block.tag == "p" and not line.link_chars for line in lines],
         )
-    )
+    ]
+    page_size = chars.sum()
 
     def is_furniture(block: Block) -> bool:
-        size, link_size, n_links, n_titles = (
-            sums[block.end] - sums[block.first] for sums in (text, linked, links, titles)
+        size, link_size, n_links, n_titles, n_paragraphs = (
+            sums[block.end] - sums[block.first] for sums in totals
         )
-        if block.tag in ("div", "section", "article", "form") and n_titles and 2 * size > text[-1]:
+        if block.tag in ("div", "section", "article", "form") and n_titles and 2 * size > page_size:
             return False
-        is_menu = n_links > 1 and size - link_size < min(0.35 * size, 10 * n_links)
-        return block.is_furniture or (
-            is_menu and block.tag not in (*_WHOLE_PAGE, "main") and not n_titles
-        )
+        may_be_menu = not (n_titles or n_paragraphs) and block.tag not in (*_WHOLE_PAGE, "main")
+        is_mostly_links = n_links > 1 and size - link_size < min(0.35 * size, 10 * n_links)
+        return block.is_furniture or (may_be_menu and is_mostly_links)
 
     furniture = list(filter(is_furniture, blocks))
     headers = {b for b in furniture if b.tag == "header" and b.container.tag in ("article", "main")}
@@ -128,7 +130,7 @@ def _is_furniture(lines: list[Line], blocks: list[Block], chars: np.ndarray) ->
 
 
 def _holder(line: Line) -> Block:
-    """The nearest container that holds more than this one line, or that is a whole story."""
+    """The container of a line. A ``div`` with just this line counts as its paragraph."""
     block = line.block if line.block.tag in CONTAINERS else line.block.container
     if block is line.block and block.end - block.first == 1 and block.tag == "div":
         return block.container
@@ -172,9 +174,10 @@ def _content_region(
         is_prose = line.block.tag in _PROSE_TAGS and _holder(line) is outer
         return not is_candidate[number] or is_prose or _are_alike(_holder(line), best)
 
-    while first > 0 and lines[first].block.tag != "h1" and (
-        belongs(first - 1) or lines[first - 1].block.tag == "h1"
-    ):
+    def is_title(number: int) -> bool:
+        return lines[number].block.tag == "h1"
+
+    while first > 0 and not is_title(first) and (belongs(first - 1) or is_title(first - 1)):
         first -= 1
     while end < len(lines) and belongs(end):
         end += 1
@@ -183,9 +186,7 @@ def _content_region(
 
 def _are_alike(one: Block, other: Block) -> bool:
     """Whether two blocks are sections, or elements of one class, side by side."""
-    is_same = (one.container, one.tag, one.style_class) == (
-        other.container, other.tag, other.style_class
-    )
-    return (
-        is_same and (one.tag == "section" or bool(one.style_class)) and one.tag not in _WHOLE_PAGE
-    )
+    if one.tag in _WHOLE_PAGE or not (one.tag == "section" or one.style_class):
+        return False
+    kind = attrgetter("container", "tag", "style_class")
+    return kind(one) == kind(other)

@@ -156,9 +156,9 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _is_named_furniture(tag: str, attributes: dict[str, str]) -> bool:
     """Ids count only on containers and lists: a heading's id is usually its own words."""
-    names = (
-        ("class", "role", "id") if tag in CONTAINERS or tag in ("ul", "ol") else ("class", "role")
-    )
+    names = ["class", "role"]
+    if tag in CONTAINERS or tag in ("ul", "ol"):
+        names.append("id")
     named = _STATE_CLASS.sub("", " ".join(attributes.get(name, "") for name in names))
     is_named = not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PARTS.findall(named)))
     return is_named and tag not in ("html", "body", "main", "h1")

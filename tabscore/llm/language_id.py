@@ -70,9 +70,8 @@ def fit_languages(
     shares = (counts.sum(axis=0) + 1) / (counts.sum() + len(sizes))
 
     words, owners = split_words(sample["text"].combine_chunks())
-    features, languages = (
-        crf.WordFeatures.of(_letters(words)), values_of(sample, "language")[owners]
-    )
+    features = crf.WordFeatures.of(_letters(words))
+    languages = values_of(sample, "language")[owners]
     # A word in new text has not counted itself, so a training word must not either.
     others = np.maximum(counts[features.entries] - np.eye(len(sizes))[languages], 0)
     chains = _spliced_chains(len(words), np.random.default_rng(seed))
@@ -106,9 +105,8 @@ def _count_lexicon(numbered: DataFrame, n_languages: int) -> np.ndarray:
 
 def _excerpts(numbered: DataFrame, sizes: list[int], max_rows: int, seed: int) -> pa.Table:
     """At most ``max_rows`` excerpts, about equally many of each language. Copies count once."""
-    rank = (
-        uniform_draw("text", "language sample", seed) * array_of(sizes, "long")[F.col("language")]
-    )
+    size = array_of(sizes, "long")[F.col("language")]
+    rank = uniform_draw("text", "language sample", seed) * size
     room = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
     start = (uniform_draw("text", "excerpt", seed) * room).cast("int") + 1
     return (

@@ -34,7 +34,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Resample towards the documents that ``labels`` calls good; without labels, keep all."""
+    """Resample towards the documents that ``labels`` calls good; if it rates none, keep all."""
     labels = read_corpus_table(spark, data_dir, "labels")
     return _without(docs, resample_like_labels(docs, labels).where(~F.col("kept")))
 
