@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tabscore.cluster import small_table
-from tabscore.operators.batches import FAN_IN, sum_vectors, values_of
+from tabscore.operators.batches import sum_arrays, values_of
 from tabscore.operators.ordering import RANGE, number_rows, scan, with_ranges
 from tabscore.operators.skew import salted_join, with_group_sums
 from tests.support import assert_same_rows
@@ -67,14 +67,13 @@ def test_salted_join_equals_a_plain_join(spark, skewed_rows, how):
     assert_same_rows(salted_join(rows, facts, ["team"], "name", how), rows.join(facts, "team", how))
 
 
-@pytest.mark.parametrize("n_keys", [1, 3])
-def test_vectors_add_up_through_the_merge_tree(spark, n_keys):
-    n_partitions = FAN_IN + 5
-
+@pytest.mark.parametrize("width", [1, 50_001])
+def test_arrays_add_up_over_many_partitions(spark, width):
     def measure(batches):
-        total = sum(int(values_of(batch, "id").sum()) for batch in batches)
-        return [(key, np.array([total * 2**40, 0, -key])) for key in range(n_keys)]
+        cells = np.zeros((3, width))
+        cells[0, 0] = sum(int(values_of(batch, "id").sum()) for batch in batches) * 2**40
+        cells[2, -1] = -1
+        return cells
 
-    rows = spark.range(0, 100, 1, n_partitions)
-    sums = sum_vectors(rows, measure, lambda _, total: total.tolist(), n_partitions, n_keys)
-    assert sums == {key: [4950 * 2**40, 0, -key * n_partitions] for key in range(n_keys)}
+    sums = sum_arrays(spark.range(0, 100, 1, 37), measure, (3, width))
+    assert (sums[0, 0], sums[2, -1], np.count_nonzero(sums)) == (4950 * 2**40, -37, 2)
