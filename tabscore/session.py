@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     # Training runs many short Python stages, and loopback TCP adds about 40 ms to each.
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every aggregating or sorting task clears a few memory pages first, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Iterative jobs run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The streams remember every key they have seen, which outgrows the heap-backed state store.
