@@ -22,6 +22,7 @@ def text_blocks(batches: Batches, size: int) -> Batches:
         marks = np.linspace(0, ends[-1], math.ceil(ends[-1] / size) + 1)
         for first, last in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
             yield batch.slice(first, last - first)
+        pa.default_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

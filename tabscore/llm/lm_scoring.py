@@ -9,6 +9,7 @@ each block of texts prices its distinct n-grams once. Texts are never shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.cluster import broadcast, checkpoint, spread, task_slots
-from tabscore.functions.runs import offsets_of
-from tabscore.llm.arrays import bytes_of, split_words, text_blocks
+from tabscore.functions.runs import offsets_of, runs_of
+from tabscore.llm.arrays import buckets_of, bytes_of, split_words, text_blocks
 from tabscore.llm.context_mixing import Contexts, Mixer, evidence
 from tabscore.llm.expressions import or_empty
 from tabscore.llm.unigrams import (
@@ -29,7 +30,7 @@ from tabscore.llm.unigrams import (
     fit_unigrams,
     score_frequent_words,
 )
-from tabscore.operators.batches import Batches, enlarged, map_batches, sum_arrays, values_of
+from tabscore.operators.batches import Batches, map_batches, sum_arrays, values_of
 
 GRAMS_PER_LEARNER = 250_000
 MIN_LEARNERS = 4
@@ -37,6 +38,53 @@ MIN_LEARNERS = 4
 # Neither occurs inside a word: one fills the history before a text, and the other ends it.
 _BEFORE, _END = "\t", "\n"
 _BLOCK_BYTES = 6 << 20
+_GRAMS_AT_ONCE = 1 << 15
+
+
+class Grams:
+    """A gram for each byte of some texts, written as their words, joined by spaces, and the end."""
+
+    def __init__(self, words: pa.Array, owners: np.ndarray, n_texts: int, contexts: Contexts):
+        word_offsets = offsets_of(np.bincount(owners, minlength=n_texts)).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(word_offsets, words), " ")
+        content, offsets = bytes_of(pc.binary_join_element_wise(_BEFORE * 7, joined, _END, ""))
+        self.n_bytes = np.diff(offsets) - 7
+        self._starts, self._contexts = offsets[:-1], contexts
+        self._eights = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+        self._unused_bits = np.uint64(8 * (7 - contexts.max_order))
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct grams in rising order, and how many times each occurs."""
+        grams, times = self._distinct()
+        is_text = self._is_text(grams)
+        return grams[is_text], times[is_text]
+
+    def sums(self, evaluate: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Each text's sum of its grams' values, evaluated once for each distinct gram.
+
+        Grams are looked up a few at a time, to save memory: most by hash, the rest by search.
+        """
+        distinct, _ = self._distinct()
+        values, bits = evaluate(distinct) * self._is_text(distinct), len(distinct).bit_length() + 2
+        table = np.zeros(1 << bits, np.int32)
+        table[buckets_of(distinct, bits)] = np.arange(len(distinct))
+        found = np.empty(len(self._eights))
+        for first in range(0, len(found), _GRAMS_AT_ONCE):
+            grams = self._eights[first : first + _GRAMS_AT_ONCE] >> self._unused_bits
+            places = table.take(buckets_of(grams, bits))
+            missed = np.flatnonzero(distinct.take(places) != grams)
+            places[missed] = np.searchsorted(distinct, grams[missed])
+            found[first : first + _GRAMS_AT_ONCE] = values.take(places)
+        return np.add.reduceat(found, self._starts)
+
+    def _distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        grams = self._eights >> self._unused_bits
+        grams.sort()
+        firsts, times = runs_of(grams)
+        return grams[firsts], times
+
+    def _is_text(self, grams: np.ndarray) -> np.ndarray:
+        return self._contexts.last_bytes(grams) != ord(_BEFORE)
 
 
 @dataclass(frozen=True)
@@ -47,46 +95,19 @@ class MixingModel:
     known: np.ndarray
     mixer: Mixer
 
-    def bits(self, grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The cost of each text of ``grams_of``."""
-        encoded = pa.array(grams).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy()
-        costs = self.mixer.costs(self.odds, self.known, distinct)
-        costs[self.mixer.contexts.last_bytes(distinct) == ord(_BEFORE)] = 0
-        return np.add.reduceat(pa.array(costs).take(encoded.indices).to_numpy(), offsets[:-1])
-
-
-def grams_of(
-    words: pa.Array, owners: np.ndarray, n_texts: int, max_order: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A gram for each byte of the texts, as words joined by spaces and then the end; and offsets.
-
-    Between two texts lie seven grams that predict the filler and must not count.
-    """
-    word_offsets = offsets_of(np.bincount(owners, minlength=n_texts)).astype(np.int32)
-    joined = pc.binary_join(pa.ListArray.from_arrays(word_offsets, words), " ")
-    content, offsets = bytes_of(pc.binary_join_element_wise(_BEFORE * 7, joined, _END, ""))
-    eights = np.ndarray(len(content) - 7, "<u8", content, strides=1)
-    return eights >> np.uint64(8 * (7 - max_order)), offsets
+    def bits(self, grams: Grams) -> np.ndarray:
+        """The cost of each text."""
+        return grams.sums(lambda distinct: self.mixer.costs(self.odds, self.known, distinct))
 
 
 def count_grams(training: DataFrame, contexts: Contexts) -> DataFrame:
     """``(gram, times)`` over all of ``text``."""
 
-    def count_blocks(batches: Batches) -> Batches:
+    def count(batches: Batches) -> Batches:
         for block in text_blocks(batches, _BLOCK_BYTES):
             words = split_words(pc.ascii_lower(block["text"]))
-            grams, _ = grams_of(*words, block.num_rows, contexts.max_order)
-            grams, times = (part.to_numpy() for part in pc.value_counts(grams).flatten())
-            is_text = contexts.last_bytes(grams) != ord(_BEFORE)
-            yield pa.record_batch({"gram": grams[is_text].view(np.int64), "times": times[is_text]})
-
-    def count(batches: Batches) -> Batches:
-        for counted in enlarged(count_blocks(batches), rows=2_000_000):
-            summed = (
-                pa.table(counted).group_by("gram", use_threads=False).aggregate([("times", "sum")])
-            )
-            yield from summed.rename_columns({"times_sum": "times"}).to_batches()
+            grams, times = Grams(*words, block.num_rows, contexts).counts()
+            yield pa.record_batch({"gram": grams.view(np.int64), "times": times})
 
     partial = map_batches(training.select(or_empty("text")), count, "gram long, times long")
     return partial.groupBy("gram").agg(F.sum("times").alias("times"))
@@ -170,11 +191,9 @@ def score_texts(
         mixing, frequent = shared.value
         for block in text_blocks(batches, _BLOCK_BYTES):
             words = *split_words(pc.ascii_lower(block["text"])), block.num_rows
-            grams, offsets = grams_of(*words, contexts.max_order)
+            grams = Grams(*words, contexts)
             columns = {
-                "doc_id": block["doc_id"],
-                "n_bytes": np.diff(offsets) - 7,
-                "bits": mixing.bits(grams, offsets),
+                "doc_id": block["doc_id"], "n_bytes": grams.n_bytes, "bits": mixing.bits(grams)
             }
             yield pa.record_batch(columns | score_frequent_words(*words, frequent))
 

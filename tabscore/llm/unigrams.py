@@ -26,7 +26,7 @@ MAX_FREQUENT_BYTES = 64 << 20
 PARTIAL_SCORES = "n_tokens long, n_known long, log_counts double, rare_words string"
 
 _ENTRY_BYTES = 12
-_BLOCK_BYTES = 12 << 20
+_BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
