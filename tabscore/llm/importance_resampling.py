@@ -5,68 +5,34 @@ on all raw text. A document's importance weight is the ratio of its probabilitie
 Adding Gumbel noise to the log weights and keeping the top k draws k documents without replacement,
 in proportion to their weights.
 
-Texts are never shuffled for scoring. The models have a fixed size, and the k-th key is found by
-counting, without sorting the table.
+Models over all buckets see text that differs throughout. A few bad words in sound prose drown in
+their sampling noise, so ``select_like_labels`` draws again, under models of the telling buckets.
+
+No join moves a text. The models have a bounded size, and the k-th key is found by counting, without
+sorting the table.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.cluster import broadcast, checkpoint, spread
-from tabscore.llm.arrays import SpanHashes, buckets_of, bytes_of, text_blocks
+from tabscore.llm.arrays import text_blocks
 from tabscore.llm.expressions import or_empty, uniform_draw
-from tabscore.llm.selection import join_ids
-from tabscore.operators.batches import Batches, map_batches, sum_arrays
-from tabscore.operators.ordering import rows_at
+from tabscore.llm.ngram_counts import BLOCK_BYTES, Cells, count_ngrams, telling_buckets
+from tabscore.operators.batches import Batches, map_batches
+from tabscore.operators.ordering import rows_at, scan
 
 BUCKET_BITS = 16
-
-_BLOCK_BYTES = 1 << 19
-_SPACE, _LETTER, _MARK = range(3)
-_KINDS = np.array(
-    [
-        _SPACE if byte.isspace() else _LETTER if byte.isalnum() or not byte.isascii() else _MARK
-        for byte in (bytes([value]) for value in range(256))
-    ],
-    np.uint8,
-)
-
-
-def hashed_ngrams(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every unigram and bigram, and the number of its text.
-
-    A token is a run of letters and digits, or a run of punctuation. Case is kept.
-    """
-    content, offsets = bytes_of(texts)
-    kinds = _KINDS.take(content)
-    is_edge = np.ones(len(content) + 1, bool)
-    is_edge[1:-1] = kinds[1:] != kinds[:-1]
-    is_edge[offsets] = True
-    edges = np.flatnonzero(is_edge)
-    runs = np.flatnonzero(kinds[edges[:-1]] != _SPACE)
-    starts = edges[runs]
-    tokens = SpanHashes(content)(starts, edges[runs + 1])
-    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    follows = owners[1:] == owners[:-1]
-    pairs = (buckets_of(tokens[:-1], 64).view(np.uint64) + tokens[1:])[follows]
-    buckets = buckets_of(np.concatenate([tokens, pairs]), bits)
-    return buckets, np.concatenate([owners, owners[1:][follows]])
-
-
-def count_ngrams(documents: DataFrame, bits: int = BUCKET_BITS) -> np.ndarray:
-    """How often each bucket occurs in all of ``text``."""
-
-    def count(batches: Batches) -> np.ndarray:
-        counts = np.zeros(1 << bits)
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            counts += np.bincount(hashed_ngrams(block["text"], bits)[0], minlength=1 << bits)
-        return counts
-
-    return sum_arrays(documents.select(or_empty("text")), count, (1 << bits,))
+FINE_BUCKET_BITS = 20
+MAX_LABELS = 500_000
+# In the second draw, losing a wanted document costs as much as keeping this many unwanted ones.
+LOSS_COST = 3
 
 
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
@@ -79,14 +45,20 @@ def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     return np.log((target_counts / raw + size) / (target_counts.sum() + size))
 
 
-def importance_weights(raw: DataFrame, target: DataFrame, bits: int = BUCKET_BITS) -> DataFrame:
-    """A checkpoint of ``(doc_id, n_features, log_weight)`` for every row of ``raw``."""
+def importance_weights(
+    raw: DataFrame, target: DataFrame, bits: int = BUCKET_BITS, only: np.ndarray | None = None
+) -> DataFrame:
+    """A checkpoint of ``(doc_id, n_features, log_weight)`` for every row of ``raw``.
+
+    With ``only``, the models tell just these buckets apart, and count all others as one.
+    """
+    cells = Cells(bits, only)
     raw = spread(raw.select(F.col("doc_id").cast("long"), or_empty("text")))
-    ratios = log_ratios(count_ngrams(target, bits), count_ngrams(raw, bits))
+    ratios = log_ratios(count_ngrams(target, cells), count_ngrams(raw, cells))
 
     def weigh(batches: Batches) -> Batches:
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            buckets, owners = hashed_ngrams(block["text"], bits)
+        for block in text_blocks(batches, BLOCK_BYTES):
+            buckets, owners = cells.of(block["text"])
             weights = np.bincount(owners, shared.value[buckets], block.num_rows)
             yield pa.record_batch(
                 {
@@ -113,11 +85,15 @@ def resample(raw: DataFrame, target: DataFrame, share: float, seed: int = 42) ->
     if not 0 <= share <= 1:
         raise ValueError(f"The share to keep must lie between 0 and 1, not {share}.")
     weights = importance_weights(raw, target)
-    noise = -F.log(-F.log(uniform_draw("doc_id", "resampling", seed)))
-    keyed = weights.withColumn("sampling_key", F.col("log_weight") + noise)
+    keyed = _with_keys(weights, "resampling", seed)
     return keyed.withColumn("kept", _among_top(keyed, round(share * weights.count())))
 
 
+def _with_keys(weights: DataFrame, purpose: str, seed: int) -> DataFrame:
+    noise = -F.log(-F.log(uniform_draw("doc_id", purpose, seed)))
+    return weights.withColumn("sampling_key", F.col("log_weight") + noise)
+
+
 def _among_top(keyed: DataFrame, k: int) -> Column:
     if k == 0:
         return F.lit(False)
@@ -133,19 +109,95 @@ def _among_top(keyed: DataFrame, k: int) -> Column:
     return (rank < last["rank"]) | ((rank == last["rank"]) & (tie <= last["tie"]))
 
 
-def resample_like_labels(documents: DataFrame, labels: DataFrame, seed: int = 42) -> DataFrame:
+def resample_like_labels(
+    documents: DataFrame, labels: DataFrame, seed: int = 42, max_labels: int = MAX_LABELS
+) -> DataFrame:
     """``resample`` towards the documents whose label ``quality`` is 1.
 
     The share kept is the share of good ones among those of ``documents`` that have a label, so a
-    corpus that is already clean loses next to nothing. Null labels and labels of absent documents
-    are ignored; of several labels the lowest counts. Without any label, all documents are kept.
+    corpus that is already clean loses next to nothing. The target model is fitted on at most
+    ``max_labels`` of them; the raw model and the share cover all. Null labels and labels of absent
+    documents are ignored; of several labels the worst counts. Without any label, all are kept.
+    """
+    verdicts = _verdicts(documents, labels, F.col("quality") == 1)
+    share = _wanted_share(verdicts)
+    target = _with_texts(_sample(verdicts.where("is_wanted"), max_labels, seed), documents)
+    return resample(documents, target, 1.0 if share is None else share, seed)
+
+
+def select_like_labels(
+    documents: DataFrame, labels: DataFrame, seed: int = 42, max_labels: int = MAX_LABELS
+) -> DataFrame:
+    """Draw twice towards the documents that ``labels`` rates as of good quality and not toxic.
+
+    The result is that of ``resample_like_labels``, whose verdict becomes ``in_first_draw``. The
+    second draw takes from these, with weights from the ``telling_buckets`` of at most
+    ``max_labels`` labelled documents, and with the k that suits all their labels best. ``kept``
+    marks the documents in both draws.
+
+    A null ``toxic`` counts as 0. The second draw keeps all if no n-gram sets the unwanted documents
+    apart, and it keeps rows without an id. Rows with one id all go if it rejects any of them.
     """
-    verdicts = checkpoint(
-        labels.where(F.col("quality").isNotNull())
+    first = resample_like_labels(documents, labels, seed, max_labels)
+    first = first.withColumnRenamed("kept", "in_first_draw")
+    is_wanted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    verdicts = _verdicts(first.where("in_first_draw"), labels, is_wanted)
+    examples = _without_copies(_sample(verdicts, max_labels, seed), documents)
+    rated, share = _with_texts(examples, documents), _wanted_share(examples)
+    telling = () if share in (None, 0, 1) else telling_buckets(rated, share, FINE_BUCKET_BITS)
+    if not len(telling):
+        return first.withColumn("kept", F.col("in_first_draw"))
+
+    weights = importance_weights(documents, rated.where("is_wanted"), FINE_BUCKET_BITS, telling)
+    keyed = _with_keys(weights, "second draw", seed)
+    left_out = keyed.where(F.col("sampling_key") < _best_cut(keyed, verdicts))
+    flags = left_out.select("doc_id", F.lit(False).alias("kept")).distinct()
+    return first.join(flags, "doc_id", "left").withColumn(
+        "kept", F.coalesce("kept", "in_first_draw")
+    )
+
+
+def _verdicts(documents: DataFrame, labels: DataFrame, is_wanted: Column) -> DataFrame:
+    """A checkpoint of ``(doc_id, is_wanted)`` for the documents that have a verdict."""
+    return checkpoint(
+        labels.where(is_wanted.isNotNull())
         .groupBy("doc_id")
-        .agg((F.min("quality") == 1).alias("is_good"))
+        .agg(F.bool_and(is_wanted).alias("is_wanted"))
         .join(documents.select("doc_id").distinct(), "doc_id", "semi")
     )
-    share = verdicts.agg(F.avg(F.col("is_good").cast("double"))).first()[0]
-    target = join_ids(documents.select("doc_id", "text"), verdicts.where("is_good"), "semi")
-    return resample(documents, target, 1.0 if share is None else share, seed)
+
+
+def _wanted_share(verdicts: DataFrame) -> float | None:
+    return verdicts.agg(F.avg(F.col("is_wanted").cast("double"))).first()[0]
+
+
+def _sample(verdicts: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` verdicts with the lowest draw. A filter first passes just a few more."""
+    n_verdicts = verdicts.count()
+    if n_verdicts <= size:
+        return verdicts
+    draw = uniform_draw("doc_id", "fitted labels", seed)
+    likely = verdicts.where(draw < (size + 10 * math.sqrt(size)) / n_verdicts)
+    return checkpoint(likely.orderBy(draw, "doc_id").limit(size))
+
+
+def _with_texts(sample: DataFrame, documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+
+
+def _without_copies(sample: DataFrame, documents: DataFrame) -> DataFrame:
+    """Copies count once, or every n-gram of one much-copied text would seem telling."""
+    copies = _with_texts(sample, documents).groupBy(F.xxhash64("text"), "is_wanted")
+    return checkpoint(copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "is_wanted"))
+
+
+def _best_cut(keyed: DataFrame, verdicts: DataFrame) -> float:
+    """The key below which rejecting gains most on the labels, midway between two labelled keys."""
+    gain = F.sum(F.when(F.col("is_wanted"), -LOSS_COST).otherwise(1)).alias("gain")
+    gains = keyed.join(verdicts, "doc_id").groupBy(F.col("sampling_key").alias("key")).agg(gain)
+    cuts = scan(checkpoint(gains), ["key"], sums=["gain"], following=["key"]).select(
+        (F.col("gain_before") + F.col("gain")).alias("gain"),
+        ((F.col("key") + F.col("key_next")) / 2).alias("cut"),
+    )
+    best = cuts.dropna().where("gain > 0").orderBy(F.desc("gain"), "cut").first()
+    return -np.inf if best is None else best["cut"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabscore.llm.embedding_dedup import embedding_groups
 from tabscore.llm.expressions import in_fold
 from tabscore.llm.html_extraction import extract_main_text
-from tabscore.llm.importance_resampling import resample_like_labels
+from tabscore.llm.importance_resampling import select_like_labels
 from tabscore.llm.language_id import fit_languages, identify_languages
 from tabscore.llm.lm_scoring import score_texts
 from tabscore.llm.packing import pack_pieces
@@ -84,4 +84,4 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight towards the well-labelled ones, and whether it is drawn."""
     labels = read_corpus_table(spark, data_dir, "labels")
-    return resample_like_labels(_documents(spark, data_dir), labels)
+    return select_like_labels(_documents(spark, data_dir), labels)

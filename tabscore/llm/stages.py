@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint
 from tabscore.llm.expressions import WORD
-from tabscore.llm.importance_resampling import resample_like_labels
+from tabscore.llm.importance_resampling import select_like_labels
 from tabscore.llm.mixing import Margin, keyword_topic, mix
 from tabscore.llm.packing import pack_pieces
 from tabscore.llm.quality_rules import judge_quality
@@ -34,9 +34,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Resample towards the documents that ``labels`` calls good; if it rates none, keep all."""
+    """Resample towards what ``labels`` calls good and not toxic; if it rates none, keep all."""
     labels = read_corpus_table(spark, data_dir, "labels")
-    return _without(docs, resample_like_labels(docs, labels).where(~F.col("kept")))
+    return _without(docs, select_like_labels(docs, labels).where(~F.col("kept")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
