@@ -50,6 +50,14 @@ def buckets_of(keys: np.ndarray, bits: int, salt: int = 0) -> np.ndarray:
     return (mixed >> np.uint64(64 - bits)).view(np.int64)
 
 
+def places_in(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands in the sorted array ``known``, or -1 if it is absent."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    places = np.searchsorted(known, keys)
+    return np.where(known.take(places, mode="clip") == keys, places, -1)
+
+
 class SpanHashes:
     """Polynomial hashes of any stretches of a byte array, each in constant time."""
 

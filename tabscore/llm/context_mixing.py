@@ -1,9 +1,10 @@
 """Logistic context mixing, bit by bit (Mahoney, 2005).
 
 For each context, the last 0, 1, 2, ... bytes together with the bits of the current byte so far, a
-hashed table counts the zeros and ones that followed. A mixer adds up the contexts' log-odds under a
-set of weights, which a gate picks by how well the contexts are known and by the bit's position. An
-adaptive probability map then refines the sum. Mixer and map learn online, from their own errors.
+counter of its own holds the zeros and ones that followed. A mixer adds up the contexts' log-odds
+under a set of weights, which a gate picks by how well the contexts are known and by the bit's
+position. An adaptive probability map then refines the sum. Mixer and map learn online, from their
+own errors.
 
 A byte and its history are one ``gram``: a 64-bit number with the oldest byte lowest. A model gives
 equal grams equal costs, so callers pass each distinct gram only once.
@@ -15,7 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tabscore.llm.arrays import buckets_of
+from tabscore.functions.runs import runs_of
+from tabscore.llm.arrays import places_in
 
 # The numbers of sightings at which a context counts as known better.
 SIGHTINGS = (1, 8, 128)
@@ -26,9 +28,31 @@ _GRAMS_AT_ONCE = 2048
 _BIT = np.arange(8, dtype=np.int32)[:, None]
 
 
+@dataclass(frozen=True)
+class Counters:
+    """The counters that some grams read.
+
+    ``table`` has the zeros and ones at each of the eight bits, for each context and following byte.
+    ``entries`` names its rows by order and gram, and ``following`` holds the grams' last bytes.
+    """
+
+    table: np.ndarray
+    entries: np.ndarray
+    following: np.ndarray
+
+    def events(self, part: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """By bit and gram: each context's zeros and ones, the byte so far behind a 1, the bit."""
+        seen, byte = self.table.take(self.entries[:, part], axis=0), self.following[part]
+        zeros, ones = np.ascontiguousarray(seen.transpose(3, 0, 2, 1))
+        return zeros, ones, (byte + 256) >> (8 - _BIT), (byte >> (7 - _BIT)) & 1
+
+
 @dataclass(frozen=True)
 class Contexts:
-    """Contexts of up to ``max_order`` bytes, at most 7, sharing ``2 ** table_bits`` counters."""
+    """Contexts of up to ``max_order`` bytes, at most 7.
+
+    A scoring task holds the costs of at most ``2 ** table_bits`` grams. No score depends on that.
+    """
 
     max_order: int = 5
     table_bits: int = 22
@@ -45,28 +69,47 @@ class Contexts:
         """The bytes that the grams predict."""
         return (grams >> np.uint64(8 * self.max_order)).astype(np.int32)
 
-    def events(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By bit and gram: each context's counter, the byte so far behind a 1, and the next bit."""
-        byte = self.last_bytes(grams)
-        nodes, bits = (byte + 256) >> (8 - _BIT), (byte >> (7 - _BIT)) & 1
-        # The counters of one half of a byte lie together, which spares cache misses.
-        within = np.concatenate([nodes[:4], ((byte & 15) + 16) >> (4 - _BIT[:4])])
-        high_half = (byte >> 4).astype(np.uint64) + np.uint64(1) << np.uint64(56)
-        slots = np.empty((self.max_order + 1, 8, len(grams)), np.intp)
-        for order, own in enumerate(slots):
-            context = grams >> np.uint64(8 * (self.max_order - order)) & np.uint64(256**order - 1)
-            own[:4] = buckets_of(context, self.table_bits, order)
-            own[4:] = buckets_of(context | high_half, self.table_bits, order)
-        slots ^= within
-        return slots, nodes, bits
-
-    def count(self, counters: np.ndarray, grams: np.ndarray, times: np.ndarray) -> None:
-        """Add the grams' bits, each so many ``times``, to a table of counters by bit value."""
-        for first in range(0, len(grams), _GRAMS_AT_ONCE):
-            part = slice(first, first + _GRAMS_AT_ONCE)
-            slots, _, bits = self.events(grams[part])
-            added = np.broadcast_to(times[part].astype(counters.dtype), slots.shape)
-            np.add.at(counters.ravel(), (2 * slots + bits).ravel(), added.ravel())
+    def keys(self, grams: np.ndarray) -> list[np.ndarray]:
+        """For each order, the grams' contexts: their bytes, with the order in the highest byte."""
+        return [
+            grams >> np.uint64(8 * (self.max_order - order)) & np.uint64(256**order - 1)
+            | np.uint64(order << 56)
+            for order in range(self.max_order + 1)
+        ]
+
+    def count(
+        self, grams: np.ndarray, times: np.ndarray, crowded: np.ndarray, followers: np.ndarray
+    ) -> Counters:
+        """Count the grams' bits, each so many ``times``.
+
+        The contexts with the sorted keys ``crowded`` take their counts from ``followers`` instead,
+        a matrix by context and following byte.
+        """
+        following, tables, entries = self.last_bytes(grams), [], []
+        for keys in self.keys(grams):
+            distinct, numbers = np.unique(keys, return_inverse=True)
+            places = places_in(crowded, distinct)
+            given = np.flatnonzero(places >= 0)
+            rows, after = np.nonzero(counts := followers[places[given]])
+            pairs, uses = np.unique(
+                np.append(numbers << 8 | following, given[rows] << 8 | after), return_inverse=True
+            )
+            own_times = times * (places < 0)[numbers]
+            totals = np.bincount(uses, np.append(own_times, counts[rows, after]))
+            entries.append(uses[: len(grams)] + sum(map(len, tables)))
+            tables.append(_bit_counts(pairs, np.rint(totals)))
+        return Counters(np.concatenate(tables), np.array(entries), following)
+
+
+def _bit_counts(pairs: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The zeros and ones at each bit of counted, sorted ``context << 8 | byte`` pairs."""
+    table, same = np.empty((len(pairs), 8, 2), np.float32), totals
+    for shift in range(8):
+        firsts, sizes = runs_of(pairs >> shift + 1)
+        both = np.repeat(np.add.reduceat(totals, firsts), sizes)
+        ones = np.where(pairs >> shift & 1, same, both - same)
+        table[:, 7 - shift, 0], table[:, 7 - shift, 1], same = both - ones, ones, both
+    return table
 
 
 def evidence(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,21 +145,20 @@ class Mixer:
             corrections.take(knots + 1) - below
         ), gates, knots, share
 
-    def costs(self, odds: np.ndarray, known: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """The bits needed for each gram's last byte, given the ``evidence`` of all counters."""
-        nats = np.empty(len(grams))
-        for first in range(0, len(grams), _GRAMS_AT_ONCE):
+    def costs(self, counters: Counters) -> np.ndarray:
+        """The bits needed for the last byte of each of the counters' grams."""
+        nats = np.empty(len(counters.following))
+        for first in range(0, len(nats), _GRAMS_AT_ONCE):
             part = slice(first, first + _GRAMS_AT_ONCE)
-            slots, nodes, bits = self.contexts.events(grams[part])
-            refined = self._predict(odds.take(slots), known.take(slots), nodes)[1]
+            zeros, ones, nodes, bits = counters.events(part)
+            refined = self._predict(*evidence(zeros, ones), nodes)[1]
             against = refined.clip(-30, 30) * (1 - 2 * bits).astype(np.float32)
             nats[part] = np.log1p(np.exp(against)).sum(axis=0)
         return nats / np.log(2)
 
     def learn(
         self,
-        counters: np.ndarray,
-        grams: np.ndarray,
+        counters: Counters,
         times: np.ndarray,
         step_grams: int = 128,
         rate: float = 0.03,
@@ -128,11 +170,11 @@ class Mixer:
         squares = np.ones_like(self.parameters)
         importance = (times / times.mean()).astype(np.float32)
         n_gates, n_knots = self.contexts.n_gates, 256 * MAP_KNOTS
-        for first in range(0, len(grams), step_grams):
+        for first in range(0, len(times), step_grams):
             part = slice(first, first + step_grams)
-            slots, nodes, bits = self.contexts.events(grams[part])
-            seen, truth = counters.take(slots, axis=0), bits.astype(np.float32)
-            odds, known = evidence(seen[..., 0] - (1 - truth), seen[..., 1] - truth)
+            zeros, ones, nodes, bits = counters.events(part)
+            truth = bits.astype(np.float32)
+            odds, known = evidence(zeros - (1 - truth), ones - truth)
             mixed, refined, gates, knots, share = self._predict(odds, known, nodes)
             mixer_error, map_error = (
                 (truth - 0.5 - 0.5 * np.tanh(guess / 2)) * importance[part]

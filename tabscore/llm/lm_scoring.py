@@ -1,15 +1,15 @@
 """Scoring texts in bits per byte with a context-mixing language model.
 
 Spark counts every byte n-gram of the training texts exactly. That table is all that training needs:
-its bits fill the hashed counters, and shards of it, in random order, train mixers online, which are
-then averaged (McDonald, Hall and Mann, 2010). Scoring is a scan with a model of fixed size, and
-each block of texts prices its distinct n-grams once. Texts are never shuffled.
+its shards count every context exactly and, in random order, train mixers online, which are then
+averaged (McDonald, Hall and Mann, 2010). The model grows with the corpus and stays a table. Each
+distinct n-gram is priced once; the costs of the most used ones are looked up inside the tasks, and
+the others are joined. Texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.cluster import broadcast, checkpoint, spread, task_slots
+from tabscore.cluster import broadcast, checkpoint, spread
 from tabscore.functions.runs import offsets_of, runs_of
-from tabscore.llm.arrays import buckets_of, bytes_of, split_words, text_blocks
-from tabscore.llm.context_mixing import Contexts, Mixer, evidence
+from tabscore.llm.arrays import buckets_of, bytes_of, places_in, split_words, text_blocks
+from tabscore.llm.context_mixing import Contexts, Counters, Mixer
 from tabscore.llm.expressions import or_empty
+from tabscore.llm.gram_shards import grams_of, map_shards
 from tabscore.llm.unigrams import (
     MAX_FREQUENT_BYTES,
     PARTIAL_SCORES,
@@ -30,10 +31,7 @@ from tabscore.llm.unigrams import (
     fit_unigrams,
     score_frequent_words,
 )
-from tabscore.operators.batches import Batches, map_batches, sum_arrays, values_of
-
-GRAMS_PER_LEARNER = 250_000
-MIN_LEARNERS = 4
+from tabscore.operators.batches import Batches, map_batches, values_of
 
 # Neither occurs inside a word: one fills the history before a text, and the other ends it.
 _BEFORE, _END = "\t", "\n"
@@ -59,13 +57,15 @@ class Grams:
         is_text = self._is_text(grams)
         return grams[is_text], times[is_text]
 
-    def sums(self, evaluate: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Each text's sum of its grams' values, evaluated once for each distinct gram.
+    def sums(self, priced: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Each text's sum of ``costs`` over the sorted grams ``priced``, and its other grams.
 
         Grams are looked up a few at a time, to save memory: most by hash, the rest by search.
         """
         distinct, _ = self._distinct()
-        values, bits = evaluate(distinct) * self._is_text(distinct), len(distinct).bit_length() + 2
+        entries, bits = places_in(priced, distinct), len(distinct).bit_length() + 2
+        values = np.where(self._is_text(distinct), np.nan, 0.0)
+        values[entries >= 0] = costs[entries[entries >= 0]]
         table = np.zeros(1 << bits, np.int32)
         table[buckets_of(distinct, bits)] = np.arange(len(distinct))
         found = np.empty(len(self._eights))
@@ -75,7 +75,11 @@ class Grams:
             missed = np.flatnonzero(distinct.take(places) != grams)
             places[missed] = np.searchsorted(distinct, grams[missed])
             found[first : first + _GRAMS_AT_ONCE] = values.take(places)
-        return np.add.reduceat(found, self._starts)
+        rare = np.flatnonzero(np.isnan(found))
+        found[rare] = 0
+        offsets = np.append(np.searchsorted(rare, self._starts), len(rare)).astype(np.int32)
+        others = (self._eights[rare] >> self._unused_bits).view(np.int64)
+        return np.add.reduceat(found, self._starts), pa.ListArray.from_arrays(offsets, others)
 
     def _distinct(self) -> tuple[np.ndarray, np.ndarray]:
         grams = self._eights >> self._unused_bits
@@ -89,15 +93,30 @@ class Grams:
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The ``evidence`` of every counter, and the mixer that weighs it."""
+    """The training texts' ``(gram, times)``, and the mixer that weighs their contexts."""
 
-    odds: np.ndarray
-    known: np.ndarray
+    grams: DataFrame
     mixer: Mixer
 
-    def bits(self, grams: Grams) -> np.ndarray:
-        """The cost of each text."""
-        return grams.sums(lambda distinct: self.mixer.costs(self.odds, self.known, distinct))
+    def prices(self, others: DataFrame) -> DataFrame:
+        """A checkpoint of ``(gram, uses, cost)`` for the training grams and for ``others``.
+
+        The ``times`` of ``others`` add to the uses, but not to what the model has seen.
+        """
+        mixer = self.mixer
+
+        def price(shard: pa.Table, counters: Counters) -> pa.Table:
+            costs = pa.array(mixer.costs(counters).astype(np.float32))
+            return shard.select(["gram", "uses"]).append_column("cost", costs)
+
+        uses = F.col("times").alias("uses")
+        rows = checkpoint(
+            self.grams.select("gram", "times", uses)
+            .unionByName(others.select("gram", F.lit(0).alias("times"), uses))
+            .groupBy("gram")
+            .agg(F.sum("times").alias("times"), F.sum("uses").alias("uses"))
+        ).withColumn("draw", F.xxhash64("gram"))
+        return map_shards(rows, mixer.contexts, price, "gram long, uses long, cost float")
 
 
 def count_grams(training: DataFrame, contexts: Contexts) -> DataFrame:
@@ -115,51 +134,56 @@ def count_grams(training: DataFrame, contexts: Contexts) -> DataFrame:
 
 def fit_mixing_model(training: DataFrame, contexts: Contexts = Contexts()) -> MixingModel:
     """Learn from all of ``text``. Without any, every bit is as likely 0 as 1."""
-    spark, shape = training.sparkSession, (1 << contexts.table_bits, 2)
     grams = checkpoint(count_grams(training, contexts))
+    return MixingModel(grams, _fit_mixer(grams, contexts))
 
-    def fill(batches: Batches) -> np.ndarray:
-        counters = np.zeros(shape)
-        for batch in batches:
-            contexts.count(
-                counters, values_of(batch, "gram").view(np.uint64), values_of(batch, "times")
-            )
-        return counters
 
-    counters = sum_arrays(grams.coalesce(task_slots(spark)), fill, shape).astype(np.float32)
-    return MixingModel(*evidence(*counters.T), _fit_mixer(grams, counters, contexts))
-
-
-def _fit_mixer(grams: DataFrame, counters: np.ndarray, contexts: Contexts) -> Mixer:
+def _fit_mixer(grams: DataFrame, contexts: Contexts) -> Mixer:
     n_grams, n_bytes = grams.agg(F.count("*"), F.sum("times")).first()
     if not n_grams:
         return Mixer(contexts)
     # A frequent gram is dealt out in many light turns, so that no step is ruled by one gram.
     turns = F.ceil(F.col("times") / (4 * n_bytes / n_grams))
-    n_learners = max(MIN_LEARNERS, math.ceil(n_grams / GRAMS_PER_LEARNER))
-    stream = (
-        grams.select(
-            "gram",
-            (F.col("times") / turns).alias("times"),
-            F.explode(F.sequence(F.lit(1), turns)).alias("turn"),
-        )
-        .select("gram", "times", F.xxhash64("gram", "turn").alias("draw"))
-        .withColumn("learner", F.pmod("draw", F.lit(n_learners)))
-    )
-
-    def learn(shard: pa.Table) -> pa.Table:
-        shard, mixer = shard.sort_by("draw"), Mixer(contexts)
-        mixer.learn(
-            shared.value, values_of(shard, "gram").view(np.uint64), values_of(shard, "times")
-        )
+    stream = grams.select(
+        "gram",
+        (F.col("times") / turns).alias("times"),
+        F.explode(F.sequence(F.lit(1), turns)).alias("turn"),
+    ).select("gram", "times", F.xxhash64("gram", "turn").alias("draw"))
+
+    def learn(shard: pa.Table, counters: Counters) -> pa.Table:
+        mixer = Mixer(contexts)
+        mixer.learn(counters, values_of(shard, "times"))
         return pa.table({"number": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
-    with broadcast(grams.sparkSession, counters) as shared:
-        learned = stream.groupBy("learner").applyInArrow(learn, "number long, value float")
-        averaged = learned.groupBy("number").agg(F.avg("value").alias("value")).toArrow()
+    learned = map_shards(stream, contexts, learn, "number long, value float")
+    averaged = learned.groupBy("number").agg(F.avg("value").alias("value")).toArrow()
     return Mixer(contexts, values_of(averaged.sort_by("number"), "value"))
 
 
+def _most_rare_uses(prices: DataFrame, max_frequent: int) -> int:
+    """The least number of uses that at most ``max_frequent`` grams exceed."""
+    # There are fewer distinct numbers of uses than the square root of twice the bytes.
+    classes = prices.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+    is_rare = np.cumsum(values_of(classes, "count")) > max_frequent
+    return int(values_of(classes, "uses")[is_rare].max(initial=0))
+
+
+def _sorted_costs(prices: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    fetched = prices.select("gram", "cost").toArrow()
+    order = np.argsort(grams := grams_of(fetched))
+    return grams[order], values_of(fetched, "cost")[order]
+
+
+def _rare_bits(partial: DataFrame, key: str, prices: DataFrame) -> DataFrame:
+    """By ``key``, the cost of the ``rare_grams``. Since they are rare, the join has no hot key."""
+    return (
+        partial.select(key, F.explode("rare_grams").alias("gram"))
+        .join(prices, "gram")
+        .groupBy(key)
+        .agg(F.sum("cost").alias("rare_bits"))
+    )
+
+
 def score_texts(
     documents: DataFrame,
     is_training: Column,
@@ -186,29 +210,33 @@ def score_texts(
     )
     unigrams = fit_unigrams(texts, max_frequent_bytes)
     model = fit_mixing_model(texts.where("is_training"), contexts)
+    prices = model.prices(count_grams(texts.where(~F.col("is_training")), contexts))
+    is_rare = F.col("uses") <= _most_rare_uses(prices, 1 << contexts.table_bits)
+    frequent = _sorted_costs(prices.where(~is_rare)), unigrams.frequent
 
     def score(batches: Batches) -> Batches:
-        mixing, frequent = shared.value
+        frequent_grams, frequent_words = shared.value
         for block in text_blocks(batches, _BLOCK_BYTES):
             words = *split_words(pc.ascii_lower(block["text"])), block.num_rows
             grams = Grams(*words, contexts)
-            columns = {
-                "doc_id": block["doc_id"], "n_bytes": grams.n_bytes, "bits": mixing.bits(grams)
-            }
-            yield pa.record_batch(columns | score_frequent_words(*words, frequent))
-
-    with broadcast(documents.sparkSession, (model, unigrams.frequent)) as shared:
-        scored = map_batches(
-            texts, score, f"doc_id long, n_bytes long, bits double, {PARTIAL_SCORES}"
-        )
+            columns = {"doc_id": block["doc_id"], "n_bytes": grams.n_bytes}
+            columns["bits"], columns["rare_grams"] = grams.sums(*frequent_grams)
+            yield pa.record_batch(columns | score_frequent_words(*words, frequent_words))
+
+    with broadcast(documents.sparkSession, frequent) as shared:
+        schema = f"doc_id long, n_bytes long, bits double, rare_grams array<long>, {PARTIAL_SCORES}"
+        scored = map_batches(texts, score, schema)
         partial = checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
-    return finish_scores(partial, "row", unigrams).select(
+    rare = _rare_bits(partial, "row", prices.where(is_rare))
+    scores = finish_scores(partial.drop("rare_grams"), "row", unigrams).join(rare, "row", "left")
+    bits = F.col("bits") + F.coalesce("rare_bits", F.lit(0))
+    return scores.select(
         "doc_id",
         "n_tokens",
         "n_known",
         "train_tokens",
         "base_score",
-        (F.col("bits") * -math.log10(2)).alias("score"),
+        (bits * -math.log10(2)).alias("score"),
         "n_bytes",
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )

@@ -3,11 +3,13 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabscore.cluster import small_table
 from tabscore.llm import queries
 from tabscore.llm.context_mixing import Contexts, Mixer
 from tabscore.llm.lm_scoring import count_grams, fit_mixing_model, score_texts
@@ -41,6 +43,10 @@ def as_gram(text: bytes) -> int:
     return int.from_bytes(text, "little")
 
 
+def costs_of(model, counted) -> dict:
+    return dict(model.prices(counted).select("gram", "cost").collect())
+
+
 def test_every_byte_is_counted_with_its_history(spark):
     grams = count_grams(documents(spark, [" Ab\n\nab ", None, "ab"]), Contexts(max_order=2))
     expected = {b"\t\ta": 2, b"\tab": 2, b"ab ": 1, b"b a": 1, b" ab": 1, b"ab\n": 2, b"\t\t\n": 1}
@@ -49,21 +55,55 @@ def test_every_byte_is_counted_with_its_history(spark):
 
 def test_the_model_is_a_distribution_and_learning_improves_it(spark):
     model = fit_mixing_model(documents(spark, [prose(seed, 30) for seed in range(40)]), SMALL)
-    for history in (b"the", b"\t\t\t", b"\xff\x00q"):
-        grams = np.array([as_gram(history + bytes([byte])) for byte in range(256)], np.uint64)
-        assert (
-            0.5 ** model.mixer.costs(model.odds, model.known, grams)
-        ).sum() == pytest.approx(1, abs=1e-4)
-
-    grams, times = np.array(rows_of(count_grams(documents(spark, [prose(77, 99)]), SMALL))).T
+    histories = (b"the", b"\t\t\t", b"\xff\x00q")
+    choices = [[as_gram(history + bytes([byte])) for byte in range(256)] for history in histories]
+    asked = [(gram, 1) for grams in choices for gram in grams]
+    costs = costs_of(model, small_table(spark, asked, "gram long, times long"))
+    for grams in choices:
+        assert sum(0.5 ** costs[gram] for gram in grams) == pytest.approx(1, abs=1e-4)
+
+    counted = count_grams(documents(spark, [prose(77, 99)]), SMALL)
+    grams, times = np.array(rows_of(counted)).T
     learned, untrained = (
-        np.average(mixer.costs(model.odds, model.known, grams.astype(np.uint64)), weights=times)
-        for mixer in (model.mixer, Mixer(SMALL))
+        np.average(list(map(costs_of(own, counted).get, grams)), weights=times)
+        for own in (model, replace(model, mixer=Mixer(SMALL)))
     )
     # The made-up language has an entropy of 1.61 bits per byte.
     assert 1.61 < learned < untrained - 0.02
 
 
+@pytest.mark.parametrize("max_order", [5, 7])
+def test_every_context_has_its_own_counts(spark, max_order):
+    def events(gram):
+        *history, byte = (gram % 2**64).to_bytes(max_order + 1, "little")
+        bits = f"{byte:08b}"
+        for place, bit in enumerate(bits):
+            yield [(*history[start:], bits[:place]) for start in range(max_order + 1)], bit
+
+    def plain_cost(gram):
+        cost = 0
+        for keys, bit in events(gram):
+            odds = sum(math.log((seen[key, "1"] + 0.3) / (seen[key, "0"] + 0.3)) for key in keys)
+            cost += math.log2(1 + math.exp(odds / len(keys) * (1 - 2 * int(bit))))
+        return cost
+
+    contexts, seen = Contexts(max_order, table_bits=8), Counter()
+    model = fit_mixing_model(documents(spark, [prose(1, 90, "de"), prose(2, 30)]), contexts)
+    for gram, times in rows_of(model.grams):
+        seen.update({(key, bit): times for keys, bit in events(gram) for key in keys})
+    unseen = count_grams(documents(spark, [prose(3), prose(4, lang="es")]), contexts)
+    costs = costs_of(replace(model, mixer=Mixer(contexts)), unseen)
+    assert costs == pytest.approx({gram: plain_cost(gram) for gram in costs}, rel=1e-4)
+
+
+def test_scores_do_not_depend_on_how_much_of_the_model_fits_a_task(spark):
+    texts = documents(spark, [*map(prose, range(40)), None, junk(41), prose(42, lang="es")])
+    cramped, roomy = (
+        score_texts(texts, F.col("doc_id") < 35, Contexts(table_bits=bits)) for bits in (8, 22)
+    )
+    assert_same_rows(cramped, roomy, tolerance=1e-9)
+
+
 def test_unlike_text_costs_more_and_held_out_text_teaches_nothing(spark):
     training = [prose(seed) for seed in range(100)]
     probes = [prose(500), junk(501), prose(502, lang="es")]
