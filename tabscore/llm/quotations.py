@@ -1,26 +1,29 @@
 """Conversations from messages that quote one another, in built-in Spark functions.
 
 Mail archives and forums often lose their reply headers, but replies still quote what they answer.
-Each message is parsed into quote levels, its passages are normalised and hashed, and every quoted
-passage is joined to the latest earlier message that wrote it. Only hashes are shuffled for that,
-and a passage finds one source, not all, so a signature in a third of the messages makes no pairs.
+Each message is parsed into quote levels, and its passages are normalised and hashed. A level's
+source is the earlier message that wrote most of it. One likely source is scored first, and others
+are sought only where they could beat it, so a signature in a third of the messages makes no pairs.
+Only hashes are shuffled for that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.cluster import checkpoint
 from tabscore.llm.expressions import let, or_empty, positions
 from tabscore.llm.threads import latest_before, reply_order
 from tabscore.operators.ordering import RANGE, with_ranges
+from tabscore.operators.skew import salted_join
 
 QUOTE_MARKS = r"^[ \t]*+>[ \t>]*+"
 # How mail programs introduce a quotation, in English, French, German and Spanish.
 ATTRIBUTION = r"(?iuU)\b(?:wrote|writes|a écrit|schrieb\b.{0,120}|escribió)\s*+:\s*+$"
 
 _SENT_ORDER = ["sent_at", "message_id"]
+_LEVEL = ["message_id", "depth"]
 
 
 def parse_lines(text: Column) -> Column:
@@ -110,19 +113,90 @@ def _parents(messages: DataFrame, min_match: int) -> DataFrame:
     """
     passages = messages.select(*_SENT_ORDER, RANGE, "scope", F.inline("passages"))
     scoped = passages.withColumn("passage", F.xxhash64("scope", "passage")).drop("scope")
+    written = scoped.where(F.col("depth") == 0).select(
+        "passage", RANGE, F.struct(*_SENT_ORDER).alias("source")
+    )
+    needed = F.least("level_size", F.lit(min_match))
+    # Below a level that is sure to have a source, no level matters.
+    sure_depth = F.min(F.when(F.col("size") >= needed, F.col("depth")))
+    level = Window.partitionBy(*_LEVEL)
+    quoted = checkpoint(
+        _traced(scoped, "passage", "latest")
+        .withColumn("sure_depth", sure_depth.over(Window.partitionBy("message_id")))
+        .where(F.col("depth") <= F.coalesce("sure_depth", "depth"))
+        .withColumns({"source": F.min("latest").over(level), "known": F.sum("size").over(level)})
+        .drop("sure_depth")
+    )
+    matches = _first_matches(quoted, written)
+    partial = matches.where(F.col("matched") < F.col("known")).select(*_LEVEL, "matched")
+    if not partial.isEmpty():
+        rivals = _rival_matches(checkpoint(quoted.join(partial, _LEVEL)), written, needed)
+        matches = matches.unionByName(rivals, allowMissingColumns=True)
+    best = F.max(F.struct(-F.col("depth"), "matched", "source", "depth"))
+    return matches.where(F.col("matched") >= needed).groupBy("message_id").agg(
+        best["source"]["message_id"].alias("parent_id"), best["depth"].alias("quote_depth")
+    )
+
+
+def _traced(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The quoted rows whose ``key`` was written before, with its latest writer as ``name``."""
     writer = F.when(F.col("depth") == 0, F.struct(*_SENT_ORDER))
     # Within a message its quotations come first, so that none is traced to the message itself.
-    traced = latest_before(scoped, ["passage"], [*_SENT_ORDER, -F.col("depth")], writer, "source")
-    matches = (
-        traced.where((F.col("depth") > 0) & F.col("source").isNotNull())
-        .groupBy("message_id", "depth", "level_size", "source")
+    traced = latest_before(rows, [key], [*_SENT_ORDER, -F.col("depth")], writer, name)
+    return traced.where((F.col("depth") > 0) & F.col(name).isNotNull())
+
+
+def _first_matches(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """A checkpoint of how many of each level's ``known`` characters its ``source`` has ``matched``.
+
+    That source is the earliest of the passages' ``latest`` writers. No later message wrote all the
+    passages, so if this one did, the level is settled.
+    """
+    is_latest = F.col("latest") == F.col("source")
+    repeated_since = salted_join(
+        quoted.where(~is_latest), written.drop(RANGE), ["source", "passage"], "message_id"
+    )
+    return checkpoint(
+        quoted.where(is_latest)
+        .unionByName(repeated_since)
+        .groupBy(*_LEVEL, "level_size", "known", "source")
         .agg(F.sum("size").alias("matched"))
-        .where(F.col("matched") >= F.least("level_size", F.lit(min_match)))
     )
-    best = F.max(F.struct(-F.col("depth"), "matched", "source", "depth"))
-    return matches.groupBy("message_id").agg(
-        best["source"]["message_id"].alias("parent_id"), best["depth"].alias("quote_depth")
+
+
+def _rival_matches(quoted: DataFrame, written: DataFrame, needed: Column) -> DataFrame:
+    """Fully scored sources for unsettled levels; if any beats the first match, the best is here.
+
+    Messages that wrote the same ones of these passages are of one ``kind`` and are scored once.
+    A writer can ``reach`` no more than its rarest passage and all commoner ones, so a passage
+    brings in its writers only if that could win. The others are just looked up for those.
+    """
+    sought = salted_join(written, quoted.select("passage").distinct(), ["passage"], "source")
+    writers = checkpoint(
+        sought.groupBy("source", RANGE)
+        .agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+        .withColumn("kind", F.xxhash64("passages"))
+    )
+    index = checkpoint(writers.select("kind", F.explode("passages").alias("passage")).distinct())
+    commoner = Window.partitionBy(*_LEVEL).orderBy(F.desc("count"), "passage")
+    could_win = F.struct("reach", "latest") > F.struct(
+        F.col("matched").alias("reach"), F.col("source").alias("latest")
+    )
+    ranked = checkpoint(
+        salted_join(quoted, index.groupBy("passage").count(), ["passage"], "message_id")
+        .withColumn("reach", F.sum("size").over(commoner))
+        .withColumn("could_win", could_win & (F.col("reach") >= needed))
+        .select(*_LEVEL, "sent_at", RANGE, "level_size", "passage", "size", "could_win")
+    )
+    hits = checkpoint(salted_join(ranked.where("could_win"), index, ["passage"], "message_id"))
+    rest = ranked.where(~F.col("could_win")).join(hits.select(*_LEVEL, "kind").distinct(), _LEVEL)
+    scored = checkpoint(
+        hits.unionByName(salted_join(rest, index, ["kind", "passage"], "message_id"))
+        .groupBy(*_LEVEL, "sent_at", RANGE, "level_size", "kind")
+        .agg(F.sum("size").alias("matched"))
     )
+    members = writers.select("kind", RANGE, "source.*", F.lit(0).alias("depth"))
+    return _traced(scored.unionByName(members, allowMissingColumns=True), "kind", "source")
 
 
 def _with_level_sizes(lines: Column) -> Column:

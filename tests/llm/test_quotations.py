@@ -68,6 +68,38 @@ def test_a_forest_comes_back_in_reply_order(spark, checkpointed_plans):
     assert not any(word in plans for word in ("Python", "Arrow", "Cartesian", "SinglePartition"))
 
 
+def test_a_quoted_signature_does_not_lead_to_its_latest_writer(spark):
+    signed = [f"{prose(key, 1)}\n{prose(50, 4)}" for key in range(6)]
+    texts = [*signed, *(f"{quoted(text)}\nThanks." for text in signed)]
+    rows = [(key, key, "user", text) for key, text in enumerate(texts)]
+    built = build_conversations(small_table(spark, rows, MESSAGES))
+    expected = [(key, key - 6 if key >= 6 else None) for key in range(12)]
+    assert_same_rows(built.select("message_id", "parent_id"), expected)
+
+
+def test_parents_equal_a_comparison_with_every_earlier_message(spark):
+    chance, pool = random.Random(4), [chr(97 + key) * (4 + key % 5 * 4) for key in range(24)]
+
+    def some_lines():
+        return sorted(set(chance.choices(pool, range(1, 25), k=chance.randrange(7))))
+
+    levels = [[some_lines() for _ in range(3)] for _ in range(300)]
+    rows, expected = [], []
+    for key, own in enumerate(levels):
+        lines = (f"{'>' * depth}{line}." for depth in (2, 1, 0) for line in own[depth])
+        rows.append((key, key // 2, "user", "\n".join(lines)))
+        matches = [
+            (-depth, matched, source, depth)
+            for depth in (1, 2)
+            for source in range(key)
+            if (matched := sum(len(line) for line in own[depth] if line in levels[source][0]))
+            and matched >= min(20, sum(map(len, own[depth])))
+        ]
+        expected.append((key, *max(matches, default=[None] * 4)[2:]))
+    built = build_conversations(small_table(spark, rows, MESSAGES))
+    assert_same_rows(built.select("message_id", "parent_id", "quote_depth"), expected)
+
+
 def test_odd_messages(spark):
     first, second = prose(1, 2), prose(2, 2)
     rows = [
