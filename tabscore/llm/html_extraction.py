@@ -2,13 +2,13 @@
 
 Content has much text and few tags. Each line's ratio is smoothed with a Gaussian kernel, so that a
 short line between paragraphs counts with them, and two-means clustering finds the threshold between
-content and the rest. The region that holds most of the content lines is then taken up to the edges
-of its element, which keeps a title or a short last line. Pages are independent: no shuffle.
+content and the rest. Every region that holds content lines is then taken up to the edges of its
+element, which keeps a title or a short last line. Pages are independent: no shuffle.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from operator import attrgetter
 
@@ -28,6 +28,7 @@ MARKUP_BONUS = 4.0
 
 _WHOLE_PAGE = ("html", "body")
 _PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre".split())
+_kind = attrgetter("container", "tag", "style_class")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -65,8 +66,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     threshold = min(two_means_threshold(smoothed), smoothed[is_candidate].max())
     is_content = is_candidate & (smoothed >= threshold)
 
-    first, end = _content_region(lines, weights * is_content, is_candidate)
-    return "\n".join(lines[number].text for number in range(first, end) if is_candidate[number])
+    is_taken = is_candidate & _in_content_regions(lines, weights * is_content, is_candidate)
+    return "\n".join(lines[number].text for number in np.flatnonzero(is_taken))
 
 
 def gaussian_smoothing(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -138,41 +139,59 @@ def _holder(line: Line) -> Block:
 
 
 def _markup_bonus(lines: list[Line], blocks: list[Block], is_candidate: np.ndarray) -> np.ndarray:
-    titles = (
+    titles = {
         _holder(line)
         for line, counts in zip(lines, is_candidate)
         if counts and line.block.tag == "h1"
-    )
+    }
+    titles = {block.container if block.tag == "header" else block for block in titles}
+    # Articles side by side share a title, or the first part of a story would outshine the others.
+    titled = {_kind(block) for block in titles if block.tag == "article"}
+    titles.update(block for block in blocks if block.tag == "article" and _kind(block) in titled)
     in_story = _covered((block for block in blocks if block.tag in ("article", "main")), len(lines))
     return MARKUP_BONUS ** (in_story.astype(int) + _covered(titles, len(lines)))
 
 
-def _content_region(
+def _in_content_regions(
     lines: list[Line], content: np.ndarray, is_candidate: np.ndarray
+) -> np.ndarray:
+    """Which lines have ``content``, or lie in the region of an element that holds such lines."""
+    held, alike = defaultdict(list), defaultdict(list)
+    for number in np.flatnonzero(content).tolist():
+        held[_holder(lines[number])].append(number)
+    for holder in held:
+        alike[_kind(holder)].append(holder)
+    is_taken = np.zeros(len(lines), bool)
+    for holder, own in sorted(held.items(), key=lambda item: -content[item[1]].sum()):
+        # A wrapper around a richer region adds its own content lines, not all that it wraps.
+        if not is_taken[holder.first : holder.end].any():
+            parts = alike[_kind(holder)] if _are_alike(holder, holder) else [holder]
+            first, end = _region(lines, holder, own, parts, is_candidate)
+            is_taken[first:end] = True
+        is_taken[own] = True
+    return is_taken
+
+
+def _region(
+    lines: list[Line], holder: Block, own: list[int], parts: list[Block], is_candidate: np.ndarray
 ) -> tuple[int, int]:
-    """The stretch of lines of the element with the most ``content``, and of its like siblings."""
-    numbers = np.flatnonzero(content).tolist()
-    votes: Counter[Block] = Counter()
-    for number in numbers:
-        votes[_holder(lines[number])] += content[number]
-    best = story = max(votes, key=votes.get)
+    """The stretch of lines of the ``holder`` of the lines ``own``, and of its like ``parts``."""
+    story = holder
     while story and story.tag != "article":
         story = story.container
     if story:
         return story.first, story.end
 
-    if best.tag in _WHOLE_PAGE:
-        own = [number for number in numbers if _holder(lines[number]) is best]
-        first, end, outer = own[0], own[-1] + 1, best
+    if holder.tag in _WHOLE_PAGE:
+        first, end, outer = own[0], own[-1] + 1, holder
     else:
-        parts = [block for block in votes if block is best or _are_alike(block, best)]
         first, end = min(part.first for part in parts), max(part.end for part in parts)
-        outer = None if best.container.tag in _WHOLE_PAGE else best.container
+        outer = None if holder.container.tag in _WHOLE_PAGE else holder.container
 
     def belongs(number: int) -> bool:
         line = lines[number]
         is_prose = line.block.tag in _PROSE_TAGS and _holder(line) is outer
-        return not is_candidate[number] or is_prose or _are_alike(_holder(line), best)
+        return not is_candidate[number] or is_prose or _are_alike(_holder(line), holder)
 
     def is_title(number: int) -> bool:
         return lines[number].block.tag == "h1"
@@ -188,5 +207,4 @@ def _are_alike(one: Block, other: Block) -> bool:
     """Whether two blocks are sections, or elements of one class, side by side."""
     if one.tag in _WHOLE_PAGE or not (one.tag == "section" or one.style_class):
         return False
-    kind = attrgetter("container", "tag", "style_class")
-    return kind(one) == kind(other)
+    return _kind(one) == _kind(other)
