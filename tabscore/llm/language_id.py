@@ -2,30 +2,32 @@
 
 Spark counts the lexicon over all training documents. The weights are fitted on a bounded sample:
 documents carry one language each, so runs of their words are spliced into code-switched chains.
+Tasks learn from shards of the sample's whole texts, and their weights are averaged.
 Tagging is one scan with no shuffle, and the size of the model depends only on its languages.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.cluster import spread, together
+from tabscore.cluster import broadcast, checkpoint, shuffle_width, spread, together
 from tabscore.functions.literals import array_of, look_up
 from tabscore.functions.runs import offsets_of, ranges
 from tabscore.llm import crf
 from tabscore.llm.arrays import split_words, text_blocks
-from tabscore.llm.expressions import or_empty, uniform_draw
+from tabscore.llm.expressions import WORD, let, or_empty, uniform_draw
 from tabscore.operators.batches import Batches, map_batches, sum_arrays, values_of
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 200
-EXCERPT_CHARS = 240
+WORDS_PER_LEARNER = 300_000
 CHAIN_WORDS = 32
 MEAN_RUN_WORDS = 24
 
@@ -50,7 +52,7 @@ def fit_languages(
     """Learn from ``(text, lang)``. Rows without a language or without a letter are passed over.
 
     The lexicon covers every word of every row. The weights see at most ``max_training_rows`` rows,
-    equally many of each language, and a randomly placed excerpt of each.
+    equally many of each language, and every word of those.
     """
     labelled = labelled.select("lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -62,20 +64,13 @@ def fit_languages(
         return LanguageModel(())
     numbers = {language: number for number, language in enumerate(sizes)}
     numbered = labelled.select(look_up(F.col("lang"), numbers, "int").alias("language"), "text")
-    counts, sample = together(
+    counts, pieces = together(
         labelled.sparkSession,
         lambda: _count_lexicon(numbered, len(sizes)),
-        lambda: _excerpts(numbered, list(sizes.values()), max_training_rows, seed),
+        lambda: _pieces(_sample(numbered, list(sizes.values()), max_training_rows, seed)),
     )
     shares = (counts.sum(axis=0) + 1) / (counts.sum() + len(sizes))
-
-    words, owners = split_words(sample["text"].combine_chunks())
-    features = crf.WordFeatures.of(_letters(words))
-    languages = values_of(sample, "language")[owners]
-    # A word in new text has not counted itself, so a training word must not either.
-    others = np.maximum(counts[features.entries] - np.eye(len(sizes))[languages], 0)
-    chains = _spliced_chains(len(words), np.random.default_rng(seed))
-    weights = crf.fit_weights(features, crf.lexicon_features(others, shares), languages, chains)
+    weights = _fit_weights(pieces, counts, shares, seed)
     return LanguageModel(tuple(sizes), crf.lexicon_features(counts, shares).astype("f4"), weights)
 
 
@@ -103,30 +98,70 @@ def _count_lexicon(numbered: DataFrame, n_languages: int) -> np.ndarray:
     return sum_arrays(numbered, count, shape)
 
 
-def _excerpts(numbered: DataFrame, sizes: list[int], max_rows: int, seed: int) -> pa.Table:
-    """At most ``max_rows`` excerpts, about equally many of each language. Copies count once."""
+def _sample(numbered: DataFrame, sizes: list[int], max_rows: int, seed: int) -> DataFrame:
+    """At most ``max_rows`` whole rows, about equally many of each language. Copies count once."""
     size = array_of(sizes, "long")[F.col("language")]
     rank = uniform_draw("text", "language sample", seed) * size
-    room = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
-    start = (uniform_draw("text", "excerpt", seed) * room).cast("int") + 1
-    return (
-        numbered.where(rank <= max_rows / len(sizes))
-        .select(
-            rank.alias("rank"), "language", F.substring("text", start, EXCERPT_CHARS).alias("text")
+    likely = checkpoint(
+        numbered.where(rank <= max_rows / len(sizes)).withColumn("rank", rank).distinct()
+    )
+    keys = ["rank", "language"]
+    return likely.join(F.broadcast(likely.select(keys).orderBy(keys).limit(max_rows)), keys, "semi")
+
+
+def _pieces(sample: DataFrame) -> DataFrame:
+    """A checkpoint of ``(language, text, draw)``: all words, at most ``CHAIN_WORDS`` to a row."""
+
+    def cut(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words), F.lit(CHAIN_WORDS))
+        return F.transform(starts, lambda at: F.array_join(F.slice(words, at, CHAIN_WORDS), " "))
+
+    pieces = F.posexplode(let(F.regexp_extract_all("text", F.lit(WORD), 0), cut))
+    return checkpoint(
+        sample.select("rank", "language", pieces.alias("place", "text")).select(
+            "language", "text", F.xxhash64("rank", "language", "place").alias("draw")
         )
-        .distinct()
-        .orderBy("rank", "language")
-        .limit(max_rows)
-        .toArrow()
     )
 
 
+def _fit_weights(
+    pieces: DataFrame, counts: np.ndarray, shares: np.ndarray, seed: int
+) -> crf.Weights:
+    """The mean weights of learners, each of which gets a random share of the pieces."""
+    spark, n_languages = pieces.sparkSession, len(shares)
+    n_learners = max(1, math.ceil(pieces.count() * CHAIN_WORDS / WORDS_PER_LEARNER))
+
+    def learn(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("draw")
+        words, owners = split_words(shard["text"].combine_chunks())
+        features = crf.WordFeatures.of(_letters(words))
+        languages = values_of(shard, "language")[owners]
+        # A word in new text has not counted itself, so a training word must not either.
+        others = np.maximum(shared.value[features.entries] - np.eye(n_languages)[languages], 0)
+        chains = _spliced_chains(len(words), np.random.default_rng(seed))
+        weights = crf.fit_weights(features, crf.lexicon_features(others, shares), languages, chains)
+        values = np.hstack([weights.spelling, weights.lexicon, weights.transitions]).ravel()
+        return pa.table({"number": np.flatnonzero(values), "value": values[values != 0]})
+
+    dealt = pieces.withColumn("learner", F.pmod("draw", F.lit(n_learners)))
+    with broadcast(spark, counts) as shared:
+        shards = dealt.repartition(shuffle_width(spark), "learner").groupBy("learner")
+        learned = shards.applyInArrow(learn, "number long, value double")
+        sums = learned.groupBy("number").agg(F.sum("value").alias("value")).toArrow()
+    means = np.zeros((n_languages, (1 << crf.SPELLING_BITS) + 2 * n_languages))
+    means.ravel()[values_of(sums, "number")] = values_of(sums, "value") / n_learners
+    return crf.Weights(*np.hsplit(means, [-2 * n_languages, -n_languages]))
+
+
 def _spliced_chains(n_words: int, random: np.random.Generator) -> np.ndarray:
-    """Chains of word numbers, made of random runs; they cover the words about twice."""
-    n_runs = max(2 * n_words, _MIN_TRAINING_WORDS) // MEAN_RUN_WORDS if n_words else 0
-    starts = (random.random(n_runs) * n_words).astype(np.int64)
-    words = ranges(starts, random.geometric(1 / MEAN_RUN_WORDS, n_runs)) % max(n_words, 1)
-    return words[: len(words) - len(words) % CHAIN_WORDS].reshape(-1, CHAIN_WORDS)
+    """Chains of word numbers, made of shuffled runs; they cover every word at least twice."""
+    passes = []
+    for _ in range(max(2, math.ceil(_MIN_TRAINING_WORDS / n_words))):
+        starts = np.flatnonzero(np.append(True, random.random(n_words - 1) < 1 / MEAN_RUN_WORDS))
+        order = random.permutation(len(starts))
+        passes.append(ranges(starts[order], np.diff(starts, append=n_words)[order]))
+    words = np.concatenate(passes)
+    return np.resize(words, (math.ceil(len(words) / CHAIN_WORDS), CHAIN_WORDS))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

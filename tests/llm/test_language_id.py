@@ -4,11 +4,12 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabscore.llm import queries
-from tabscore.llm.crf import forward_backward
+from tabscore.llm import language_id, queries
+from tabscore.llm.crf import WordFeatures, forward_backward
 from tabscore.llm.language_id import fit_languages, identify_languages
 from tabscore.llm.tables import read_corpus_table
 from tabscore.sources.tables import table_path
@@ -61,6 +62,18 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert identify_languages(documents(spark, [text]), model).first().lang_pred == "es"
 
 
+@pytest.mark.parametrize("words_per_learner", [1_000, 300_000])
+def test_every_word_of_a_training_text_is_learned_from(spark, monkeypatch, words_per_learner):
+    monkeypatch.setattr(language_id, "WORDS_PER_LEARNER", words_per_learner)
+    rows = [(key, prose(key, 80, lang), lang) for key, lang in enumerate(LANGUAGES)]
+    fitted = fit_languages(documents(spark, rows))
+    used = [word.strip(".").lower() for _, text, _ in rows for word in text.split()]
+    assert fitted.weights.spelling[:, WordFeatures.of(pa.array(used)).spelling].any(axis=0).all()
+    unseen = documents(spark, [prose(9, 2, lang) for lang in LANGUAGES])
+    tagged = identify_languages(unseen, fitted).select("doc_id", "lang_pred")
+    assert_same_rows(tagged, list(enumerate(LANGUAGES)))
+
+
 def test_odd_rows(spark, model):
     assert model.languages == ("de", "en", "es")
     tagged = identify_languages(odd_documents(spark).where("doc_id IS DISTINCT FROM -9"), model)
