@@ -10,6 +10,7 @@ a tile returns counts and a spanning forest, never pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.cluster import broadcast, checkpoint, shuffle_width, spread
+from tabscore.cluster import broadcast, checkpoint, shuffle_width, small_table, spread
 from tabscore.functions.runs import offsets_of
 from tabscore.llm.components import connected_components, roots_of
 from tabscore.llm.product_codes import ProductCode
@@ -29,6 +30,7 @@ CAP_LOAD = 0.1
 TILE_ROWS = 1024
 
 _TILE = ("filter", "low", "high")
+_FOUND = "node long, n_links long, root long"
 
 
 def embedding_groups(
@@ -45,10 +47,11 @@ def embedding_groups(
     ``recall``, closer pairs more surely, and identical vectors always. ``component_id`` is the
     smallest id reachable over links, and that vector is the one ``kept``.
 
-    A vector links with nothing if it is null, empty or zero, holds a null or non-finite number, or
-    lacks the most common length. Nor does a row without an id, which has a null component and is
-    not kept. Repeated rows are one vector, and each gets a row; if their vectors differ, the
-    smallest counts. Other columns are ignored, and an empty table gives an empty result.
+    Vectors of every length are searched, each among those of its own length. A vector links with
+    nothing if it is null, empty or zero, or holds a null or non-finite number. Nor does a row
+    without an id, which has a null component and is not kept. Repeated rows are one vector, and
+    each gets a row; if their vectors differ, the smallest counts. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine must lie in (0, 1] and the recall in (0, 1).")
@@ -57,12 +60,10 @@ def embedding_groups(
     usable = rows.where(
         F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
     )
-    dimension = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
 
     digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
     members = checkpoint(
-        usable.where(F.size("embedding") == dimension)
-        .groupBy("vec_id")
+        usable.groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
         .withColumn("digest", digest)
     )
@@ -73,11 +74,17 @@ def embedding_groups(
             F.first("embedding").alias("embedding"),
         )
     )
-    code = ProductCode.design(
-        dimension, CAP_LOAD / max(distinct.count(), 100), min_cosine, recall, seed
-    )
-    places = _places(_memberships(_decoded(distinct, code)), tile_rows)
-    found = checkpoint(_verified(distinct, places, dimension, min_cosine))
+
+    def search(dimension: int, n_vectors: int) -> DataFrame:
+        own = distinct.where(F.size("embedding") == dimension)
+        cap_share = CAP_LOAD / max(n_vectors, 100)
+        code = ProductCode.design(dimension, cap_share, min_cosine, recall, seed)
+        places = _places(_memberships(_decoded(own, code)), tile_rows)
+        return checkpoint(_verified(own, places, dimension, min_cosine))
+
+    lengths = distinct.groupBy(F.size("embedding")).count().where(F.col("count") > 1)
+    searches = [search(*length) for length in lengths.collect()]
+    found = reduce(DataFrame.union, searches or [small_table(vectors.sparkSession, [], _FOUND)])
 
     components = connected_components(
         found.select(F.col("node").alias("one"), F.col("root").alias("other"))
@@ -210,7 +217,7 @@ def _verified(
     dealt = (
         tiles.repartition(shuffle_width(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
     )
-    return map_batches(dealt, verify, "node long, n_links long, root long")
+    return map_batches(dealt, verify, _FOUND)
 
 
 def _whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

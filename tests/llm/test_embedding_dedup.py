@@ -68,6 +68,17 @@ def test_links_and_groups_equal_all_pairs(spark, tile_rows):
     assert_same_rows(found, all_pairs(ids, vectors))
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    chance, rows, expected = np.random.default_rng(13), [], []
+    for dimension, size in ((16, 30), (24, 8)):
+        base = unit(chance.normal(size=(size, dimension)))
+        vectors = np.vstack([base, turned(base[:5], 0.95, chance), base[3:7]])
+        ids = list(range(len(rows), len(rows) + len(vectors)))
+        rows += zip(ids, vectors.tolist())
+        expected += all_pairs(ids, vectors)
+    assert_same_rows(embedding_groups(small_table(spark, rows, VECTORS)), expected)
+
+
 def test_the_query_equals_all_pairs(spark, tiny_dir):
     stored = read_records(tiny_dir, "embeddings")
     expected = all_pairs(
@@ -83,7 +94,9 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = list(enumerate(unusable * 2))
     rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0]), (22, [1.0, 1.0])]
     rows += [(None, [1.0, 1.0]), (23, [-1.0, -1.0])]
-    expected = [(key, 0, key, True) for key in (*range(14), 23)] + [(None, 0, None, False)]
+    expected = [(key, 0, key, True) for key in (*range(6), *range(7, 13), 23)]
+    # The two vectors of another length are copies of each other.
+    expected += [(6, 1, 6, True), (13, 1, 6, False), (None, 0, None, False)]
     expected += [(key, 2, 20, key == 20) for key in (20, 21, 22, 22)]
     table = with_clashing_columns(small_table(spark, rows, VECTORS))
     assert_same_rows(embedding_groups(table), expected)
