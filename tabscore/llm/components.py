@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.cluster import checkpoint
-from tabscore.operators.batches import Batches, map_batches, values_of
+from tabscore.cluster import checkpoint, task_slots
+from tabscore.operators.batches import Batches, enlarged, map_batches, values_of
 from tabscore.operators.skew import salted_join
 
 LINKS_PER_TASK = 1_000_000
@@ -17,20 +17,19 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``(node, component)`` for both ends of all links ``(one, other)`` between different nodes.
 
-    A component is named by its smallest node. In each step, every node joins the neighbour with the
-    lowest hash, which shrinks even a long chain by a constant factor. Steps go on until the links
-    that are left number at most ``links_per_task``, and one task settles those. Every step is
-    checkpointed, and every join is salted, so a node or a component may hold most of the links.
+    A component is named by its smallest node. First each task merges what its own links connect,
+    about ``links_per_task`` at a time. In each further step, every node joins the neighbour with
+    the lowest hash, which shrinks even a long chain by a constant factor, until no link is left.
+    Every step is checkpointed, and every join is salted, so a node or a component may hold most of
+    the links.
     """
     links, steps = _distinct_links(links), []
-    while links.count() > links_per_task:
-        leaders = _leaders(links, seed=len(steps))
+    while not steps or not links.isEmpty():
+        leaders = _leaders(links, seed=len(steps)) if steps else _local_roots(links, links_per_task)
         links = _distinct_links(_rename(checkpoint(_rename(links, leaders)), leaders))
         steps.append(leaders)
 
-    labels = map_batches(links.repartition(1), _settle, "node long, component long")
-    if not steps:
-        return labels
+    labels = steps.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(steps):
         known = labels.withColumnRenamed("node", "leader")
         joined = salted_join(leaders, known, ["leader"], "node", "left")
@@ -67,13 +66,18 @@ def _rename(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return joined.select(F.col("other").alias("one"), F.col("leader").alias("other"))
 
 
-def _settle(batches: Batches) -> Batches:
-    batches = list(batches)
-    if batches:
-        links = pa.concat_batches(batches)
-        ends = np.stack([values_of(links, "one"), values_of(links, "other")])
-        nodes, numbers = np.unique(ends, return_inverse=True)
-        yield pa.record_batch({"node": nodes, "component": nodes[roots_of(len(nodes), *numbers)]})
+def _local_roots(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Each node with the smallest one that it reaches within any one task's batch of links."""
+
+    def settle(batches: Batches) -> Batches:
+        for batch in enlarged(batches, rows=links_per_task):
+            ends = np.stack([values_of(batch, "one"), values_of(batch, "other")])
+            nodes, numbers = np.unique(ends, return_inverse=True)
+            yield pa.record_batch({"node": nodes, "root": nodes[roots_of(len(nodes), *numbers)]})
+
+    dealt = links.repartition(task_slots(links.sparkSession))
+    roots = map_batches(dealt, settle, "node long, root long")
+    return checkpoint(roots.groupBy("node").agg(F.min("root").alias("leader")))
 
 
 def roots_of(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

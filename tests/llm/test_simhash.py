@@ -88,6 +88,13 @@ def test_contraction_finds_the_components_of_chains_and_stars(spark):
     assert_same_rows(connected_components(table, links_per_task=100), list(expected.items()))
 
 
+def test_no_single_task_settles_a_whole_graph(spark, checkpointed_plans):
+    chain = small_table(spark, [(node, node + 1) for node in range(30)], "one long, other long")
+    found = connected_components(chain)
+    assert_same_rows(found, [(node, 0) for node in range(31)])
+    assert "SinglePartition" not in checkpointed_plans(found)
+
+
 def test_odd_rows(spark):
     components = [1, 1, 1, 4, 5, 5, 7, 7, None, -9]
     expected = [
