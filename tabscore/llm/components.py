@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.cluster import checkpoint, task_slots
+from tabscore.cluster import checkpoint, sized_checkpoint, task_slots
 from tabscore.operators.batches import Batches, enlarged, map_batches, values_of
 from tabscore.operators.skew import salted_join
 
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-    return checkpoint(links.where(F.col("one") != F.col("other")).select(*ends).distinct())
+    return sized_checkpoint(links.where(F.col("one") != F.col("other")).select(*ends).distinct())
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

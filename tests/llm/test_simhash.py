@@ -1,13 +1,14 @@
 """Fingerprints, ball hashing and components against brute force."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
 
 from tabscore.cluster import checkpoint, small_table
-from tabscore.llm import queries
+from tabscore.llm import components, queries
 from tabscore.llm.components import connected_components
 from tabscore.llm.simhash import group_fingerprints, simhash_groups
 from tests.llm.support import (
@@ -106,3 +107,18 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert simhash_groups(documents(spark, [])).isEmpty()
+
+
+def test_size_estimates_do_not_compound_from_step_to_step(spark, monkeypatch, capsys):
+    distinct_links = components._distinct_links
+
+    def explained(links):
+        stored = distinct_links(links)
+        stored.explain("cost")
+        return stored
+
+    monkeypatch.setattr(components, "_distinct_links", explained)
+    chain = small_table(spark, [(node, node + 1) for node in range(12)], "one long, other long")
+    assert_same_rows(connected_components(chain), [(node, 0) for node in range(13)])
+    sizes = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
+    assert len(sizes) > 1 and all(re.fullmatch(r"[\d.]+ (Ki)?B", size) for size in sizes)
