@@ -6,13 +6,15 @@ from fractions import Fraction
 from itertools import product
 from typing import NamedTuple
 
+import numpy as np
 import pytest
 
 from tabscore.cluster import checkpoint, small_table
 from tabscore.models.cart import growth
+from tabscore.models.cart.blocks import Block, blocks_of
 from tabscore.models.cart.grid import GRID, GridSearch, Setting
 from tabscore.models.cart.growth import grow_trees
-from tabscore.models.cart.subtree import TreeSpec
+from tabscore.models.cart.subtree import Cell, TreeSpec
 from tabscore.models.trees import LEAF_RULE, Forest, Node, with_leaf
 from tabscore.operators.features import Features
 from tabscore.operators.preparation import Preparation
@@ -239,3 +241,28 @@ def test_pruning_the_stored_tree_minimises_cost(spark, tiny_dir):
 
     expected = [(k, *kept) for k in (1, 5, 10) for kept in cheapest(root, Fraction(k, 1000))[1]]
     assert_same_rows(stored_models.prune_tree(spark, tiny_dir), expected)
+
+
+def test_rows_go_down_a_level_without_a_shuffle(table, preparation, monkeypatch, capsys):
+    def explained(rows):
+        if "cells" in rows.columns:
+            rows.explain()
+        return checkpoint(rows)
+
+    specs = [TreeSpec("gini", 1, 2)]
+    expected = rows_of(grow_trees(table, preparation, specs))
+    monkeypatch.setattr(growth, "checkpoint", explained)
+    assert_same_rows(grow_trees(table, preparation, specs, subtree_rows=10), expected)
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "Exchange hashpartitioning" not in plans
+
+
+def test_a_block_holds_each_row_once_and_drops_the_finished_ones():
+    sizes, numbers = np.arange(10.0), np.arange(10)
+    block = Block(Cell.of(sizes[None], numbers % 2, numbers % 3, [False]), {0: numbers})
+    forks = {0: [(0, cut + 0.5, False, -cut, cut) for cut in (3, 5, 7)]}
+    stored = block.moved(forks, {3, 5, 7}).to_batch()
+    ((rows, members),) = blocks_of([stored])
+    assert stored["n_rows"].to_pylist() == [6] and rows.fold.tolist() == [1, 2, 0, 1, 2, 0]
+    found = {cell: rows.value_of[rows.codes[own, 0]].tolist() for cell, own in members.items()}
+    assert found == {cut: list(range(cut + 1, 10)) for cut in (3, 5, 7)}
