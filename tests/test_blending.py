@@ -110,3 +110,20 @@ def test_the_longest_feature_name_claims_a_term(spark):
     terms = small_table(spark, [(term,) for term in sources], "term string")
     found = terms.select("term", importance.source_column(F.col("term"), features))
     assert_same_rows(found, list(sources.items()))
+
+
+def test_a_middling_table_is_not_ranked_under_every_weighting(spark, monkeypatch):
+    ranked, exact_winner = [], blending.WeightSearch._exact_winner
+
+    def recorded(search, numbers):
+        ranked.extend(numbers)
+        return exact_winner(search, numbers)
+
+    monkeypatch.setattr(blending.WeightSearch, "_exact_winner", recorded)
+    actual = F.col("id") % 2
+    scores = {
+        f"prob_{model}": F.pmod(F.xxhash64("id", F.lit(model)), F.lit(800)) / 1000 + pull * actual
+        for model, pull in {"dt": 0.0, "lr": 0.0, "gbm": 0.2}.items()
+    }
+    rows = spark.range(120_000).withColumns({"actual": actual, **scores})
+    assert blending.WeightSearch(rows).best()["gbm"] >= 0.9 and len(ranked) < 20
