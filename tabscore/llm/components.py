@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.cluster import checkpoint, sized_checkpoint, task_slots
+from tabscore.cluster import MAX_BROADCAST_ROWS, checkpoint, sized_checkpoint, task_slots
 from tabscore.operators.batches import Batches, enlarged, map_batches, values_of
 from tabscore.operators.skew import salted_join
 
@@ -21,26 +21,33 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     about ``links_per_task`` at a time. In each further step, every node joins the neighbour with
     the lowest hash, which shrinks even a long chain by a constant factor, until no link is left.
     Every step is checkpointed, and every join is salted, so a node or a component may hold most of
-    the links.
+    the links. Only a step with few nodes may broadcast them, which takes them through the driver.
     """
     links, steps = _distinct_links(links), []
-    while not steps or not links.isEmpty():
+    while (n_links := links.count()) or not steps:
         leaders = _leaders(links, seed=len(steps)) if steps else _local_roots(links, links_per_task)
-        links = _distinct_links(_rename(checkpoint(_rename(links, leaders)), leaders))
-        steps.append(leaders)
+        half_renamed = checkpoint(_rename(_for_join(links, n_links), leaders))
+        links = _distinct_links(_rename(_for_join(half_renamed, n_links), leaders))
+        steps.append((leaders, n_links))
 
-    labels = steps.pop().withColumnRenamed("leader", "component")
-    for leaders in reversed(steps):
+    leaders, n_links = steps.pop()
+    labels = leaders.withColumnRenamed("leader", "component")
+    for leaders, n_links in reversed(steps):
         known = labels.withColumnRenamed("node", "leader")
-        joined = salted_join(leaders, known, ["leader"], "node", "left")
+        joined = salted_join(_for_join(leaders, n_links), known, ["leader"], "node", "left")
         labels = checkpoint(
             joined.select("node", F.coalesce("component", "leader").alias("component"))
         )
     names = labels.groupBy("component").agg(F.min("node").alias("name"))
-    named = salted_join(labels, names, ["component"], "node")
+    named = salted_join(_for_join(labels, n_links), names, ["component"], "node")
     return named.select("node", F.col("name").alias("component"))
 
 
+def _for_join(rows: DataFrame, n_links: int) -> DataFrame:
+    """Rule out broadcasts for many links. Narrow rows look small, but make a large hash table."""
+    return rows if 2 * n_links <= MAX_BROADCAST_ROWS else rows.hint("merge")
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
     return sized_checkpoint(links.where(F.col("one") != F.col("other")).select(*ends).distinct())

@@ -122,3 +122,11 @@ def test_size_estimates_do_not_compound_from_step_to_step(spark, monkeypatch, ca
     assert_same_rows(connected_components(chain), [(node, 0) for node in range(13)])
     sizes = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
     assert len(sizes) > 1 and all(re.fullmatch(r"[\d.]+ (Ki)?B", size) for size in sizes)
+
+
+def test_a_graph_of_many_nodes_is_never_broadcast(spark, monkeypatch, checkpointed_plans):
+    monkeypatch.setattr(components, "MAX_BROADCAST_ROWS", 0, raising=False)
+    chain = small_table(spark, [(node, node + 1) for node in range(12)], "one long, other long")
+    found = connected_components(chain)
+    assert_same_rows(found, [(node, 0) for node in range(13)])
+    assert "Broadcast" not in checkpointed_plans(found)
