@@ -266,3 +266,13 @@ def test_a_block_holds_each_row_once_and_drops_the_finished_ones():
     assert stored["n_rows"].to_pylist() == [6] and rows.fold.tolist() == [1, 2, 0, 1, 2, 0]
     found = {cell: rows.value_of[rows.codes[own, 0]].tolist() for cell, own in members.items()}
     assert found == {cut: list(range(cut + 1, 10)) for cut in (3, 5, 7)}
+
+
+def test_packed_counts_and_scanned_values_give_the_same_trees(table, preparation, monkeypatch):
+    specs = [TreeSpec("gini", 1, 3), TreeSpec("entropy", 5, 3, 0), TreeSpec("gini", 300)]
+    with monkeypatch.context() as patch:
+        patch.setattr(growth, "scan", None)
+        expected = rows_of(grow_trees(table, preparation, specs, subtree_rows=90))
+    monkeypatch.setattr(growth.histograms, "MAX_VALUES", 0)
+    monkeypatch.setattr("tabscore.cluster.MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(grow_trees(table, preparation, specs, subtree_rows=90), expected)
