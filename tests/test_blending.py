@@ -1,5 +1,6 @@
 """Joining deliveries, searching blend weights and blending importances."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +128,12 @@ def test_a_middling_table_is_not_ranked_under_every_weighting(spark, monkeypatch
     }
     rows = spark.range(120_000).withColumns({"actual": actual, **scores})
     assert blending.WeightSearch(rows).best()["gbm"] >= 0.9 and len(ranked) < 20
+
+
+def test_all_weightings_of_a_small_group_are_ranked_at_once():
+    chance = np.random.default_rng(6)
+    scores = chance.integers(12, size=(231, 40)).astype(float)
+    for share in (0.0, 0.3, 1.0):
+        positive = chance.random(40) < share
+        expected = [(np.sign(own[positive, None] - own[~positive]) + 1).sum() for own in scores]
+        assert blending.half_pairs_by_line(scores, positive).tolist() == expected
