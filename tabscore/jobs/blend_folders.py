@@ -81,7 +81,7 @@ def _write_submissions(blends: DataFrame, decisions: DataFrame, path: str) -> No
     headers = blends.select("folder_id", encoding, F.lit(["prediction", "score"]).alias("header"))
     fields = F.array("prediction", F.col("score").cast("string")).alias("fields")
     records = decisions.select("folder_id", encoding, F.col("id").alias("row_no"), fields)
-    write_per_folder(headers, records, path)
+    write_per_folder(headers, records, path, in_place=True)
 
 
 def _folder_summary(

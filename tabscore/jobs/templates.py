@@ -30,7 +30,8 @@ from tabscore.sources.versions import VersionedFolder
 def write_templates(templates: RawFiles, filled: DataFrame, folder: str) -> None:
     """Write records that have ``prediction`` and ``score``, and list those without a score."""
     records = filled.withColumn("fields", filled_fields(F.col("prediction"), F.col("score")))
-    write_per_folder(templates.accepted_files(), records, f"{folder}/filled_templates")
+    headers = templates.accepted_files()
+    write_per_folder(headers, records, f"{folder}/filled_templates", in_place=True)
     unscored = filled.where(F.col("score").isNull()).select("folder_id", "row_no")
     write_csv(unscored, f"{folder}/report/unscored_records")
 
