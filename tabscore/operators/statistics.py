shap_summary: shuffle only the contributions near each median

Symptom: shap_summary shuffled 141 MB to summarise a template of 500,000 rows in 14 lines.
Evidence: Contributions seldom repeat, so counting them by value moved 5.8 million rows (97 MB), and the ranges holding the medians moved 15 MB more.
Fix: Bracket each feature's median in the pass that finds mean and extremes, and count values outside the bracket as its ends. The median stays exact; one row per feature is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 598 -> 457 s, shuffle 0.88 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 604 -> 67 MB; at 6 GB of input CPU 2942 -> 1529 s, shuffle 3.23 -> 0.03 GB, spill 2.39 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 128 -> 46 s, peak JVM execution memory of a task 1611 -> 68 MB; with hot keys, at 1 GB of input CPU 708 -> 462 s, shuffle 0.88 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 604 -> 67 MB.

@@ -14,6 +14,9 @@ from tabscore.functions.literals import look_up
 from tabscore.functions.numbers import finite
 from tabscore.operators.ordering import rows_at
 
+# The ends of a median's bracket are found to within 1 / BRACKET_ACCURACY of their ranks.
+BRACKET_ACCURACY = 1000
+
 
 class NumberSummary(NamedTuple):
     """How to fill and scale one feature. Mean and deviation are those after filling."""
@@ -48,6 +51,24 @@ def exact_medians(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     return middle.groupBy(*groups).agg((F.min("value") / 2 + F.max("value") / 2).alias("median"))
 
 
+def median_bracket(value: Column) -> Column:
+    """An aggregate: a low and a high value, close in rank, that enclose the middle one or two."""
+    # The sketch's error is a hard bound, which rounding to whole ranks can at most double.
+    margin = 3 / BRACKET_ACCURACY
+    return F.percentile_approx(_sortable(value), [0.5 - margin, 0.5 + margin], BRACKET_ACCURACY)
+
+
+def clamped(value: Column, bracket: Column) -> Column:
+    """``value``, or the nearer end of its ``median_bracket`` if outside. The median is the same."""
+    place, low, high = _sortable(value), bracket[0], bracket[1]
+    return F.when(place < low, low).when(place > high, high).otherwise(value)
+
+
+def _sortable(value: Column) -> Column:
+    """Null and NaN as the infinities at the ends to which Spark sorts them."""
+    return F.coalesce(F.nanvl(value, F.lit(math.inf)), F.lit(-math.inf))
+
+
 def summarise_numbers(rows: DataFrame, names: Sequence[str]) -> dict[str, NumberSummary]:
     """Exact summaries. A feature without values has median 0, and a deviation of 0 counts as 1."""
     summaries = dict.fromkeys(names, NumberSummary())

@@ -1,6 +1,8 @@
 """Shapley contributions against their definition, by enumerating feature sets."""
 
 import math
+import random
+import statistics
 from collections import defaultdict
 from functools import cache
 from itertools import combinations
@@ -106,6 +108,54 @@ def test_summary_describes_each_features_contributions(spark, tiny_dir, explaine
     assert_same_rows(stored_models.shap_summary(spark, tiny_dir), expected)
 
 
+def test_only_contributions_near_the_median_are_counted_by_value(spark, monkeypatch):
+    n_counted, exact_medians = [], shapley.exact_medians
+
+    def watched(counts, groups):
+        n_counted.append(counts.count())
+        return exact_medians(counts, groups)
+
+    monkeypatch.setattr(shapley, "exact_medians", watched)
+    shaps = spark.range(0, 100_000, 1, 7).selectExpr("'x' feature", "id * 7919 % 100000 / 1 shap")
+    assert_same_rows(shapley.summarise(shaps), [("x", 49_999.5, 0.0, 49_999.5, 99_999.0, 1)])
+    assert max(n_counted) < 1000
+
+
+@pytest.mark.parametrize("n_partitions", [1, 37])
+def test_summary_medians_are_exact_for_any_size_and_ties(spark, n_partitions):
+    chance, values = random.Random(1), {}
+    for size in [1, 2, 3, 4, 333, 334, 499, 500, 501, 502, 999, 1000, 1002, 1500, 20_000]:
+        values[f"distinct {size}"] = [chance.gauss() for _ in range(size)]
+        values[f"two blocks {size}"] = [float(number % 2) for number in range(size)]
+        values[f"half zero {size}"] = [number % 2 * chance.random() for number in range(size)]
+        values[f"constant {size}"] = [0.0] * size
+    rows = [(name, value) for name, own in values.items() for value in own]
+    shaps = small_table(spark, rows, "feature string, shap double").repartition(n_partitions)
+    medians = dict(shapley.summarise(shaps).select("feature", "median_shap").collect())
+    assert medians == {name: statistics.median(own) for name, own in values.items()}
+
+
+def test_summary_ranks_null_lowest_and_nan_highest(spark):
+    values = {
+        "some null": [None, None, 1.0, 3.0, 6.0],
+        "most null": [None, None, 3.0],
+        "some nan": [1.0, math.nan, 2.0, math.nan, 3.0],
+        "most nan": [math.nan, 1.0, math.nan],
+        None: [1.0],
+    }
+    rows = [(name, value) for name, own in values.items() for value in own]
+    shaps = small_table(spark, rows, "feature string, shap double")
+    expected = [
+        ("most nan", math.nan, 1.0, math.nan, math.nan, 1),
+        ("some nan", math.nan, 1.0, 3.0, math.nan, 2),
+        ("some null", 2.0, 1.0, 1.0, 6.0, 3),
+        ("most null", 1.0, 3.0, None, 3.0, 4),
+    ]
+    for row, line in zip(shapley.summarise(shaps).sort("rank_no").collect(), expected, strict=True):
+        assert tuple(row) == pytest.approx(line, nan_ok=True)
+    assert shapley.summarise(shaps.limit(0)).isEmpty()
+
+
 def test_dependence_groups_by_age_including_missing(spark, tiny_dir, explained):
     ages = dict(boosting_template(spark, tiny_dir).select("id", "age").collect())
     by_age = defaultdict(list)
