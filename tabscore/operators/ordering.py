stratified_folds: keep MD5 digests out of the shuffle

Symptom: stratified_folds shuffled 114 MB to assign folds to 1.9 million ids.
Evidence: 94 MB was one exchange in which every row carried its 32-character digest and a second copy of its id, only to be sorted by them.
Fix: Shuffle the rows without that key and work out the digest on arrival. The exchange keeps its full width, so the smaller rows are not merged into larger tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 570 -> 634 s, shuffle 1.12 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 71 MB; at 6 GB of input CPU 2314 -> 1836 s, shuffle 6.77 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 604 -> 168 MB; with hot keys, at 1 GB of input CPU 538 -> 544 s, shuffle 1.12 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 201 -> 71 MB.

@@ -9,7 +9,7 @@ These operators read their input more than once, so give them a scan or a checkp
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -111,12 +111,21 @@ def scan_ranges(
     groups: Sequence[str] = (),
     sums: Sequence[str] = (),
     following: Sequence[str] = (),
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Scan each group in ``order``, given rows that carry a ``RANGE``. Shuffles the rows once.
 
     Every column ``x`` in ``sums`` gains ``x_before``, its sum over the group's earlier rows, and
     ``x_total``. Every column in ``following`` gains ``x_next``, its value in the group's next row.
+
+    ``derived`` defines keys of ``order`` that are cheaper to work out after the shuffle than to
+    move. It cannot be combined with ``following``, which needs the order beforehand.
     """
+    moved = ranged
+    if derived:
+        # A fixed width, or Spark would merge partitions by their size without these keys.
+        width = shuffle_width(ranged.sparkSession)
+        moved = ranged.repartition(width, *groups, RANGE).withColumns(dict(derived))
     within = Window.partitionBy(*groups, RANGE).orderBy(*order)
     inside = {f"_{name}_before": sum_before(name, within) for name in sums}
     inside |= {f"_{name}_next": F.lead(name).over(within) for name in following}
@@ -127,7 +136,7 @@ def scan_ranges(
     offsets = _range_offsets(ranged, order, groups, sums, following)
     # The window leaves the rows partitioned and sorted as a merge join needs them.
     return (
-        ranged.withColumns(inside)
+        moved.withColumns(inside)
         .join(offsets.hint("merge"), [*groups, RANGE])
         .withColumns(overall)
         .select(*ranged.columns, *offsets.columns[len(groups) + 1 :])

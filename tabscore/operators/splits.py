@@ -103,8 +103,10 @@ def with_shuffled_folds(
     rows: DataFrame, n_folds: int = N_FOLDS, name: str = "fold", seed: int = SEED
 ) -> DataFrame:
     """Deal each class's rows to the folds in turn, in shuffled order."""
-    ranged = _with_shuffled_ranges(rows, seed).withColumn("_one", F.lit(1))
-    ranked = scan_ranges(ranged, ["_place"], ["label"], sums=["_one"])
+    ranged = _with_shuffled_ranges(rows, seed).drop("_place").withColumn("_one", F.lit(1))
+    # A digest is four times as long as its id and hardly compresses, so it is not shuffled.
+    digest = {"_digest": shuffle_key(seed)["digest"]}
+    ranked = scan_ranges(ranged, ["_digest", "id"], ["label"], sums=["_one"], derived=digest)
     return ranked.select(*rows.columns, (F.col("_one_before") % n_folds).cast("int").alias(name))
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -11,6 +12,12 @@ from tabscore.cluster import small_table
 from tabscore.operators import splits
 from tests.support import assert_same_rows
 
+ODD_ROWS = {
+    "empty": [],
+    "nulls": [(None, 0)] * 4 + [(2, None), (-(2**63), 0), (2**63 - 1, 0), (5, 1), (None, 1)],
+    "repeats": [(key // 2, int(key % 7 == 3)) for key in range(1503)] + [(300, 0)] * 700,
+}
+
 
 def labelled(spark, labels):
     return small_table(spark, enumerate(labels), "id bigint, label int")
@@ -70,6 +77,27 @@ def test_shuffled_folds_are_even_and_ignore_partitioning(spark):
     assert [sizes[key] for key in sorted(sizes)] == [21, 21, 21, 20, 20, 3, 3, 2, 2, 2]
 
 
+def test_digests_are_not_shuffled(spark, capsys):
+    splits.with_shuffled_folds(labelled(spark, [0, 1] * 20)).explain("formatted")
+    moved = re.findall(r"^\(\d+\) Exchange\n(Input.*)", capsys.readouterr().out, re.MULTILINE)
+    assert any("id#" in columns for columns in moved)
+    assert not any(re.search(r"_place|_digest|_w\d", columns) for columns in moved)
+
+
+@pytest.mark.parametrize("rows", ODD_ROWS.values(), ids=ODD_ROWS)
+def test_shuffled_folds_count_every_labelled_row(spark, rows):
+    def place(key):
+        return "" if key is None else hashlib.md5(f"42:{key}".encode()).hexdigest()
+
+    expected = [
+        (key, label, rank % 5)
+        for label in (0, 1)
+        for rank, key in enumerate(sorted((key for key, own in rows if own == label), key=place))
+    ]
+    table = small_table(spark, rows, "id bigint, label int")
+    assert_same_rows(splits.with_shuffled_folds(table), expected)
+
+
 def test_only_the_smaller_class_is_weighted():
     assert splits.class_weights(6, 2) == (1.0, 3.0)
     assert splits.class_weights(2, 5) == (2.5, 1.0)
