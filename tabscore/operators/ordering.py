stratified_folds: sort only the id ranges in which a fold ends

Symptom: Ordered folds shuffled and sorted every row, 20 of the query's remaining 38 MB.
Evidence: That exchange moved all 1.9 million rows, although a row's exact rank matters only near the eight places where a class changes fold.
Fix: Give a range that lies inside one fold its number in place, from a broadcast of range offsets of bounded size, and rank only the ranges that cross a fold's end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 570 -> 634 s, shuffle 1.12 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 71 MB; at 6 GB of input CPU 2314 -> 1836 s, shuffle 6.77 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 604 -> 168 MB; with hot keys, at 1 GB of input CPU 538 -> 544 s, shuffle 1.12 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 201 -> 71 MB.

@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabscore.cluster import shuffle_width
+from tabscore.cluster import checkpoint, shuffle_width
 from tabscore.functions.literals import array_of
 from tabscore.operators.skew import join_facts
 
@@ -166,6 +166,29 @@ def number_rows(
     return counted.withColumnRenamed("_one_before", name).drop("_one", "_one_total")
 
 
+def number_blocks(
+    rows: DataFrame,
+    key: str,
+    groups: Sequence[str],
+    block_at: Callable[[Column], Column],
+    name: str,
+) -> DataFrame:
+    """Add ``block_at(position)``, which must never fall, for each group's rows in ``key`` order.
+
+    Only the ranges that reach into several blocks are shuffled and sorted.
+    """
+    ranged = with_ranges(rows, [key], groups).withColumn("_one", F.lit(1))
+    before, start = F.col("_one_before"), F.col("_start")
+    is_cut = block_at(before) != block_at(before + F.col("_one_in_range") - 1)
+    ranges = _range_offsets(ranged, [key], groups, ["_one"]).select(
+        *groups, RANGE, before.alias("_start"), is_cut.alias("_is_cut")
+    )
+    placed = join_facts(ranged, ranges, [*groups, RANGE], salt_by=key).drop(RANGE)
+    uncut = placed.where(~F.col("_is_cut")).select(*rows.columns, block_at(start).alias(name))
+    cut = scan(checkpoint(placed.where("_is_cut")), [key], [*groups, "_start"], sums=["_one"])
+    return uncut.union(cut.select(*rows.columns, block_at(start + before)))
+
+
 def rows_at(
     rows: DataFrame,
     order: SortKeys,

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from tabscore.cluster import shuffle_width
 from tabscore.functions.numbers import wide
-from tabscore.operators.ordering import RANGE, RANGES_PER_PARTITION, scan, scan_ranges, sum_before
+from tabscore.operators.ordering import (
+    RANGE,
+    RANGES_PER_PARTITION,
+    number_blocks,
+    scan_ranges,
+    sum_before,
+)
 from tabscore.operators.skew import salted_join
 
 SEED = 42
@@ -126,12 +132,14 @@ def with_ordered_folds(rows: DataFrame, n_folds: int = N_FOLDS, name: str = "fol
         turns = [(fold - dealt_before) % n_folds for fold in range(n_folds - 1)]
         return accumulate(each + (turn < extra) for turn in turns)
 
-    ranked = scan(rows.withColumn("_one", F.lit(1)), ["id"], ["label"], sums=["_one"])
-    fold = F.lit(0)
-    for negative_end, positive_end in zip(block_ends(0), block_ends(1)):
-        block_end = F.when(label == 1, positive_end).otherwise(negative_end)
-        fold = fold + (F.col("_one_before") >= block_end).cast("int")
-    return ranked.select(*rows.columns, fold.alias(name))
+    def fold_at(position: Column) -> Column:
+        fold = F.lit(0)
+        for negative_end, positive_end in zip(block_ends(0), block_ends(1)):
+            block_end = F.when(label == 1, positive_end).otherwise(negative_end)
+            fold = fold + (position >= block_end).cast("int")
+        return fold
+
+    return number_blocks(rows, "id", ["label"], fold_at, name)
 
 
 def sample_rows(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 
 from tabscore.cluster import small_table
-from tabscore.operators import splits
+from tabscore.operators import ordering, splits
 from tests.support import assert_same_rows
 
 ODD_ROWS = {
@@ -98,6 +98,33 @@ def test_shuffled_folds_count_every_labelled_row(spark, rows):
     assert_same_rows(splits.with_shuffled_folds(table), expected)
 
 
+def test_only_rows_near_the_end_of_an_ordered_fold_are_sorted(spark, monkeypatch):
+    n_sorted, scan_ranges = [], ordering.scan_ranges
+
+    def watched(ranged, *arguments):
+        n_sorted.append(ranged.count())
+        return scan_ranges(ranged, *arguments)
+
+    monkeypatch.setattr(ordering, "scan_ranges", watched)
+    folded = splits.with_ordered_folds(spark.range(20_000).selectExpr("id", "int(id % 2) label"))
+    assert_same_rows(folded.select("id", "fold"), [(key, key // 4000) for key in range(20_000)])
+    assert sum(n_sorted) < 10_000
+
+
+@pytest.mark.parametrize("rows", ODD_ROWS.values(), ids=ODD_ROWS)
+def test_ordered_folds_count_every_labelled_row(spark, rows):
+    expected = []
+    for label in (0, 1):
+        ids = [key for key, own in rows if own == label]
+        ids.sort(key=lambda key: -math.inf if key is None else key)
+        # The lowest id is of class 0 in all these tables, so class 1 is dealt last.
+        first_turn = label * (len(rows) - len(ids))
+        folds = sorted((first_turn + turn) % 5 for turn in range(len(ids)))
+        expected += [(key, label, fold) for key, fold in zip(ids, folds)]
+    table = small_table(spark, rows, "id bigint, label int")
+    assert_same_rows(splits.with_ordered_folds(table.repartition(3)), expected)
+
+
 def test_only_the_smaller_class_is_weighted():
     assert splits.class_weights(6, 2) == (1.0, 3.0)
     assert splits.class_weights(2, 5) == (2.5, 1.0)
